@@ -298,3 +298,27 @@ def report_issue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir)[2]
+
+
+# --- model inference ---------------------------------------------------------------------
+
+def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every stored review; with no model configured, the star-rating rule."""
+    from revlens.operators.inference import model_sentiment as classify
+
+    s = stored(spark, data_dir).select("id", "review_id", "rating", "text")
+    return classify(s).select("id", "review_id", "sentiment_label", "sentiment_score", "sentiment_method")
+
+
+def insight_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One insight prompt per app; completions are empty until a language model is supplied."""
+    from revlens.operators.inference import insight_briefs as briefs
+
+    return briefs(stored(spark, data_dir), params.AS_OF)
+
+
+def reply_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reply prompt per negative review; replies are empty until a language model is supplied."""
+    from revlens.operators.inference import reply_drafts as drafts
+
+    return drafts(stored(spark, data_dir))

@@ -93,13 +93,15 @@ class ReviewStore:
         except AnalysisException:
             return None
 
-    def review_ids(self) -> DataFrame:
-        """Every review id the store holds."""
+    def review_ids(self, exclude_batch: str | None = None) -> DataFrame:
+        """Every review id the store holds, optionally ignoring one appended batch."""
         parts = []
         if self.base is not None:
             parts.append(self.base.select("review_id"))
         appended = self.appended()
         if appended is not None:
+            if exclude_batch is not None:
+                appended = appended.where(F.col("batch_id") != exclude_batch)
             parts.append(appended.select("review_id"))
         if not parts:
             return self.spark.createDataFrame([], "review_id string")
@@ -108,14 +110,21 @@ class ReviewStore:
             out = out.unionByName(p)
         return out
 
-    def new_rows(self, candidates: DataFrame) -> DataFrame:
+    def new_rows(self, candidates: DataFrame, exclude_batch: str | None = None) -> DataFrame:
         """Candidates whose review id the store lacks (exact match)."""
-        return candidates.join(self.review_ids(), "review_id", "left_anti").select(*candidates.columns)
-
-    def append(self, candidates: DataFrame) -> tuple[int, str]:
-        """Append the candidates the store lacks; return (rows appended, batch folder)."""
-        batch = f"{self.append_path}/batch_id={uuid.uuid4().hex}"
-        self.new_rows(candidates).write.parquet(batch)
+        ids = self.review_ids(exclude_batch)
+        return candidates.join(ids, "review_id", "left_anti").select(*candidates.columns)
+
+    def append(self, candidates: DataFrame, batch_id: str | None = None) -> tuple[int, str]:
+        """Append the candidates the store lacks; return (rows appended, batch folder).
+
+        Re-running an append with the same ``batch_id`` (a retried stream
+        epoch) rewrites that batch from the store without it, so it is
+        idempotent.
+        """
+        batch_id = batch_id or uuid.uuid4().hex
+        batch = f"{self.append_path}/batch_id={batch_id}"
+        self.new_rows(candidates, exclude_batch=batch_id).write.mode("overwrite").parquet(batch)
         written = self.spark.read.parquet(batch)
         return written.count(), batch
 
