@@ -34,15 +34,10 @@ def negative_reviews(reviews: DataFrame, order: str = "id", by: Sequence[str] =
     """Negative reviews with cleaned text (``text``) and its lower-cased form (``ltext``)."""
     neg = reviews.where(F.col("sentiment_label") == NEGATIVE)
     cleaned = clean_text(F.col("text"))
-    return neg.select(
-        *by,
-        F.col(order).alias("_order"),
-        "date",
-        "source",
-        "rating",
-        "sentiment_score",
-        cleaned.alias("text"),
-    ).withColumn("ltext", F.lower("text"))
+    extra = [c for c in ("date", "source", "rating", "sentiment_score") if c in reviews.columns]
+    return neg.select(*by, F.col(order).alias("_order"), *extra, cleaned.alias("text")).withColumn(
+        "ltext", F.lower("text")
+    )
 
 
 def issue_candidates(
