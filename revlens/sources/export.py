@@ -30,8 +30,12 @@ def export_reviews_csv(reviews: DataFrame, path: str) -> None:
 
 
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back with the same dialect (records may span lines)."""
-    opts = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": ""}
+    """Read an export back with the same dialect (records may span lines).
+
+    Nulls were written as unquoted empty fields and empty strings as ``""``;
+    the reader maps only unquoted empty fields to null, so both survive.
+    """
+    opts = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": "", "nullValue": "\u0000"}
     return spark.read.schema(EXPORT_SCHEMA).options(**opts).csv(path)
 
 
