@@ -50,12 +50,14 @@ def issue_candidates(
     Ties go to the keyword seen first by (``order``, place in the list).
     """
     neg = negative_reviews(reviews, order, by) if negatives is None else negatives
-    primary = neg.select(*by, "_order", F.posexplode(keywords_simple(F.col("text"))).alias("pos", "issue"), F.lit(0).alias("kind"))
-    fallback = neg.select(*by, "_order", F.posexplode(leading_words(F.col("text"), 3)).alias("pos", "issue"), F.lit(1).alias("kind"))
-    counts = (
-        primary.unionByName(fallback)
-        .groupBy(*by, "kind", "issue")
-        .agg(F.count(F.lit(1)).alias("frequency"), F.min(F.struct("_order", "pos")).alias("_first"))
+    def tagged(words, kind):
+        return F.transform(words, lambda w, i: F.struct(F.lit(kind).alias("kind"), i.alias("pos"), w.alias("issue")))
+
+    # Both keyword kinds come from one pass: one scan, one cleaning, one explode.
+    both = F.concat(tagged(keywords_simple(F.col("text")), 0), tagged(leading_words(F.col("text"), 3), 1))
+    words = neg.select(*by, "_order", F.explode(both).alias("w")).select(*by, "_order", "w.*")
+    counts = words.groupBy(*by, "kind", "issue").agg(
+        F.count(F.lit(1)).alias("frequency"), F.min(F.struct("_order", "pos")).alias("_first")
     )
     order_cols = [F.col("frequency").desc(), F.col("_first")]
     ranked = top_per_group(counts, [*by, "kind"], order_cols, top, "rank")

@@ -322,3 +322,10 @@ def reply_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     from revlens.operators.inference import reply_drafts as drafts
 
     return drafts(stored(spark, data_dir))
+
+
+def keyphrases_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best key phrases of up to two words per stored review."""
+    from revlens.operators.keyphrases import keyphrases
+
+    return keyphrases(stored(spark, data_dir).select("id", "text"))
