@@ -80,7 +80,7 @@ def competitor_head_to_head(metrics: DataFrame, apps: DataFrame) -> DataFrame:
     pairs = apps.where((F.col("role") == "competitor") & F.col("rival_of").isNotNull()).select(
         F.col("rival_of").alias("app_id"), F.col("app_id").alias("competitor_app_id")
     )
-    own = metrics.select(
+    own = metrics.where(F.col("role") == "own").select(
         "app_id", F.col("name").alias("own_name"), F.col("avg_rating").alias("own_rating"),
         F.col("positive_pct").alias("own_pos"),
     )
