@@ -9,6 +9,7 @@ a single writer at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,27 @@ STORE_COLUMNS = [
 ]
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet at ``path`` unless an earlier attempt already committed it.
+
+    A failed attempt leaves only an ignored ``_temporary`` folder behind, so a
+    retry can append into the same folder; nothing is ever deleted. Returns
+    whether this call wrote.
+    """
+    if committed(df.sparkSession, path):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def keyword_list(json_text: Column) -> Column:
     """A stored JSON keyword list as ``array<string>``; anything else gives []."""
     parsed = F.from_json(json_text, "array<string>")
@@ -118,50 +140,65 @@ class ReviewStore:
     def append(self, candidates: DataFrame, batch_id: str | None = None) -> tuple[int, str]:
         """Append the candidates the store lacks; return (rows appended, batch folder).
 
-        Re-running an append with the same ``batch_id`` (a retried stream
-        epoch) rewrites that batch from the store without it, so it is
-        idempotent.
+        An append with a ``batch_id`` that already committed (a retried stream
+        epoch) writes nothing again, so appends are idempotent.
         """
         batch_id = batch_id or uuid.uuid4().hex
         batch = f"{self.append_path}/batch_id={batch_id}"
-        self.new_rows(candidates, exclude_batch=batch_id).write.mode("overwrite").parquet(batch)
+        write_once(self.new_rows(candidates, exclude_batch=batch_id), batch)
         written = self.spark.read.parquet(batch)
         return written.count(), batch
 
 
-def write_issue_snapshot(issues: DataFrame, snapshot_path: str) -> None:
-    """Replace the stored issue snapshot of every app present in ``issues``.
+SNAPSHOT_COLUMNS = [
+    "app_id", "issue_keyword", "priority", "frequency", "recent_count", "avg_sentiment_score", "sample_quote",
+]
+SNAPSHOT_SCHEMA = (
+    "app_id string, issue_keyword string, priority string, frequency bigint, "
+    "recent_count bigint, avg_sentiment_score double, sample_quote string"
+)
 
-    The snapshot is partitioned by ``app_id`` and written with dynamic partition
-    overwrite, so apps absent from the input keep their rows and an empty input
-    changes nothing. Quotes are cut to 500 characters.
-    """
-    rows = issues.select(
+
+def _snapshot_rows(issues: DataFrame) -> DataFrame:
+    return issues.select(
+        "app_id",
         F.col("issue").alias("issue_keyword"),
         "priority",
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("recent_count").cast("bigint").alias("recent_count"),
         "avg_sentiment_score",
         F.substring("sample_quote", 1, 500).alias("sample_quote"),
-        "app_id",
-    )
-    (
-        rows.repartition("app_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("app_id")
-        .parquet(snapshot_path)
     )
 
 
+def write_issue_snapshot(issues: DataFrame, snapshot_path: str) -> str | None:
+    """Replace the stored issue snapshot of every app present in ``issues``.
+
+    The snapshot is versioned: each write adds a complete new version
+    (``version=<n>``) holding the new rows of the apps present plus the
+    previous rows of every other app, so readers switch atomically to the new
+    version and nothing is deleted. An empty input writes no version. Quotes
+    are cut to 500 characters. Returns the new version folder, if any.
+    """
+    spark = issues.sparkSession
+    new = _snapshot_rows(issues)
+    staged = f"{snapshot_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    new.write.parquet(staged)
+    new = spark.read.parquet(staged)
+    if new.isEmpty():
+        return None
+    previous = read_issue_snapshot(spark, snapshot_path)
+    kept = previous.join(new.select("app_id").distinct(), previous["app_id"].eqNullSafe(new["app_id"]), "left_anti")
+    version = f"{snapshot_path.rstrip('/')}/version={time.time_ns():020d}"
+    kept.unionByName(new).repartition("app_id").write.parquet(version)
+    return version
+
+
 def read_issue_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The current issue snapshot, one row per app and issue keyword."""
-    cols = ["app_id", "issue_keyword", "priority", "frequency", "recent_count", "avg_sentiment_score", "sample_quote"]
+    """The current issue snapshot: the newest committed version."""
     try:
-        return spark.read.parquet(snapshot_path).select(*cols)
+        versions = spark.read.parquet(snapshot_path)
     except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "app_id string, issue_keyword string, priority string, frequency bigint, "
-            "recent_count bigint, avg_sentiment_score double, sample_quote string",
-        )
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).select(*SNAPSHOT_COLUMNS)

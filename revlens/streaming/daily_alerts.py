@@ -5,8 +5,9 @@ sums and counts, emitted in update mode. Each micro-batch upserts the changed
 days into the daily table (written as a new version per epoch), recomputes the
 rolling mean and the alerts over the daily table, and writes both. Sums of
 integers make the result independent of batch boundaries and arrival order; a
-late review updates its own day. Versions are keyed by epoch, so a retried
-epoch rewrites its own version and a restart resumes from the checkpoint.
+late review updates its own day. Versions are keyed by epoch and written
+once, so a retried epoch reuses its committed version and a restart resumes
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, polarity
 from revlens.operators.trends import DAILY_COLUMNS, rolling_sentiment, sentiment_alerts
+from revlens.sources.store import write_once
 
 BY = ("app_id",)
 SUM_COLUMNS = ["_pol", "_rating", "review_count", "positive_count", "negative_count", "neutral_count"]
@@ -72,13 +74,11 @@ def upsert_writer(out: str, by: Sequence[str] = BY, threshold: float = -0.3):
         merged = changed if state is None else state.join(
             changed.select(*keys), [state[k].eqNullSafe(changed[k]) for k in keys], "left_anti"
         ).unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{out}/sums/epoch={epoch_id}")
+        write_once(merged, f"{out}/sums/epoch={epoch_id}")
         sums = spark.read.parquet(f"{out}/sums/epoch={epoch_id}")
-        daily = daily_from_sums(sums, by)
-        daily.write.mode("overwrite").parquet(f"{out}/daily/epoch={epoch_id}")
-        sentiment_alerts(spark.read.parquet(f"{out}/daily/epoch={epoch_id}"), threshold, by).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/alerts/epoch={epoch_id}")
+        write_once(daily_from_sums(sums, by), f"{out}/daily/epoch={epoch_id}")
+        daily = spark.read.parquet(f"{out}/daily/epoch={epoch_id}")
+        write_once(sentiment_alerts(daily, threshold, by), f"{out}/alerts/epoch={epoch_id}")
 
     return write
 

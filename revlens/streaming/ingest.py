@@ -4,7 +4,8 @@ Each landed table is a file stream over its folder. Every micro-batch is
 parsed by its source's ingester, standardised (text de-duplication looks only
 inside the micro-batch), enriched with rating sentiment and keywords, and the
 rows whose review id the store lacks are appended as the batch
-``<source>-<epoch>``. A retried epoch rewrites its own batch, and the stream
+``<source>-<epoch>``. A retried epoch finds its batch committed and writes
+nothing again, and the stream
 checkpoint records which files were processed, so a restart neither loses nor
 repeats rows.
 """
