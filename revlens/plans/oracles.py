@@ -174,7 +174,86 @@ SELECT id AS ingest_seq, review_id, app_id, source, date, rating, text, sentimen
 FROM stored_reviews WHERE review_id IN (SELECT review_id FROM model_outputs)
 """
 
+_DAILY_MEANS = """
+WITH d AS (
+  SELECT app_id, date,
+         avg(CASE sentiment_label WHEN 'positive' THEN 1.0 WHEN 'negative' THEN -1.0 ELSE 0.0 END) AS s,
+         count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_count
+  FROM stored_reviews GROUP BY app_id, date),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY date) AS i,
+         row_number() OVER (PARTITION BY app_id ORDER BY date DESC) AS back,
+         count(*) OVER (PARTITION BY app_id) AS n,
+         avg(negative_count) OVER (PARTITION BY app_id) AS mean_negative
+  FROM d)
+"""
+
+PERIOD_TREND_SQL = _DAILY_MEANS + """,
+h AS (
+  SELECT app_id, any_value(n) AS n, greatest(1, any_value(n) // 2) AS h,
+         avg(s) FILTER (WHERE i <= greatest(1, n // 2)) AS prev_mean,
+         avg(s) FILTER (WHERE i > n - greatest(1, n // 2)) AS last_mean
+  FROM r GROUP BY app_id),
+c AS (
+  SELECT *, (last_mean - prev_mean) / greatest(abs(prev_mean), 1e-9) * 100 AS raw,
+         CASE WHEN n >= 14 THEN 'week' ELSE h || '-day period' END AS period
+  FROM h)
+SELECT app_id, n::BIGINT AS days,
+       CASE WHEN n >= 2 THEN prev_mean END AS prev_mean,
+       CASE WHEN n >= 2 THEN last_mean END AS last_mean,
+       CASE WHEN n >= 2 THEN round(raw, 2) ELSE 0.0 END AS change,
+       CASE WHEN n < 2 THEN 'stable' WHEN raw > 10 THEN 'improving' WHEN raw < -10 THEN 'declining'
+            ELSE 'stable' END AS direction,
+       CASE WHEN n < 2 THEN 'Need more data for trend comparison'
+            WHEN raw > 10 THEN 'Sentiment improving by ' || printf('%.1f', round(abs(raw), 1)) || '% vs previous ' || period
+            WHEN raw < -10 THEN 'Sentiment declining by ' || printf('%.1f', round(abs(raw), 1)) || '% vs previous ' || period
+            ELSE 'Sentiment stable (+-' || printf('%.1f', round(abs(raw), 1)) || '% vs previous ' || period || ')'
+       END AS message
+FROM c
+"""
+
+SENTIMENT_ALERTS_SQL = _DAILY_MEANS + """,
+m AS (SELECT app_id, avg(s) FILTER (WHERE back <= 3) AS m FROM r GROUP BY app_id)
+SELECT app_id, 'sentiment' AS kind,
+       CASE WHEN m < -0.3 THEN 'CRITICAL' ELSE 'WARNING' END AS level,
+       CASE WHEN m < -0.3
+            THEN 'Sentiment critically low (' || printf('%.2f', round(m, 2)) || ') over last 3 days. Immediate review needed.'
+            ELSE 'Sentiment negative (' || printf('%.2f', round(m, 2)) || ') over last 3 days. Monitor closely.'
+       END AS message,
+       round(m, 3) AS value
+FROM m WHERE m < 0
+UNION ALL
+SELECT app_id, 'spike', 'WARNING',
+       'Negative review spike detected on ' || count(*) || ' day(s). Check Issues tab.',
+       max(negative_count)::DOUBLE
+FROM r WHERE negative_count > mean_negative * 2 GROUP BY app_id
+"""
+
+SEGMENT_SUMMARY_SQL = """
+WITH s AS (
+  SELECT app_id, rating,
+         CASE WHEN rating = 5 THEN 'Champions' WHEN rating = 1 THEN 'Churned Users'
+              WHEN rating = 4 AND sentiment_label = 'positive' THEN 'Loyal Advocates'
+              WHEN rating = 2 AND sentiment_label = 'negative' THEN 'At-Risk Users'
+              ELSE 'Neutral Users' END AS segment
+  FROM stored_reviews),
+g AS (SELECT app_id, segment, count(*) AS reviews, avg(rating::DOUBLE) AS a FROM s GROUP BY app_id, segment)
+SELECT app_id, segment, reviews::BIGINT AS reviews,
+       round(100.0 * reviews / sum(reviews) OVER (PARTITION BY app_id), 1) AS pct,
+       round(a, 2) AS avg_rating,
+       CASE segment
+         WHEN 'Champions' THEN 'Ask for App Store reviews. Offer beta access. They are your best advocates.'
+         WHEN 'Loyal Advocates' THEN 'Send thank-you messages. Offer loyalty rewards.'
+         WHEN 'Neutral Users' THEN 'Survey them. Find what would make them love the app.'
+         WHEN 'At-Risk Users' THEN 'Proactive outreach. Offer support. Address their complaint.'
+         ELSE 'Win-back campaign. Fix their reported issue. Direct support contact.' END AS action
+FROM g
+"""
+
 ORACLE_SQL = {
+    "period_trend": PERIOD_TREND_SQL,
+    "sentiment_alerts": SENTIMENT_ALERTS_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
     "rating_sentiment": RATING_SENTIMENT_SQL,
     "segment_reviews": SEGMENT_REVIEWS_SQL,
     "sentiment_distribution": SENTIMENT_DISTRIBUTION_SQL,
