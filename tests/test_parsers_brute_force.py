@@ -155,3 +155,55 @@ def test_email_matches_python(spark, data_root, folder):
            for r in landed_queries.ingest_email_feedback(spark, sf01).collect()}
     assert got.keys() == want.keys()
     assert got == want
+
+
+def brute_app_store(pages, apps):
+    import json
+
+    by_store = {a["store_app_id"]: a["app_id"] for a in apps}
+    best = {}
+    for p in pages:
+        try:
+            body = json.loads(p["body"])
+        except ValueError:
+            continue
+        entries = ((body or {}).get("feed") or {}).get("entry") if isinstance(body, dict) else None
+        if entries is None:
+            continue
+        if isinstance(entries, dict):
+            entries = [entries]
+        for no, e in enumerate(entries, 1):
+            if not isinstance(e, dict) or "im:name" in e and e["im:name"] is not None:
+                continue
+            rid = (e.get("id") or {}).get("label")
+            if rid is None:
+                continue
+            label = (e.get("im:rating") or {}).get("label")
+            if label is None:
+                rating = 3
+            elif re.fullmatch(r"[+-]?[0-9]+", str(label)) and -2**31 <= int(label) < 2**31:
+                rating = int(label)
+            else:
+                continue
+            updated = str((e.get("updated") or {}).get("label") or "")[:10]
+            try:
+                date = dt.date.fromisoformat(updated) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", updated) else AS_OF
+            except ValueError:
+                date = AS_OF
+            text = (e.get("content") or {}).get("label")
+            row = (by_store.get(p["store_app_id"]), date, rating, "" if text is None else text, p["page_id"], no)
+            key = (p["fetched_at"], p["page_id"], -no)
+            if rid not in best or key > best[rid][0]:
+                best[rid] = (key, row)
+    return {k: v[1] for k, v in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_app_store_matches_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    pages = pq.read_table(f"{path}/appstore_pages.parquet").to_pylist()
+    apps = pq.read_table(f"{path}/apps.parquet").to_pylist()
+    want = brute_app_store(pages, apps)
+    got = {r.review_id: (r.app_id, r.date, r.rating, r.text, r.page_id, r.entry_no)
+           for r in landed_queries.ingest_app_store_feed(spark, path).collect()}
+    assert got == want
