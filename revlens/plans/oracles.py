@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several store queries return.
+"""Expected-result SQL for DuckDB that states what several store queries return.
 
 Each constant is written against views named after the tables
 (``stored_reviews``, ``model_outputs``); the tests run them in DuckDB and

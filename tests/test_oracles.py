@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows in Spark as the SQL does in DuckDB."""
+"""Each query with expected-result SQL returns the same rows in Spark as the SQL does in DuckDB."""
 
 from __future__ import annotations
 
