@@ -56,20 +56,32 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[{WORD}]+"), 0)
 
 
+def _whole_words(word: str, exclude: list[str], boundary: str = WORD) -> str:
+    """A regex for maximal runs of ``[boundary]`` characters that match ``word`` and are not in ``exclude``."""
+    edge_l, edge_r = rf"(?<![{boundary}])", rf"(?![{boundary}])"
+    skip = rf"(?!(?:{'|'.join(exclude)}){edge_r})" if exclude else ""
+    return rf"{edge_l}{skip}{word}{edge_r}"
+
+
+# Whole words of 4+ letters a-z, minus the keyword stopwords; and the same with stopwords kept.
+_KEYWORD = _whole_words("[a-z]{4,}", KEYWORD_STOPWORDS)
+_LONG_WORD = _whole_words("[a-z]{4,}", [])
+# Whole runs of letters and numbers of 2+ characters, minus the word-cloud stopwords.
+_CLOUD_TERM = _whole_words(r"[\p{L}\p{N}]{2,}", TERM_STOPWORDS, boundary=r"\p{L}\p{N}")
+
+
 def keywords_simple(text: Column, limit: int = 5) -> Column:
-    """First ``limit`` lower-cased words of 4+ letters a-z that are not stopwords."""
-    stop = F.array(*[F.lit(w) for w in KEYWORD_STOPWORDS])
-    kept = F.filter(
-        words(F.lower(text)),
-        lambda w: w.rlike("^[a-z]{4,}$") & ~F.array_contains(stop, w),
-    )
-    return F.slice(kept, 1, limit)
+    """First ``limit`` lower-cased words of 4+ letters a-z that are not stopwords.
+
+    Words are maximal runs of letters, numbers and underscore; one regular
+    expression selects the qualifying runs, so the rule runs inside generated code.
+    """
+    return F.slice(F.regexp_extract_all(F.lower(text), F.lit(_KEYWORD), 0), 1, limit)
 
 
 def leading_words(text: Column, n: int = 3) -> Column:
     """First ``n`` lower-cased words made of 4+ letters a-z, stopwords kept."""
-    kept = F.filter(words(F.lower(text)), lambda w: w.rlike("^[a-z]{4,}$"))
-    return F.slice(kept, 1, n)
+    return F.slice(F.regexp_extract_all(F.lower(text), F.lit(_LONG_WORD), 0), 1, n)
 
 
 def keywords_leading(text: Column, n: int = 4) -> Column:
@@ -80,9 +92,7 @@ def keywords_leading(text: Column, n: int = 4) -> Column:
 
 def cloud_terms(text: Column) -> Column:
     """Lower-cased words (letters and numbers) of 2+ characters, minus stopwords."""
-    stop = F.array(*[F.lit(w) for w in TERM_STOPWORDS])
-    tokens = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.filter(tokens, lambda w: (F.length(w) >= 2) & ~F.array_contains(stop, w))
+    return F.regexp_extract_all(F.lower(text), F.lit(_CLOUD_TERM), 0)
 
 
 def contains_literal(text: Column, needle: Column) -> Column:
