@@ -11,8 +11,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table, read with its declared schema (no inference)."""
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a freshly scanned table over at least ``min_partitions`` tasks.
+
+    A small table stored as one Parquet row group scans as a single task, and
+    the text work after it would run on one core. When the scan has fewer
+    partitions than the cluster's default parallelism, rows are redistributed
+    round-robin; a large table already has more splits and is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+    """One landed table, read with its declared schema (no inference), spread over the cores."""
     schema = LANDED.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if spread_out and name != "apps" else df
