@@ -133,9 +133,16 @@ class ReviewStore:
         return out
 
     def new_rows(self, candidates: DataFrame, exclude_batch: str | None = None) -> DataFrame:
-        """Candidates whose review id the store lacks (exact match)."""
-        ids = self.review_ids(exclude_batch)
-        return candidates.join(ids, "review_id", "left_anti").select(*candidates.columns)
+        """Candidates whose review id the store lacks (exact match).
+
+        The store's ids are first reduced to those that are candidates (a
+        semi join: a small batch of candidates is broadcast and the store is
+        only scanned, never shuffled), then candidates are anti-joined with
+        that overlap.
+        """
+        wanted = candidates.select("review_id").distinct()
+        held = self.review_ids(exclude_batch).join(wanted, "review_id", "left_semi").distinct()
+        return candidates.join(held, "review_id", "left_anti").select(*candidates.columns)
 
     def append(self, candidates: DataFrame, batch_id: str | None = None) -> tuple[int, str]:
         """Append the candidates the store lacks; return (rows appended, batch folder).
