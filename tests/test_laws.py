@@ -85,3 +85,28 @@ def test_daily_series_do_not_depend_on_partitioning(spark, data, parts):
                        round(r.rolling_sentiment, 9), round(r.avg_rating, 9)) for r in d.collect())
 
     assert norm(one) == norm(many)
+
+
+def test_daily_alerts_over_many_batches_equal_batch(spark, sf001):
+    import pyarrow.parquet as pq
+
+    # Land the store as three files in one folder, split so later files hold late reviews of earlier days.
+    landing = tempfile.mkdtemp(prefix="revlens-landing-")
+    table = pq.read_table(f"{sf001}/stored_reviews.parquet")
+    n = table.num_rows
+    order = sorted(range(n), key=lambda i: (i * 7919) % n)
+    for k in range(3):
+        pq.write_table(table.take(order[k::3]), f"{landing}/stored_reviews-{k}.parquet")
+    out = tempfile.mkdtemp(prefix="revlens-daily-many-")
+    daily_alerts.run_daily_alerts(ingest.landed_stream(spark, landing, "stored_reviews"), out, f"{out}/checkpoint")
+    epochs = spark.read.parquet(f"{out}/daily").select("epoch").distinct().count()
+    final = daily_alerts.latest_version(spark, f"{out}/daily")
+    batch = store_queries.daily_sentiment(spark, sf001)
+
+    def norm(d):
+        return sorted(((r.app_id or ""), r.date, r.review_count, r.positive_count, r.negative_count,
+                       round(r.avg_sentiment, 9), round(r.avg_rating, 9), round(r.rolling_sentiment, 9))
+                      for r in d.collect())
+
+    assert epochs == 3
+    assert norm(final) == norm(batch)
