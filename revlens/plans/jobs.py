@@ -183,3 +183,25 @@ def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "export_json_records")
     export.export_json_records(read_table(spark, data_dir, "stored_reviews"), out)
     return export.read_json_records(spark, out)
+
+
+def export_issue_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prioritised issues of every app as JSON lines; returns (issue, record) read back."""
+    out = new_run_dir(spark, "export_issue_records")
+    reviews = read_table(spark, data_dir, "stored_reviews")
+    prioritized = issues.prioritize_issues(issues.score_issues(reviews, params.AS_OF))
+    table = prioritized.select("app_id", *issues.ISSUE_COLUMNS)
+    export.export_table_records(table, "issue", out)
+    return export.read_table_records(spark, out, "issue").select(
+        F.get_json_object("record", "$.app_id").alias("app_id"), "issue", "record"
+    )
+
+
+def export_daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sentiment series of every app as JSON lines; returns (date, record) read back."""
+    out = new_run_dir(spark, "export_daily_records")
+    daily = trends.daily_sentiment(read_table(spark, data_dir, "stored_reviews"))
+    export.export_table_records(daily, "date", out)
+    return export.read_table_records(spark, out, "date").select(
+        F.get_json_object("record", "$.app_id").alias("app_id"), "date", "record"
+    )

@@ -70,3 +70,23 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """(review_id, record) from a JSON-lines export."""
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.review_id").alias("review_id"), F.col("value").alias("record"))
+
+
+def json_records(df: DataFrame, key: str) -> DataFrame:
+    """(key, record): every row of any table as the text of one JSON object, nulls kept.
+
+    Dates are written as ``yyyy-MM-dd``, arrays as JSON lists.
+    """
+    cols = [F.date_format(c, "yyyy-MM-dd").alias(c) if t == "date" else F.col(c) for c, t in df.dtypes]
+    return df.select(F.col(key), F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("record"))
+
+
+def export_table_records(df: DataFrame, key: str, path: str) -> None:
+    """Write any table as JSON lines, one object per row."""
+    json_records(df, key).select(F.col("record").alias("value")).write.text(path)
+
+
+def read_table_records(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """(key, record) from a JSON-lines export of any table."""
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", f"$.{key}").alias(key), F.col("value").alias("record"))

@@ -108,3 +108,18 @@ def test_stream_ingest_laws(spark, sf001):
     for r in batch_new.collect():
         assert r.review_id in s
         assert all(r[c] == s[r.review_id][c] for c in cols)
+
+
+def test_table_records_round_trip(spark, sf001):
+    from revlens.operators import trends
+
+    daily = trends.daily_sentiment(store_queries.stored(spark, sf001))
+    path = f"{scratch()}/daily"
+    export.export_table_records(daily, "date", path)
+    back = [json.loads(r.record) for r in export.read_table_records(spark, path, "date").collect()]
+    want = {(r.app_id, r.date.isoformat()): r for r in daily.collect()}
+    assert len(back) == len(want)
+    for rec in back:
+        row = want[(rec["app_id"], rec["date"])]
+        assert rec["review_count"] == row.review_count and abs(rec["rolling_sentiment"] - row.rolling_sentiment) < 1e-12
+    assert any(rec["app_id"] is None for rec in back)
