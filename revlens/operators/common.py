@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 
 def join_by(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``by`` where a null key matches a null key (a null app is one group)."""
+    """Join on ``by`` where a null key matches a null key (a null app is one group).
+
+    With no ``by`` both sides are whole-table results of one row each; they
+    are joined on a constant group key.
+    """
     if not by:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        whole = "_whole_table"
+        return left.withColumn(whole, F.lit(0)).join(right.withColumn(whole, F.lit(0)), whole, how).drop(whole)
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
     cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in by]
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in by])

@@ -146,3 +146,14 @@ def test_issue_candidates_fallback(spark):
 def test_keywords_on_cleaned_text(spark):
     df = spark.createDataFrame([("<b>crash</b>http://x.example/login now!",)], "t string")
     assert df.select(keywords_simple(clean_text(F.col("t"))).alias("k")).first().k == ["crash"]
+
+
+def test_whole_table_grouping(ten):
+    daily = trends.daily_sentiment(ten, by=())
+    assert daily.count() == 10
+    snap = trends.trends_snapshot(daily, by=()).first()
+    assert snap.direction == "improving" and snap.spike_count == 0
+    rf = trends.rating_forecast(daily, by=()).first()
+    assert rf.confidence == "Low" and 1.0 <= rf.projected_rating <= 5.0
+    scored = issues.score_issues(ten, AS_OF.isoformat(), by=())
+    assert scored.count() > 0 and "app_id" not in scored.columns
