@@ -250,7 +250,20 @@ SELECT app_id, segment, reviews::BIGINT AS reviews,
 FROM g
 """
 
+INGEST_PLAY_REVIEWS_SQL = """
+SELECT reviewId AS review_id, app_id, 'Google Play' AS source,
+       coalesce(CAST("at" AS DATE), DATE '2026-06-30') AS date,
+       coalesce(score, 3) AS rating, coalesce(content, '') AS text, coalesce(thumbsUpCount, 0) AS thumbs_up,
+       fetch_id, position, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY reviewId
+                               ORDER BY "at" DESC NULLS LAST, fetched_at DESC, fetch_id, position) AS rn
+  FROM play_records WHERE reviewId IS NOT NULL)
+WHERE rn = 1
+"""
+
 ORACLE_SQL = {
+    "ingest_play_reviews": INGEST_PLAY_REVIEWS_SQL,
     "period_trend": PERIOD_TREND_SQL,
     "sentiment_alerts": SENTIMENT_ALERTS_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from revlens.plans import store_queries
+from revlens.plans import landed_queries, store_queries
 from revlens.plans.oracles import ORACLE_SQL
 from tests.helpers import duck_rows, spark_rows
 
@@ -25,7 +25,8 @@ def dataset(request, data_root):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_oracle(spark, dataset, name):
     path, con = dataset
-    cols, got = spark_rows(getattr(store_queries, name)(spark, path))
+    query = getattr(store_queries, name, None) or getattr(landed_queries, name)
+    cols, got = spark_rows(query(spark, path))
     want = duck_rows(con, ORACLE_SQL[name], cols)
     assert len(got) == len(want)
     assert got == want
