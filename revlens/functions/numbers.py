@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(x: Column, digits: int) -> Column:
-    """Round a double half away from zero to ``digits`` decimals, as a double."""
-    return F.round(x.cast("double"), digits).cast("double")
+    """Round a double half away from zero to ``digits`` decimals, as a double.
+
+    The scaled binary value is rounded (``floor(|x| * 10^k + 0.5)``), so a
+    stored 0.5095 -- a binary value just below the tie -- gives 0.509, as in
+    DuckDB and Python, whereas ``round`` would round its decimal text to 0.510.
+    """
+    v = x.cast("double")
+    scale = 10.0 ** digits
+    r = F.floor(F.abs(v) * scale + 0.5) / scale
+    return F.when(v < 0, -r).otherwise(r)
 
 
 def clamp(x: Column, lo, hi) -> Column:

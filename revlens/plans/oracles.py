@@ -262,7 +262,95 @@ FROM (
 WHERE rn = 1
 """
 
+_WS = r"\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}"
+_CLEAN = (
+    "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce(text, ''), "
+    "'<[^>]+>', ' ', 'g'), "
+    f"'(?:http|www)[^{_WS}]+', '', 'g'), "
+    f"'[^\\p{{L}}\\p{{N}}_{_WS}.,!?''-]', ' ', 'g'), "
+    f"'[{_WS}]+', ' ', 'g'))"
+)
+
+CLEAN_REVIEW_TEXT_SQL = f"SELECT id, {_CLEAN} AS clean_text FROM stored_reviews"
+
+KEYWORDS_SIMPLE_SQL = """
+SELECT id, list_filter(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+'),
+                       lambda w: regexp_full_match(w, '[a-z]{4,}') AND NOT list_contains(
+                         ['this', 'that', 'with', 'have', 'from', 'they', 'will', 'been', 'were', 'when', 'what',
+                          'your', 'more', 'some', 'than', 'just', 'also', 'very', 'there', 'their', 'which',
+                          'about', 'would', 'could', 'should', 'after'], w))[1:5] AS keywords
+FROM stored_reviews
+"""
+
+KEYWORDS_LEADING_SQL = f"""
+SELECT id, regexp_extract_all(lower(coalesce(text, '')), '[^{_WS}]+')[1:4] AS keywords FROM stored_reviews
+"""
+
+TERM_FREQUENCIES_SQL = """
+WITH w AS (
+  SELECT app_id, unnest(list_filter(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+'),
+         lambda t: length(t) >= 2 AND NOT list_contains(
+           ['the', 'and', 'is', 'it', 'this', 'that', 'with', 'have', 'from', 'they', 'will', 'been', 'were',
+            'when', 'what', 'your', 'more', 'some', 'app', 'just'], t))) AS word
+  FROM stored_reviews WHERE sentiment_label = 'negative'),
+c AS (SELECT app_id, word, count(*)::BIGINT AS occurrences FROM w GROUP BY app_id, word)
+SELECT * FROM (
+  SELECT app_id, word, occurrences,
+         row_number() OVER (PARTITION BY app_id ORDER BY occurrences DESC, word COLLATE "binary")::INTEGER AS rank
+  FROM c) WHERE rank <= 100
+"""
+
+_ISSUE_CANDIDATES = f"""
+neg AS (
+  SELECT app_id, id, date, sentiment_score, {_CLEAN} AS ct FROM stored_reviews WHERE sentiment_label = 'negative'),
+words AS (SELECT app_id, id, regexp_extract_all(lower(ct), '[\\p{{L}}\\p{{N}}_]+') AS ws FROM neg),
+kw AS (
+  SELECT app_id, id,
+         list_filter(ws, lambda w: regexp_full_match(w, '[a-z]{{4,}}') AND NOT list_contains(
+           ['this', 'that', 'with', 'have', 'from', 'they', 'will', 'been', 'were', 'when', 'what', 'your', 'more',
+            'some', 'than', 'just', 'also', 'very', 'there', 'their', 'which', 'about', 'would', 'could', 'should',
+            'after'], w))[1:5] AS k,
+         list_filter(ws, lambda w: regexp_full_match(w, '[a-z]{{4,}}'))[1:3] AS f
+  FROM words),
+ex AS (
+  SELECT app_id, id, 0 AS kind, unnest(k) AS issue, unnest(generate_series(0, len(k) - 1)) AS pos FROM kw
+  UNION ALL
+  SELECT app_id, id, 1 AS kind, unnest(f) AS issue, unnest(generate_series(0, len(f) - 1)) AS pos FROM kw),
+counted AS (
+  SELECT app_id, kind, issue, count(*) AS frequency, min(id * 16 + pos) AS first_seen FROM ex GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, kind ORDER BY frequency DESC, first_seen) AS rank,
+         min(kind) OVER (PARTITION BY app_id) AS use_kind
+  FROM counted),
+cand AS (SELECT app_id, issue, frequency, rank FROM ranked WHERE rank <= 20 AND kind = use_kind)
+"""
+
+ISSUE_CANDIDATES_SQL = "WITH " + _ISSUE_CANDIDATES + """
+SELECT app_id, issue, frequency::BIGINT AS frequency, rank::INTEGER AS rank FROM cand
+"""
+
+SCORE_ISSUES_SQL = "WITH " + _ISSUE_CANDIDATES + """,
+m AS (
+  SELECT c.app_id, c.issue, c.frequency, n.id, n.date, n.sentiment_score, n.ct
+  FROM neg n JOIN cand c ON n.app_id IS NOT DISTINCT FROM c.app_id AND instr(lower(n.ct), c.issue) > 0),
+g AS (
+  SELECT app_id, issue, any_value(frequency) AS frequency, count(*) AS total_reviews,
+         count(*) FILTER (WHERE date >= DATE '2026-06-30' - INTERVAL 7 DAY) AS recent_count,
+         avg(sentiment_score::DECIMAL(18, 10))::DOUBLE AS a, arg_min(ct, id) AS q
+  FROM m GROUP BY app_id, issue)
+SELECT app_id, issue, frequency::BIGINT AS frequency, total_reviews::BIGINT AS total_reviews,
+       recent_count::BIGINT AS recent_count, round(a, 3) AS avg_sentiment_score,
+       CASE WHEN length(q) > 150 THEN substr(q, 1, 150) || '…' ELSE q END AS sample_quote
+FROM g
+"""
+
 ORACLE_SQL = {
+    "issue_candidates": ISSUE_CANDIDATES_SQL,
+    "score_issues": SCORE_ISSUES_SQL,
+    "clean_review_text": CLEAN_REVIEW_TEXT_SQL,
+    "keywords_simple": KEYWORDS_SIMPLE_SQL,
+    "keywords_leading": KEYWORDS_LEADING_SQL,
+    "term_frequencies": TERM_FREQUENCIES_SQL,
     "ingest_play_reviews": INGEST_PLAY_REVIEWS_SQL,
     "period_trend": PERIOD_TREND_SQL,
     "sentiment_alerts": SENTIMENT_ALERTS_SQL,
