@@ -120,14 +120,17 @@ def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per sentiment label and app."""
     return summary.sentiment_distribution(stored(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per star rating and app."""
     return summary.rating_distribution(stored(spark, data_dir))
 
 
 def source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per source and sentiment label for each app."""
     return summary.source_sentiment(stored(spark, data_dir))
 
 
@@ -137,14 +140,17 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per detected language (summary rule profile) for each app; English always listed."""
     return summary.language_distribution(stored(spark, data_dir))
 
 
 def language_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per detected language (dashboard rule profile) and sentiment label for each app."""
     return summary.language_sentiment(stored(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app and reviewer segment: count, share, mean rating and engagement action."""
     return summary.segment_summary(stored(spark, data_dir))
 
 
@@ -156,26 +162,32 @@ def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- time series -----------------------------------------------------------------
 
 def period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent change of mean daily sentiment from the first to the last half of each app's series."""
     return trends.period_trend(_daily(spark, data_dir))
 
 
 def negative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose negative count lies more than two sample SDs above the app's daily mean."""
     return trends.negative_spikes(_daily(spark, data_dir), 2.0)
 
 
 def sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-recent-sentiment and negative-spike alerts per app."""
     return trends.sentiment_alerts(_daily(spark, data_dir), -0.3)
 
 
 def sentiment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourteen-day least-squares forecast of rolling sentiment per app."""
     return trends.sentiment_forecast(_daily(spark, data_dir), 14)
 
 
 def rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected mean rating per app from the sentiment forecast."""
     return trends.rating_forecast(_daily(spark, data_dir), 14)
 
 
 def trends_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app: trend direction, change and message, spike count and earliest spike days."""
     return trends.trends_snapshot(_daily(spark, data_dir))
 
 
@@ -216,6 +228,7 @@ def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues per priority tier for each app."""
     return issues.priority_counts(_prioritized(spark, data_dir))
 
 
@@ -237,6 +250,7 @@ def roi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- selections ---------------------------------------------------------------------
 
 def filter_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored reviews of Q1 2026 from the two stores, negative or neutral, with 2+ stars."""
     f = browse.filter_reviews(
         stored(spark, data_dir),
         date_from=params.FILTER_FROM,
@@ -249,6 +263,7 @@ def filter_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored reviews whose text mentions 'crash', ignoring case."""
     f = browse.search_reviews(stored(spark, data_dir), params.SEARCH_QUERY)
     return f.select("id", "review_id", "app_id", "date", "text")
 
@@ -263,21 +278,25 @@ def review_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First page (500) of negative Play reviews, newest first."""
     page = browse.list_reviews(stored(spark, data_dir), "Google Play", "negative", 1, 500, 0)
     return page.select("position", "id", "review_id", "app_id", "date", "rating", "text", "sentiment_label")
 
 
 def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest reviews of each app."""
     r = browse.recent_reviews(stored(spark, data_dir), 5)
     return r.select("app_id", "position", "id", "date", "source", "rating", "sentiment_label", "text")
 
 
 def browse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 500 most confident reviews per app (sentiment_score descending)."""
     b = browse.browse_reviews(stored(spark, data_dir), "sentiment_score", True, 500)
     return b.select("app_id", "position", "id", "date", "rating", "sentiment_label", "sentiment_score", "text")
 
 
 def segment_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three reviews of each reviewer segment per app."""
     s = browse.segment_samples(stored(spark, data_dir), 3)
     return s.select("app_id", "segment", "sample_no", "id", "text", "rating", "date", "source")
 
@@ -289,14 +308,17 @@ def _report(spark, data_dir):
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers of the Q2 2026 report per app, recomputed from in-range rows."""
     return _report(spark, data_dir)[0]
 
 
 def report_issue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five Critical and Moderate issues of the Q2 2026 report per app."""
     return _report(spark, data_dir)[1]
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered rule-based actions of the Q2 2026 report per app."""
     return _report(spark, data_dir)[2]
 
 
