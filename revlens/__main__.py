@@ -1,6 +1,6 @@
 """Run one query over a data folder and write its result as Parquet.
 
-Usage: ``spark-submit -m revlens QUERY DATA_DIR OUTPUT`` or ``python -m revlens QUERY DATA_DIR OUTPUT``.
+Usage: ``python -m revlens QUERY DATA_DIR OUTPUT`` (or ``spark-submit revlens/__main__.py ...``).
 QUERY is the name of a query function in ``revlens.plans.store_queries``,
 ``landed_queries``, ``jobs`` or ``streams``.
 """
