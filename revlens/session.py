@@ -30,11 +30,20 @@ def build_session(master: str | None = None, app_name: str = "revlens", **conf:
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     return path or None
 
 
@@ -58,6 +67,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = checkpoint_dir(spark)
     if path is None:
         path = f"{output_root(spark)}/checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path

@@ -31,11 +31,23 @@ STORE_COLUMNS = [
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
+
+    Without access to the Hadoop file system (a Spark Connect session has no
+    SparkContext), a folder with readable Parquet data counts as committed.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+        return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def write_once(df: DataFrame, path: str) -> bool:

@@ -19,10 +19,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions than the cluster's default parallelism, rows are redistributed
     round-robin; a large table already has more splits and is left as it is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # no RDD view (for example a Spark Connect session): keep the scan as it is
+    return df.repartition(target) if partitions < target else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = True) -> DataFrame:
