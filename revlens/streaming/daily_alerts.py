@@ -26,10 +26,10 @@ BY = ("app_id",)
 SUM_COLUMNS = ["_pol", "_rating", "review_count", "positive_count", "negative_count", "neutral_count"]
 
 
-def daily_sums(reviews: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Streaming (or batch) per-day sums and counts."""
+def daily_sums(reviews: DataFrame, by: Sequence[str] = BY, extra: Sequence[str] = ()) -> DataFrame:
+    """Streaming (or batch) per-day sums and counts; ``extra`` adds grouping columns."""
     label = F.col("sentiment_label")
-    return reviews.groupBy(*by, "date").agg(
+    return reviews.groupBy(*by, "date", *extra).agg(
         F.sum(polarity(label).cast("bigint")).alias("_pol"),
         F.sum(F.col("rating").cast("bigint")).alias("_rating"),
         F.count(F.lit(1)).alias("review_count"),
@@ -94,14 +94,38 @@ def latest_version_before(spark: SparkSession, path: str, epoch_id: int) -> Data
     return versions.where(F.col("epoch") == newest).drop("epoch")
 
 
-def run_daily_alerts(reviews_stream: DataFrame, out: str, checkpoint: str, by: Sequence[str] = BY) -> None:
-    """Run until everything available is processed, then stop."""
-    query = (
-        daily_sums(reviews_stream, by)
-        .writeStream.outputMode("update")
+def start_daily_alerts(
+    reviews_stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    by: Sequence[str] = BY,
+    watermark_days: int | None = None,
+    trigger_interval: str | None = None,
+):
+    """Start the streaming daily table and alerts; returns the ``StreamingQuery``.
+
+    By default every late review updates its own day, so state holds one row
+    per group and day seen. With ``watermark_days``, days older than the latest
+    review date minus that many days are finalised and their state dropped;
+    reviews arriving later than that are ignored. ``trigger_interval`` (such as
+    ``"5 minutes"``) keeps the query running; without it, it processes what
+    has landed and stops.
+    """
+    if watermark_days is None:
+        sums = daily_sums(reviews_stream, by)
+    else:
+        event = reviews_stream.withColumn("_event", F.col("date").cast("timestamp"))
+        event = event.withWatermark("_event", f"{watermark_days} days")
+        sums = daily_sums(event, by, extra=["_event"]).drop("_event")
+    writer = (
+        sums.writeStream.outputMode("update")
         .foreachBatch(upsert_writer(out, by))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_daily_alerts(reviews_stream: DataFrame, out: str, checkpoint: str, by: Sequence[str] = BY) -> None:
+    """Run until everything available is processed, then stop."""
+    start_daily_alerts(reviews_stream, out, checkpoint, by).awaitTermination()

@@ -67,19 +67,43 @@ def micro_batch_writer(name: str, rank: int, store: ReviewStore, apps: DataFrame
     return write
 
 
+def _start(spark, landing, name, table, rank, store, apps, checkpoints, as_of, trigger_interval):
+    writer = (
+        landed_stream(spark, landing, table)
+        .writeStream.foreachBatch(micro_batch_writer(name, rank, store, apps, as_of))
+        .option("checkpointLocation", f"{checkpoints}/{name}")
+        .queryName(f"ingest_{name}")
+    )
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_stream_ingest(
     spark: SparkSession, landing: str, store: ReviewStore, apps: DataFrame, checkpoints: str, as_of
 ) -> None:
     """Process everything landed in ``landing`` so far, source by source, then stop."""
     for name, table, rank in STREAMS:
-        query = (
-            landed_stream(spark, landing, table)
-            .writeStream.foreachBatch(micro_batch_writer(name, rank, store, apps, as_of))
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        _start(spark, landing, name, table, rank, store, apps, checkpoints, as_of, None).awaitTermination()
+
+
+def start_stream_ingest(
+    spark: SparkSession,
+    landing: str,
+    store: ReviewStore,
+    apps: DataFrame,
+    checkpoints: str,
+    as_of,
+    trigger_interval: str = "1 minute",
+) -> list:
+    """Start one continuously running stream per landed source; returns the ``StreamingQuery`` list.
+
+    Sources write disjoint id spaces (store ids, content hashes with a source
+    prefix), so the streams can append to one store side by side.
+    """
+    return [
+        _start(spark, landing, name, table, rank, store, apps, checkpoints, as_of, trigger_interval)
+        for name, table, rank in STREAMS
+    ]
 
 
 def appended_reviews(store: ReviewStore) -> DataFrame | None:

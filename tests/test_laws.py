@@ -110,3 +110,32 @@ def test_daily_alerts_over_many_batches_equal_batch(spark, sf001):
 
     assert epochs == 3
     assert norm(final) == norm(batch)
+
+
+def test_daily_alerts_with_watermark_keep_in_time_reviews(spark, sf001):
+    out = tempfile.mkdtemp(prefix="revlens-daily-wm-")
+    stream = ingest.landed_stream(spark, sf001, "stored_reviews")
+    daily_alerts.start_daily_alerts(stream, out, f"{out}/checkpoint", watermark_days=3650).awaitTermination()
+    final = daily_alerts.latest_version(spark, f"{out}/daily")
+    batch = store_queries.daily_sentiment(spark, sf001)
+    assert rows(final.select("app_id", "date", "review_count")) == rows(batch.select("app_id", "date", "review_count"))
+
+
+def test_continuous_ingest_matches_run_once(spark, sf001):
+    apps = read_table(spark, sf001, "apps")
+    runs = []
+    for continuous in (False, True):
+        run = tempfile.mkdtemp(prefix="revlens-ingest-mode-")
+        store = ReviewStore(spark, f"{run}/appends", base=read_table(spark, sf001, "stored_reviews"))
+        if continuous:
+            queries = ingest.start_stream_ingest(spark, sf001, store, apps, f"{run}/cp", "2026-06-30", "1 second")
+            try:
+                for q in queries:
+                    q.processAllAvailable()
+            finally:
+                for q in queries:
+                    q.stop()
+        else:
+            ingest.run_stream_ingest(spark, sf001, store, apps, f"{run}/cp", "2026-06-30")
+        runs.append(rows(ingest.appended_reviews(store).drop("ingest_seq")))
+    assert runs[0] == runs[1] and len(runs[0]) > 0
