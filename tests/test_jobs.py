@@ -123,3 +123,32 @@ def test_table_records_round_trip(spark, sf001):
         row = want[(rec["app_id"], rec["date"])]
         assert rec["review_count"] == row.review_count and abs(rec["rolling_sentiment"] - row.rolling_sentiment) < 1e-12
     assert any(rec["app_id"] is None for rec in back)
+
+
+def test_store_reads_older_schema_versions(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from revlens import schemas
+    from revlens.sources.store import read_review_store
+
+    folder = scratch()
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    old = pa.table({
+        "id": [1, 2], "review_id": ["a", "b"], "source": ["CSV", "Email"], "date": [dt.date(2026, 1, 1)] * 2,
+        "rating": pa.array([4, 2], pa.int32()), "text": ["fine", "bad"], "thumbs_up": pa.array([None, 3], pa.int32()),
+        "sentiment_label": ["positive", None], "sentiment_score": [0.0, None],
+        "keywords": ['["fine"]', "[broken"], "is_flagged": [None, True], "created_at": [ts, ts], "app_id": [None, "x"],
+    })
+    new = old.slice(0, 1).append_column("category", pa.array(["bug"])).append_column(
+        "language", pa.array(["German"])).append_column("is_urgent", pa.array([True]))
+    new = new.set_column(0, "id", pa.array([3])).set_column(1, "review_id", pa.array(["c"]))
+    new = new.set_column(new.schema.get_field_index("keywords"), "keywords", pa.array(['[1, 2]']))
+    pq.write_table(old, f"{folder}/old.parquet")
+    pq.write_table(new, f"{folder}/new.parquet")
+    got = {r.review_id: r for r in read_review_store(spark.read.schema(schemas.STORED_REVIEWS).parquet(folder)).collect()}
+    assert got["a"].category == "uncategorized" and got["a"].language == "English" and got["a"].is_urgent is False
+    assert got["a"].thumbs_up == 0 and got["a"].is_flagged is False and got["a"].keywords == ["fine"]
+    assert got["a"].sentiment_score == 0.0 and got["b"].sentiment_score is None and got["b"].keywords == []
+    assert got["c"].category == "bug" and got["c"].language == "German" and got["c"].is_urgent is True
+    assert got["c"].keywords == [] and got["c"].ingest_seq == 3
