@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import compare, prepare
 from revlens.plans import params
+from revlens.schemas import REVIEW_COLUMNS
 from revlens.sources import appstore, csv_files, email, play
 from revlens.sources.tables import read_table
 
@@ -74,7 +75,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, filtered, de-duplicated review rows with the week label."""
-    return prepare.standardize_reviews(unioned(spark, data_dir))
+    std = prepare.standardize_reviews(unioned(spark, data_dir))
+    return std.select(*REVIEW_COLUMNS, "week", "ingest_seq")
 
 
 def ingest_competitor_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
