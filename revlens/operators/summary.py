@@ -20,8 +20,17 @@ from revlens.operators.common import top_per_group
 BY = ("app_id",)
 
 
-def sentiment_summary(reviews: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Per group: totals, label counts and shares, mean rating, sources and date range."""
+def sentiment_summary(
+    reviews: DataFrame, by: Sequence[str] = BY, date_from=None, date_to=None, sources=None
+) -> DataFrame:
+    """Per group: totals, label counts and shares, mean rating, sources and date range.
+
+    Optional inclusive date range and source set restrict the rows first (the
+    predicates reach the scan).
+    """
+    from revlens.operators.browse import filter_reviews
+
+    reviews = filter_reviews(reviews, date_from=date_from, date_to=date_to, sources=sources)
     label = F.col("sentiment_label")
     agg = reviews.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total"),

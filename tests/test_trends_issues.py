@@ -157,3 +157,11 @@ def test_whole_table_grouping(ten):
     assert rf.confidence == "Low" and 1.0 <= rf.projected_rating <= 5.0
     scored = issues.score_issues(ten, AS_OF.isoformat(), by=())
     assert scored.count() > 0 and "app_id" not in scored.columns
+
+
+def test_filtered_summary(ten):
+    from revlens.operators import summary
+
+    s = summary.sentiment_summary(ten, date_from=AS_OF - dt.timedelta(days=3), date_to=AS_OF).first()
+    assert s.total == 4 and s.positive == 1 and s.negative == 2 and s.first_date == AS_OF - dt.timedelta(days=3)
+    assert summary.sentiment_summary(ten, sources=["Email"]).count() == 0
