@@ -344,7 +344,125 @@ SELECT app_id, issue, frequency::BIGINT AS frequency, total_reviews::BIGINT AS t
 FROM g
 """
 
+_SCORED = _ISSUE_CANDIDATES + """,
+m AS (
+  SELECT c.app_id, c.issue, c.frequency, c.rank, n.id, n.date, n.sentiment_score, n.ct
+  FROM neg n JOIN cand c ON n.app_id IS NOT DISTINCT FROM c.app_id AND instr(lower(n.ct), c.issue) > 0),
+scored AS (
+  SELECT app_id, issue, any_value(frequency) AS frequency, any_value(rank) AS rank, count(*) AS total_reviews,
+         count(*) FILTER (WHERE date >= DATE '2026-06-30' - INTERVAL 7 DAY) AS recent_count,
+         round(avg(sentiment_score::DECIMAL(18, 10))::DOUBLE, 3) AS avg_sentiment_score, arg_min(ct, id) AS q
+  FROM m GROUP BY app_id, issue),
+prio AS (
+  SELECT *, round(0.4 * frequency / greatest(max(frequency) OVER w, 1)
+                  + 0.4 * coalesce(avg_sentiment_score, 0)
+                  + 0.2 * recent_count / greatest(max(recent_count) OVER w, 1), 6) AS priority_score
+  FROM scored WINDOW w AS (PARTITION BY app_id)),
+tiered AS (
+  SELECT *, CASE WHEN priority_score >= 0.65 THEN 'Critical' WHEN priority_score >= 0.35 THEN 'Moderate'
+                 ELSE 'Low' END AS priority,
+         row_number() OVER (PARTITION BY app_id ORDER BY priority_score DESC, frequency DESC, rank) AS priority_rank
+  FROM prio)
+"""
+
+PRIORITIZE_ISSUES_SQL = "WITH " + _SCORED + """
+SELECT app_id, issue, frequency::BIGINT AS frequency, total_reviews::BIGINT AS total_reviews,
+       recent_count::BIGINT AS recent_count, avg_sentiment_score,
+       CASE WHEN length(q) > 150 THEN substr(q, 1, 150) || '…' ELSE q END AS sample_quote,
+       priority_score, priority
+FROM tiered
+"""
+
+_ROI = _SCORED + """,
+totals AS (
+  SELECT app_id, count(*) AS n, count(*) FILTER (WHERE sentiment_label = 'negative') AS neg,
+         avg(rating::DOUBLE) AS avg_rating
+  FROM stored_reviews GROUP BY app_id),
+crit AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY priority_rank) AS p
+  FROM tiered WHERE priority = 'Critical'),
+roi AS (
+  SELECT c.app_id, c.issue, c.frequency / t.n AS share,
+         trunc(coalesce(a.monthly_active_users, 100000) * (t.neg / t.n) * (c.frequency / t.n))::BIGINT
+           AS users_affected,
+         coalesce(a.revenue_per_user, 9.99) AS arpu
+  FROM crit c JOIN totals t ON c.app_id IS NOT DISTINCT FROM t.app_id
+  LEFT JOIN apps a ON a.app_id = c.app_id
+  WHERE c.p <= 5),
+roi2 AS (
+  SELECT *, trunc(users_affected * 0.3)::BIGINT AS users_converted FROM roi),
+roi3 AS (
+  SELECT *, round(users_converted * arpu, 2) AS revenue_gain FROM roi2)
+"""
+
+ISSUE_ROI_SQL = "WITH " + _ROI + """
+SELECT app_id, issue, users_affected, users_converted, revenue_gain, 5000.0::DOUBLE AS fix_cost,
+       round(revenue_gain - 5000.0, 2) AS net_roi, round(round(revenue_gain - 5000.0, 2) / 5000.0 * 100, 1) AS roi_pct,
+       round(share * 0.5, 3) AS rating_improvement
+FROM roi3
+"""
+
+ROI_TOTALS_SQL = "WITH " + _ROI + """,
+sums AS (
+  SELECT app_id, sum(revenue_gain::DECIMAL(30, 2)) AS g, sum(round(revenue_gain - 5000.0, 2)::DECIMAL(30, 2)) AS r
+  FROM roi3 GROUP BY app_id),
+apps_with_issues AS (SELECT DISTINCT app_id FROM tiered)
+SELECT i.app_id, coalesce(s.g::DOUBLE, 0.0) AS total_revenue_gain, coalesce(s.r::DOUBLE, 0.0) AS total_net_roi,
+       round(t.avg_rating, 2) AS current_rating
+FROM apps_with_issues i
+LEFT JOIN sums s ON s.app_id IS NOT DISTINCT FROM i.app_id
+LEFT JOIN totals t ON t.app_id IS NOT DISTINCT FROM i.app_id
+"""
+
+_FORECAST = """
+d AS (
+  SELECT app_id, date,
+         avg(CASE sentiment_label WHEN 'positive' THEN 1.0 WHEN 'negative' THEN -1.0 ELSE 0.0 END) AS s,
+         avg(rating::DOUBLE) AS r
+  FROM stored_reviews GROUP BY app_id, date),
+roll AS (
+  SELECT *, avg(s) OVER (PARTITION BY app_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling,
+         row_number() OVER (PARTITION BY app_id ORDER BY date) - 1 AS x
+  FROM d),
+fit AS (
+  SELECT app_id, count(*) AS n, regr_slope(rolling, x) AS slope, regr_intercept(rolling, x) AS intercept,
+         max(date) AS last_date, arg_max(rolling, date) AS last_rolling, avg(rolling) AS mean_rolling,
+         avg(r) AS mean_rating
+  FROM roll GROUP BY app_id),
+steps AS (
+  SELECT f.*, st.step,
+         least(greatest(intercept + slope * (n - 1 + st.step), -1.0), 1.0) AS pred,
+         least(greatest(intercept + slope * (n - 1 + 14), -1.0), 1.0) AS final
+  FROM fit f, range(1, 15) st(step) WHERE n >= 7)
+"""
+
+SENTIMENT_FORECAST_SQL = "WITH " + _FORECAST + """
+SELECT app_id, step::INTEGER AS step, (last_date + step::INTEGER) AS date, pred AS predicted_sentiment,
+       least(greatest(pred - 0.1, -1.0), 1.0) AS lower, least(greatest(pred + 0.1, -1.0), 1.0) AS upper,
+       CASE WHEN round(pred, 3) > 0.1 THEN 'Positive' WHEN round(pred, 3) < -0.1 THEN 'Negative' ELSE 'Neutral' END
+         AS outlook,
+       CASE WHEN final > last_rolling THEN 'improving' ELSE 'declining' END AS direction
+FROM steps
+"""
+
+RATING_FORECAST_SQL = "WITH " + _FORECAST + """,
+fc AS (SELECT app_id, avg(pred) AS mean_pred FROM steps GROUP BY app_id),
+base AS (
+  SELECT f.*, CASE WHEN fc.mean_pred IS NULL THEN 0.0 ELSE fc.mean_pred - f.mean_rolling END AS shift
+  FROM fit f LEFT JOIN fc ON fc.app_id IS NOT DISTINCT FROM f.app_id WHERE f.n >= 3)
+SELECT app_id, round(mean_rating, 2) AS current_rating,
+       round(least(greatest(mean_rating + shift, 1.0), 5.0), 2) AS projected_rating,
+       round(round(least(greatest(mean_rating + shift, 1.0), 5.0), 2) - mean_rating, 2) AS change,
+       CASE WHEN n >= 14 THEN 'Medium' ELSE 'Low' END AS confidence
+FROM base
+"""
+
 ORACLE_SQL = {
+    "prioritize_issues": PRIORITIZE_ISSUES_SQL,
+    "issue_roi": ISSUE_ROI_SQL,
+    "roi_totals": ROI_TOTALS_SQL,
+    "sentiment_forecast": SENTIMENT_FORECAST_SQL,
+    "rating_forecast": RATING_FORECAST_SQL,
     "issue_candidates": ISSUE_CANDIDATES_SQL,
     "score_issues": SCORE_ISSUES_SQL,
     "clean_review_text": CLEAN_REVIEW_TEXT_SQL,
