@@ -457,7 +457,86 @@ SELECT app_id, round(mean_rating, 2) AS current_rating,
 FROM base
 """
 
+ROLLING_SENTIMENT_SQL = f"SELECT app_id, date, rolling_sentiment FROM ({DAILY_SENTIMENT_SQL})"
+
+PRIORITY_COUNTS_SQL = "WITH " + _SCORED + """
+SELECT app_id, priority, count(*)::BIGINT AS issues FROM tiered GROUP BY app_id, priority
+"""
+
+TOP_ISSUES_SQL = "WITH " + _SCORED + """
+SELECT * FROM (
+  SELECT app_id, row_number() OVER (PARTITION BY app_id ORDER BY priority_rank)::INTEGER AS position,
+         issue, frequency::BIGINT AS frequency, priority_score, priority
+  FROM tiered WHERE priority = 'Critical') WHERE position <= 10
+"""
+
+ISSUE_QUOTES_SQL = "WITH " + _SCORED + """,
+q AS (
+  SELECT s.app_id, s.issue, n.id, n.ct, n.date,
+         row_number() OVER (PARTITION BY s.app_id, s.issue ORDER BY n.id) AS quote_no
+  FROM scored s JOIN neg n ON n.app_id IS NOT DISTINCT FROM s.app_id AND instr(lower(n.ct), s.issue) > 0)
+SELECT q.app_id, q.issue, q.quote_no::INTEGER AS quote_no, q.id, substr(q.ct, 1, 200) AS quote, q.date,
+       r.source, r.rating
+FROM q JOIN stored_reviews r ON r.id = q.id WHERE q.quote_no <= 3
+"""
+
+TRENDS_SNAPSHOT_SQL = f"""
+WITH t AS ({PERIOD_TREND_SQL}),
+s AS ({NEGATIVE_SPIKES_SQL}),
+c AS (
+  SELECT app_id, count(*) AS k, list_sort(list(date))[1:5] AS dates FROM s GROUP BY app_id)
+SELECT t.app_id, t.direction, t.change, t.message, coalesce(c.k, 0)::BIGINT AS spike_count,
+       coalesce(c.dates, []::DATE[]) AS spike_dates
+FROM t LEFT JOIN c ON c.app_id IS NOT DISTINCT FROM t.app_id
+"""
+
+_TOKENS = "regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}_]+')"
+
+
+def _language_case(words, scripts, first: bool, text: str) -> str:
+    tokens = _TOKENS.format(text=text if not first else f"lower({text})")
+    tests = [(name, f"list_has_any({tokens}, {sorted(set(w.split()))})") for name, w in words]
+    tests += [(name, f"regexp_matches({text}, '[{rng}]')") for name, rng in scripts]
+    if not first:
+        tests = list(reversed(tests))
+    return "CASE " + " ".join(f"WHEN {cond} THEN '{name}'" for name, cond in tests) + " ELSE 'English' END"
+
+
+_FIRST = _language_case(
+    [("Spanish", "que el la de en es por con no se"), ("French", "le la les de et en que pour dans est"),
+     ("German", "die der das und ist ich nicht ein mit von")],
+    [("Hindi", "\\x{0900}-\\x{097F}"), ("Japanese", "\\x{3040}-\\x{30FF}"), ("Korean", "\\x{AC00}-\\x{D7AF}"),
+     ("Chinese", "\\x{4E00}-\\x{9FFF}"), ("Arabic", "\\x{0600}-\\x{06FF}"), ("Russian", "\\x{0400}-\\x{04FF}")],
+    True, "coalesce(text, '')")
+_LAST = _language_case(
+    [("Spanish", "que el la de en es"), ("French", "le la les de et en"), ("German", "die der das und ist")],
+    [("Hindi", "\\x{0900}-\\x{097F}"), ("Japanese", "\\x{3040}-\\x{309F}"), ("Korean", "\\x{AC00}-\\x{D7AF}"),
+     ("Chinese", "\\x{4E00}-\\x{9FFF}")],
+    False, "coalesce(text, '')")
+
+TAG_LANGUAGE_FIRST_MATCH_SQL = f"SELECT id, {_FIRST} AS language FROM stored_reviews"
+TAG_LANGUAGE_LAST_MATCH_SQL = f"SELECT id, {_LAST} AS language FROM stored_reviews"
+
+LANGUAGE_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT app_id, {_FIRST} AS language, count(*) AS reviews FROM stored_reviews GROUP BY ALL),
+e AS (SELECT DISTINCT app_id, 'English' AS language, 0 AS reviews FROM c)
+SELECT app_id, language, sum(reviews)::BIGINT AS reviews FROM (SELECT * FROM c UNION ALL SELECT * FROM e) GROUP BY ALL
+"""
+
+LANGUAGE_SENTIMENT_SQL = f"""
+SELECT app_id, {_LAST} AS language, sentiment_label, count(*)::BIGINT AS reviews FROM stored_reviews GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "rolling_sentiment": ROLLING_SENTIMENT_SQL,
+    "priority_counts": PRIORITY_COUNTS_SQL,
+    "top_issues": TOP_ISSUES_SQL,
+    "issue_quotes": ISSUE_QUOTES_SQL,
+    "trends_snapshot": TRENDS_SNAPSHOT_SQL,
+    "tag_language_first_match": TAG_LANGUAGE_FIRST_MATCH_SQL,
+    "tag_language_last_match": TAG_LANGUAGE_LAST_MATCH_SQL,
+    "language_distribution": LANGUAGE_DISTRIBUTION_SQL,
+    "language_sentiment": LANGUAGE_SENTIMENT_SQL,
     "prioritize_issues": PRIORITIZE_ISSUES_SQL,
     "issue_roi": ISSUE_ROI_SQL,
     "roi_totals": ROI_TOTALS_SQL,
