@@ -527,7 +527,107 @@ LANGUAGE_SENTIMENT_SQL = f"""
 SELECT app_id, {_LAST} AS language, sentiment_label, count(*)::BIGINT AS reviews FROM stored_reviews GROUP BY ALL
 """
 
+_PLAY_ROWS = f"""
+play AS ({INGEST_PLAY_REVIEWS_SQL}),
+cleaned AS (
+  SELECT review_id, app_id, date, rating, fetched_at, fetch_id, position, {_CLEAN} AS ct
+  FROM play),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, ct ORDER BY fetched_at, fetch_id, position) AS rn
+  FROM cleaned WHERE length(ct) > 10),
+rows AS (
+  SELECT review_id, app_id, date, least(greatest(rating, 1), 5) AS rating, ct AS text,
+         CASE WHEN least(greatest(rating, 1), 5) >= 4 THEN 'positive'
+              WHEN least(greatest(rating, 1), 5) = 3 THEN 'neutral' ELSE 'negative' END AS sentiment_label
+  FROM kept WHERE rn = 1)
+"""
+
+COMPETITOR_METRICS_SQL = "WITH " + _PLAY_ROWS + """
+SELECT r.app_id, a.name, a.role, count(*)::BIGINT AS total, round(avg(r.rating::DOUBLE), 2) AS avg_rating,
+       round(100.0 * count(*) FILTER (WHERE sentiment_label = 'positive') / count(*), 1) AS positive_pct,
+       round(100.0 * count(*) FILTER (WHERE sentiment_label = 'neutral') / count(*), 1) AS neutral_pct,
+       round(100.0 * count(*) FILTER (WHERE sentiment_label = 'negative') / count(*), 1) AS negative_pct
+FROM rows r LEFT JOIN apps a ON a.app_id = r.app_id GROUP BY r.app_id, a.name, a.role
+"""
+
+COMPETITOR_RATING_DISTRIBUTION_SQL = "WITH " + _PLAY_ROWS + """
+SELECT r.app_id, a.name, r.rating, count(*)::BIGINT AS reviews
+FROM rows r LEFT JOIN apps a ON a.app_id = r.app_id GROUP BY r.app_id, a.name, r.rating
+"""
+
+COMPETITOR_HEAD_TO_HEAD_SQL = f"""
+WITH m AS ({COMPETITOR_METRICS_SQL})
+SELECT o.app_id, c.app_id AS competitor_app_id, round(o.avg_rating - c.avg_rating, 2) AS rating_diff,
+       round(o.positive_pct - c.positive_pct, 1) AS positive_pct_diff,
+       CASE WHEN o.avg_rating > c.avg_rating THEN o.name WHEN o.avg_rating < c.avg_rating THEN c.name
+            ELSE 'Tie' END AS leader
+FROM apps a JOIN m c ON c.app_id = a.app_id JOIN m o ON o.app_id = a.rival_of AND o.role = 'own'
+WHERE a.role = 'competitor'
+"""
+
+INGEST_COMPETITOR_REVIEWS_SQL = "WITH " + _PLAY_ROWS + """
+SELECT r.review_id, r.app_id, a.name AS competitor_name, a.rival_of, 'Competitor' AS source, r.date, r.rating,
+       r.text, r.sentiment_label, CASE WHEN r.rating = 3 THEN 0.70 ELSE 0.85 END::DOUBLE AS sentiment_score
+FROM rows r JOIN apps a ON a.app_id = r.app_id WHERE a.role = 'competitor'
+"""
+
+_SCOPE = "(SELECT * FROM stored_reviews WHERE date BETWEEN DATE '2026-04-01' AND DATE '2026-06-30')"
+
+REPORT_SUMMARY_SQL = f"""
+WITH head AS (
+  SELECT app_id, count(*)::BIGINT AS total,
+         round(100.0 * count(*) FILTER (WHERE sentiment_label = 'positive') / count(*), 1) AS positive_pct,
+         round(100.0 * count(*) FILTER (WHERE sentiment_label = 'negative') / count(*), 1) AS negative_pct,
+         round(avg(rating::DOUBLE), 2) AS avg_rating, count(DISTINCT source)::BIGINT AS source_count
+  FROM {_SCOPE} GROUP BY app_id),
+t AS ({PERIOD_TREND_SQL.replace("FROM stored_reviews", "FROM " + _SCOPE)}),
+s AS (SELECT app_id, count(*) AS k FROM ({NEGATIVE_SPIKES_SQL.replace("FROM stored_reviews", "FROM " + _SCOPE)})
+      GROUP BY app_id)
+SELECT h.*, t.message AS trend_message, t.direction, coalesce(s.k, 0)::BIGINT AS spike_count
+FROM head h LEFT JOIN t ON t.app_id IS NOT DISTINCT FROM h.app_id LEFT JOIN s ON s.app_id IS NOT DISTINCT FROM h.app_id
+"""
+
+REPORT_ISSUE_TABLE_SQL = "WITH " + _SCORED.replace("FROM stored_reviews", "FROM " + _SCOPE) + """
+SELECT * FROM (
+  SELECT app_id, priority,
+         row_number() OVER (PARTITION BY app_id, priority ORDER BY priority_rank)::INTEGER AS position,
+         issue, frequency::BIGINT AS frequency, recent_count::BIGINT AS recent_count, priority_score,
+         substr(CASE WHEN length(q) > 150 THEN substr(q, 1, 150) || '…' ELSE q END, 1, 55) AS quote
+  FROM tiered WHERE priority IN ('Critical', 'Moderate')) WHERE position <= 5
+"""
+
+REPORT_RECOMMENDATIONS_SQL = f"""
+WITH summary AS ({REPORT_SUMMARY_SQL}),
+issues AS ({REPORT_ISSUE_TABLE_SQL}),
+items AS (
+  SELECT app_id, position AS k,
+         'Immediately investigate reports related to ' || chr(39) || issue || chr(39) || ' - flagged critical.' AS rec
+  FROM issues WHERE priority = 'Critical' AND position <= 3
+  UNION ALL
+  SELECT app_id, 10, 'High negative sentiment (>40%). Consider an emergency bug-review cycle.' FROM summary
+  WHERE negative_pct > 40
+  UNION ALL
+  SELECT app_id, 11, 'Review ' || spike_count || ' spike(s) for root-cause analysis.' FROM summary WHERE spike_count > 0
+  UNION ALL
+  SELECT app_id, 12, 'Sentiment declining WoW. Prioritise user-feedback review in sprint planning.' FROM summary
+  WHERE direction = 'declining'),
+fallback AS (
+  SELECT s.app_id, f.k, f.rec FROM summary s,
+    (VALUES (1, 'Continue monitoring feedback trends.'), (2, 'Maintain current support response times.'),
+            (3, 'Consider proactive outreach to low-rating reviewers.')) f(k, rec)
+  WHERE NOT EXISTS (SELECT 1 FROM items i WHERE i.app_id IS NOT DISTINCT FROM s.app_id)),
+allrec AS (SELECT * FROM items UNION ALL SELECT * FROM fallback)
+SELECT app_id, row_number() OVER (PARTITION BY app_id ORDER BY k)::INTEGER AS rec_no, rec AS recommendation FROM allrec
+"""
+
 ORACLE_SQL = {
+    "competitor_metrics": COMPETITOR_METRICS_SQL,
+    "competitor_rating_distribution": COMPETITOR_RATING_DISTRIBUTION_SQL,
+    "competitor_head_to_head": COMPETITOR_HEAD_TO_HEAD_SQL,
+    "ingest_competitor_reviews": INGEST_COMPETITOR_REVIEWS_SQL,
+    "report_summary": REPORT_SUMMARY_SQL,
+    "report_issue_table": REPORT_ISSUE_TABLE_SQL,
+    "report_recommendations": REPORT_RECOMMENDATIONS_SQL,
     "rolling_sentiment": ROLLING_SENTIMENT_SQL,
     "priority_counts": PRIORITY_COUNTS_SQL,
     "top_issues": TOP_ISSUES_SQL,
