@@ -620,7 +620,56 @@ allrec AS (SELECT * FROM items UNION ALL SELECT * FROM fallback)
 SELECT app_id, row_number() OVER (PARTITION BY app_id ORDER BY k)::INTEGER AS rec_no, rec AS recommendation FROM allrec
 """
 
+ISSUE_SNAPSHOT_JOB_SQL = PRIORITIZE_ISSUES_SQL
+
+REPLACE_ISSUE_SNAPSHOT_SQL = f"""
+SELECT app_id, issue AS issue_keyword, priority, frequency, recent_count, avg_sentiment_score,
+       substr(sample_quote, 1, 500) AS sample_quote
+FROM ({PRIORITIZE_ISSUES_SQL})
+"""
+
+RANGE_REPORT_JOB_SQL = REPORT_SUMMARY_SQL
+
+COMPETITOR_BENCHMARK_JOB_SQL = COMPETITOR_HEAD_TO_HEAD_SQL
+
+APPEND_NEW_REVIEWS_SQL = f"""
+SELECT review_id, app_id, source, date, rating, text, thumbs_up FROM ({INGEST_PLAY_REVIEWS_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM stored_reviews s WHERE s.review_id = p.review_id)
+"""
+
+EXPORT_REVIEWS_CSV_SQL = """
+SELECT date, source, rating, sentiment_label, sentiment_score, text FROM stored_reviews
+"""
+
+ENRICH_WITH_MODEL_OUTPUTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id
+                                 ORDER BY scored_at DESC, model, score DESC NULLS LAST) AS rn
+    FROM model_outputs) WHERE rn = 1)
+SELECT s.id, s.review_id,
+       CASE WHEN l.review_id IS NULL THEN
+              CASE WHEN s.rating >= 4 THEN 'positive' WHEN s.rating = 3 THEN 'neutral' ELSE 'negative' END
+            WHEN l.label IS NULL OR l.score IS NULL THEN 'neutral'
+            WHEN upper(l.label) IN ('POSITIVE', 'LABEL_2') THEN 'positive'
+            WHEN upper(l.label) IN ('NEGATIVE', 'LABEL_0') THEN 'negative'
+            ELSE 'neutral' END AS sentiment_label,
+       CASE WHEN l.review_id IS NULL THEN CASE WHEN s.rating = 3 THEN 0.70 ELSE 0.85 END
+            WHEN l.label IS NULL OR l.score IS NULL THEN 0.5
+            ELSE round(l.score, 3) END::DOUBLE AS sentiment_score,
+       CASE WHEN l.review_id IS NULL THEN 'rating'
+            WHEN l.label IS NULL OR l.score IS NULL THEN 'error' ELSE 'model' END AS sentiment_method
+FROM stored_reviews s LEFT JOIN latest l ON l.review_id = s.review_id
+"""
+
 ORACLE_SQL = {
+    "issue_snapshot_job": ISSUE_SNAPSHOT_JOB_SQL,
+    "replace_issue_snapshot": REPLACE_ISSUE_SNAPSHOT_SQL,
+    "range_report_job": RANGE_REPORT_JOB_SQL,
+    "competitor_benchmark_job": COMPETITOR_BENCHMARK_JOB_SQL,
+    "append_new_reviews": APPEND_NEW_REVIEWS_SQL,
+    "export_reviews_csv": EXPORT_REVIEWS_CSV_SQL,
+    "enrich_with_model_outputs": ENRICH_WITH_MODEL_OUTPUTS_SQL,
     "competitor_metrics": COMPETITOR_METRICS_SQL,
     "competitor_rating_distribution": COMPETITOR_RATING_DISTRIBUTION_SQL,
     "competitor_head_to_head": COMPETITOR_HEAD_TO_HEAD_SQL,
