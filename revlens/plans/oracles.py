@@ -662,7 +662,23 @@ SELECT s.id, s.review_id,
 FROM stored_reviews s LEFT JOIN latest l ON l.review_id = s.review_id
 """
 
+STREAM_DAILY_ALERTS_SQL = DAILY_SENTIMENT_SQL
+
+READ_REVIEW_STORE_SQL = """
+SELECT id AS ingest_seq, review_id, app_id, source, date, rating, text, coalesce(thumbs_up, 0) AS thumbs_up,
+       sentiment_label, sentiment_score,
+       CASE WHEN keywords IS NOT NULL AND json_valid(keywords) AND json_type(keywords::JSON) = 'ARRAY'
+                 AND coalesce(list_bool_and(list_transform(json_extract(keywords, '$[*]'),
+                                                           lambda x: json_type(x) = 'VARCHAR')), true)
+            THEN json_extract_string(keywords, '$[*]') ELSE []::VARCHAR[] END AS keywords,
+       coalesce(is_flagged, false) AS is_flagged, coalesce(is_urgent, false) AS is_urgent,
+       coalesce(category, 'uncategorized') AS category, coalesce(language, 'English') AS language, created_at
+FROM stored_reviews
+"""
+
 ORACLE_SQL = {
+    "stream_daily_alerts": STREAM_DAILY_ALERTS_SQL,
+    "read_review_store": READ_REVIEW_STORE_SQL,
     "issue_snapshot_job": ISSUE_SNAPSHOT_JOB_SQL,
     "replace_issue_snapshot": REPLACE_ISSUE_SNAPSHOT_SQL,
     "range_report_job": RANGE_REPORT_JOB_SQL,

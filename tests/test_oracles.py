@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from revlens.plans import jobs, landed_queries, store_queries
+from revlens.plans import jobs, landed_queries, store_queries, streams
 from revlens.plans.oracles import ORACLE_SQL
 from tests.helpers import duck_rows, spark_rows
 
@@ -25,7 +25,8 @@ def dataset(request, data_root):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_oracle(spark, dataset, name):
     path, con = dataset
-    query = getattr(store_queries, name, None) or getattr(landed_queries, name, None) or getattr(jobs, name)
+    modules = (store_queries, landed_queries, jobs, streams)
+    query = next(getattr(m, name) for m in modules if hasattr(m, name))
     cols, got = spark_rows(query(spark, path))
     want = duck_rows(con, ORACLE_SQL[name], cols)
     assert len(got) == len(want)
