@@ -252,7 +252,7 @@ FROM g
 
 INGEST_PLAY_REVIEWS_SQL = """
 SELECT reviewId AS review_id, app_id, 'Google Play' AS source,
-       coalesce(CAST("at" AS DATE), DATE '2026-06-30') AS date,
+       coalesce(CAST(timezone('UTC', "at") AS DATE), DATE '2026-06-30') AS date,
        coalesce(score, 3) AS rating, coalesce(content, '') AS text, coalesce(thumbsUpCount, 0) AS thumbs_up,
        fetch_id, position, fetched_at
 FROM (

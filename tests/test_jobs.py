@@ -152,3 +152,19 @@ def test_store_reads_older_schema_versions(spark):
     assert got["a"].sentiment_score == 0.0 and got["b"].sentiment_score is None and got["b"].keywords == []
     assert got["c"].category == "bug" and got["c"].language == "German" and got["c"].is_urgent is True
     assert got["c"].keywords == [] and got["c"].ingest_seq == 3
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    def snapshot():
+        play = sorted((r.review_id, r.date) for r in landed_queries.ingest_play_reviews(spark, sf001).collect())
+        recs = sorted(r.record for r in export.review_records(store_queries.stored(spark, sf001)).collect())
+        return play, recs
+
+    base = snapshot()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert base == shifted
