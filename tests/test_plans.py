@@ -41,3 +41,10 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001, name):
 def test_store_stats_is_one_scan(spark, sf001):
     text = store_queries.store_stats(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert text.count("FileScan parquet") == 1 and "Expand" in text
+
+
+@pytest.mark.parametrize("name", ["prioritize_issues", "issue_quotes", "report_recommendations", "roi_totals",
+                                  "trends_snapshot", "rating_forecast", "enrich_with_model_outputs"])
+def test_joins_are_keyed(spark, sf001, name):
+    plan = plan_of(getattr(store_queries, name)(spark, sf001))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
