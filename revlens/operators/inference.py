@@ -37,13 +37,27 @@ Classifier = Callable[[list[str]], list[dict]]
 # A completer maps one prompt to its completion text.
 Completer = Callable[[str], str]
 
+# Models loaded in this Python worker process, keyed by the pickled factory.
+_LOADED: dict[str, object] = {}
+
+
+def load_once(factory: Callable[[], object]):
+    """The factory's model, built once per Python worker process and reused by later tasks."""
+    import hashlib
+
+    key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+    if key not in _LOADED:
+        _LOADED[key] = factory()
+    return _LOADED[key]
+
+
 _PREDICTION = T.StructType([T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
 def _classify_udf(model_factory: Callable[[], Classifier], batch_size: int, max_chars: int):
     @F.pandas_udf(_PREDICTION)
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = model_factory()
+        model = load_once(model_factory)
         for chunk in texts:
             labels, scores = [], []
             values = chunk.fillna("").astype(str).str.slice(0, max_chars).tolist()
@@ -85,7 +99,7 @@ def model_sentiment(
 def _complete_udf(completer_factory: Callable[[], Completer] | None):
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())]))
     def complete(prompts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        completer = completer_factory() if completer_factory is not None else None
+        completer = load_once(completer_factory) if completer_factory is not None else None
         for chunk in prompts:
             texts, errors = [], []
             for p in chunk.tolist():

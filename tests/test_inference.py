@@ -76,3 +76,23 @@ def test_insight_briefs_one_per_app(spark, sf001):
     assert all(r.completion == "Thanks for the feedback." and "Top critical issues" in r.prompt for r in rows)
     empty = inference.insight_briefs(stored.where(F.lit(False)), "2026-06-30")
     assert empty.count() == 0 and empty.columns == ["app_id", "prompt", "completion", "error"]
+
+
+def test_models_load_once_per_worker(spark):
+    # The factory counts its calls in a made-up file per worker process.
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="revlens-loads-")
+
+    def counting_factory():
+        with open(os.path.join(folder, f"load-{os.getpid()}-{os.urandom(4).hex()}"), "w"):
+            pass
+        return stub_classifier()
+
+    df = spark.range(400).select(F.col("id"), F.lit("good").alias("text"), F.lit(4).alias("rating")).repartition(16)
+    out = inference.model_sentiment(df, counting_factory)
+    assert out.where(F.col("sentiment_method") == "model").count() == 400
+    loads = os.listdir(folder)
+    pids = {name.split("-")[1] for name in loads}
+    assert len(loads) == len(pids)
