@@ -31,7 +31,9 @@ def test_no_python_evaluation(spark, sf001, name):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan and "MapInPandas" not in plan
 
 
-@pytest.mark.parametrize("name", ["recent_reviews", "browse_reviews", "segment_samples", "term_frequencies"])
+@pytest.mark.parametrize(
+    "name", ["recent_reviews", "browse_reviews", "segment_samples", "term_frequencies", "issue_candidates", "issue_quotes"]
+)
 def test_top_k_is_limited_before_the_shuffle(spark, sf001, name):
     df = getattr(store_queries, name)(spark, sf001)
     text = df._jdf.queryExecution().sparkPlan().toString()
