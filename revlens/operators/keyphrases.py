@@ -108,8 +108,13 @@ def term_scores(tok: DataFrame, key: str = "id") -> DataFrame:
 
 def keyphrases(docs: DataFrame, key: str = "id", text: str = "text", top: int = TOP,
                dedup_limit: float = DEDUP_LIMIT) -> DataFrame:
-    """The ``top`` best phrases of one or two words per review (lower score is better)."""
-    tok = tokens(docs, key, text)
+    """The ``top`` best phrases of one or two words per review (lower score is better).
+
+    Reviews are hash-partitioned by ``key`` once, before tokenising; every
+    later grouping, window and join is on ``key`` plus other columns, so Spark
+    reuses that partitioning instead of shuffling word-level rows again.
+    """
+    tok = tokens(docs.repartition(key), key, text)
     scores = term_scores(tok, key)
     uni = tok.where(~F.col("is_stop")).select(key, F.col("term").alias("phrase"), F.col("term").alias("t1"),
                                                F.lit(None).cast("string").alias("t2"))
