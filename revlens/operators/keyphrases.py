@@ -83,6 +83,7 @@ def term_scores(tok: DataFrame, key: str = "id") -> DataFrame:
         F.count_distinct("left").alias("left_d"),
         F.count("right").alias("right_n"),
         F.count_distinct("right").alias("right_d"),
+        F.max("s").alias("max_s"),
     )
     doc = Window.partitionBy(key)
     cand = F.when(~F.col("is_stop"), F.col("tf").cast("double"))
@@ -91,10 +92,9 @@ def term_scores(tok: DataFrame, key: str = "id") -> DataFrame:
             "mean_tf": F.avg(cand).over(doc),
             "std_tf": F.coalesce(F.stddev_pop(cand).over(doc), F.lit(0.0)),
             "max_tf": F.max("tf").over(doc),
+            "n_sentences": F.max("max_s").over(doc) + 1,
         }
     )
-    sentences = tok.groupBy(key).agg((F.max("s") + 1).alias("n_sentences"))
-    stats = stats.join(sentences, key)
     case = F.greatest("tf_upper", "tf_acronym") / (1.0 + F.log(F.col("tf")))
     position = F.log(F.log(3.0 + F.col("median_s")))
     freq = F.col("tf") / F.greatest(F.col("mean_tf") + F.col("std_tf"), F.lit(1e-9))
