@@ -25,13 +25,19 @@ def filter_reviews(
     """Rows meeting every set test: inclusive date range, source set, label set, minimum rating.
 
     Unset tests are left out of the plan, so the remaining predicates reach
-    the Parquet scan as pushed filters.
+    the Parquet scan as pushed filters. On a table partitioned by ``month``
+    (see ``write_review_table``) the date range also prunes partitions.
     """
     cond = F.lit(True)
+    by_month = "month" in reviews.columns
     if date_from is not None:
         cond = cond & (F.col("date") >= as_date(date_from))
+        if by_month:
+            cond = cond & (F.col("month") >= F.date_format(as_date(date_from), "yyyy-MM"))
     if date_to is not None:
         cond = cond & (F.col("date") <= as_date(date_to))
+        if by_month:
+            cond = cond & (F.col("month") <= F.date_format(as_date(date_to), "yyyy-MM"))
     if sources is not None:
         cond = cond & F.col("source").isin(list(sources))
     if sentiments is not None:

@@ -20,7 +20,13 @@ from revlens.plans import params
 from revlens.schemas import ENRICHED_COLUMNS
 from revlens.session import new_run_dir
 from revlens.sources import export
-from revlens.sources.store import ReviewStore, first_per_key, read_issue_snapshot, write_issue_snapshot
+from revlens.sources.store import (
+    ReviewStore,
+    first_per_key,
+    read_issue_snapshot,
+    write_issue_snapshot,
+    write_review_table,
+)
 from revlens.sources.tables import read_table
 
 
@@ -84,8 +90,8 @@ def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyse_landed(enriched: DataFrame, out: str, as_of, by=("app_id",)) -> DataFrame:
     """Write the enriched review table once, then daily, trend, spike and issue tables beside it."""
     spark = enriched.sparkSession
-    enriched.write.parquet(f"{out}/reviews")
-    reviews = spark.read.parquet(f"{out}/reviews")
+    write_review_table(enriched, f"{out}/reviews")
+    reviews = spark.read.parquet(f"{out}/reviews").select(*enriched.columns)
     trends.daily_sentiment(reviews, by).write.parquet(f"{out}/daily")
     daily = spark.read.parquet(f"{out}/daily")
     trends.period_trend(daily, by).write.parquet(f"{out}/trend")

@@ -109,6 +109,26 @@ def first_per_key(df: DataFrame, key: list[str], order: list[Column | str]) -> D
     return df.groupBy(*key).agg(best).select(*key, "_best._row.*").select(*df.columns)
 
 
+MONTH = "month"
+
+
+def write_review_table(reviews: DataFrame, path: str) -> None:
+    """Write reviews partitioned by ``month`` (``yyyy-MM`` of ``date``), sorted by app and date.
+
+    Date-range filters that also constrain ``month`` (``filter_reviews`` adds it)
+    read only the matching partitions, and the sort makes per-app row groups
+    tight for min/max skipping. The rebalance hint groups rows by month but
+    lets adaptive execution split a hot month over several tasks and files.
+    """
+    (
+        reviews.withColumn(MONTH, F.date_format("date", "yyyy-MM"))
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions("app_id", "date")
+        .write.partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
 class ReviewStore:
     """An append-only review store: a base table plus appended batches.
 

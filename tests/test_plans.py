@@ -50,3 +50,19 @@ def test_store_stats_is_one_scan(spark, sf001):
 def test_joins_are_keyed(spark, sf001, name):
     plan = plan_of(getattr(store_queries, name)(spark, sf001))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_month_partitions_are_pruned_by_date_filters(spark, sf001):
+    import tempfile
+
+    from revlens.operators import browse
+    from revlens.sources.store import write_review_table
+
+    path = f"{tempfile.mkdtemp(prefix='revlens-months-')}/reviews"
+    write_review_table(store_queries.stored(spark, sf001), path)
+    table = spark.read.parquet(path)
+    picked = browse.filter_reviews(table, date_from="2026-01-01", date_to="2026-03-31")
+    plan = plan_of(picked)
+    assert "PartitionFilters: [isnotnull(month" in plan and "2026-01" in plan and "2026-03" in plan
+    want = store_queries.stored(spark, sf001).where("date between '2026-01-01' and '2026-03-31'").count()
+    assert picked.count() == want
