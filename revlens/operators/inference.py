@@ -175,3 +175,15 @@ def reply_drafts(
     return complete_prompts(neg.select(key, "app_id", "rating", "text"), prompt, completer_factory).select(
         key, "app_id", "prompt", F.col("completion").alias("reply"), "error"
     )
+
+
+def quote_reply_drafts(
+    quotes: DataFrame,
+    completer_factory: Callable[[], Completer] | None = None,
+    by: Sequence[str] = BY,
+) -> DataFrame:
+    """A support-reply draft for every issue quote (rows of ``issue_quotes``)."""
+    prompt = F.format_string(REPLY_TEMPLATE, F.col("rating"), F.coalesce(F.col("quote"), F.lit("")))
+    return complete_prompts(quotes, prompt, completer_factory).select(
+        *by, "issue", "quote_no", "prompt", F.col("completion").alias("reply"), "error"
+    )

@@ -96,3 +96,14 @@ def test_models_load_once_per_worker(spark):
     loads = os.listdir(folder)
     pids = {name.split("-")[1] for name in loads}
     assert len(loads) == len(pids)
+
+
+def test_quote_reply_drafts(spark, sf001):
+    from revlens.operators import issues
+
+    stored = spark.read.parquet(f"{sf001}/stored_reviews.parquet")
+    quotes = issues.issue_quotes(stored, issues.score_issues(stored, "2026-06-30"))
+    drafts = inference.quote_reply_drafts(quotes, stub_completer)
+    rows = drafts.collect()
+    assert len(rows) == quotes.count() > 0
+    assert all(r.reply == "Thanks for the feedback." or r.error == "ValueError" for r in rows)
