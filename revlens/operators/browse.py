@@ -2,51 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import as_date
 from revlens.operators.common import top_per_group
+from revlens.operators.filters import filter_reviews
 from revlens.operators.summary import with_segment
 
 BY = ("app_id",)
 
 
-def filter_reviews(
-    reviews: DataFrame,
-    date_from=None,
-    date_to=None,
-    sources: Iterable[str] | None = None,
-    sentiments: Iterable[str] | None = None,
-    min_rating: int | None = None,
-) -> DataFrame:
-    """Rows meeting every set test: inclusive date range, source set, label set, minimum rating.
-
-    Unset tests are left out of the plan, so the remaining predicates reach
-    the Parquet scan as pushed filters. On a table partitioned by ``month``
-    (see ``write_review_table``) the date range also prunes partitions.
-    """
-    cond = F.lit(True)
-    by_month = "month" in reviews.columns
-    if date_from is not None:
-        cond = cond & (F.col("date") >= as_date(date_from))
-        if by_month:
-            cond = cond & (F.col("month") >= F.date_format(as_date(date_from), "yyyy-MM"))
-    if date_to is not None:
-        cond = cond & (F.col("date") <= as_date(date_to))
-        if by_month:
-            cond = cond & (F.col("month") <= F.date_format(as_date(date_to), "yyyy-MM"))
-    if sources is not None:
-        cond = cond & F.col("source").isin(list(sources))
-    if sentiments is not None:
-        cond = cond & F.col("sentiment_label").isin(list(sentiments))
-    if min_rating is not None:
-        cond = cond & (F.col("rating") >= min_rating)
-    return reviews.where(cond)
-
-
 def search_reviews(reviews: DataFrame, query: str, regex: bool = False) -> DataFrame:
     """Rows whose text contains ``query`` ignoring case; literal unless ``regex``."""
     if regex:

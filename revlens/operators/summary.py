@@ -16,6 +16,7 @@ from revlens.functions.segments import segment, segment_action
 from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
 from revlens.functions.text import cloud_terms
 from revlens.operators.common import top_per_group
+from revlens.operators.filters import filter_reviews
 
 BY = ("app_id",)
 
@@ -28,8 +29,6 @@ def sentiment_summary(
     Optional inclusive date range and source set restrict the rows first (the
     predicates reach the scan).
     """
-    from revlens.operators.browse import filter_reviews
-
     reviews = filter_reviews(reviews, date_from=date_from, date_to=date_to, sources=sources)
     label = F.col("sentiment_label")
     agg = reviews.groupBy(*by).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.language import language_first_match, language_last_match
 from revlens.functions.segments import segment
 from revlens.functions.text import clean_text, keywords_leading as leading_tokens, keywords_simple as simple_keywords
-from revlens.operators import browse, issues, roi, sentiment, summary, trends
+from revlens.operators import browse, inference, issues, keyphrases, roi, sentiment, summary, trends
 from revlens.operators.prepare import dedupe_reviews as dedupe
 from revlens.operators.reports import range_report
 from revlens.plans import params
@@ -326,28 +326,20 @@ def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment of every stored review; with no model configured, the star-rating rule."""
-    from revlens.operators.inference import model_sentiment as classify
-
     s = stored(spark, data_dir).select("id", "review_id", "rating", "text")
-    return classify(s).select("id", "review_id", "sentiment_label", "sentiment_score", "sentiment_method")
+    return inference.model_sentiment(s).select("id", "review_id", "sentiment_label", "sentiment_score", "sentiment_method")
 
 
 def insight_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One insight prompt per app; completions are empty until a language model is supplied."""
-    from revlens.operators.inference import insight_briefs as briefs
-
-    return briefs(stored(spark, data_dir), params.AS_OF)
+    return inference.insight_briefs(stored(spark, data_dir), params.AS_OF)
 
 
 def reply_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reply prompt per negative review; replies are empty until a language model is supplied."""
-    from revlens.operators.inference import reply_drafts as drafts
-
-    return drafts(stored(spark, data_dir))
+    return inference.reply_drafts(stored(spark, data_dir))
 
 
 def keyphrases_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best key phrases of up to two words per stored review."""
-    from revlens.operators.keyphrases import keyphrases
-
-    return keyphrases(stored(spark, data_dir).select("id", "text"))
+    return keyphrases.keyphrases(stored(spark, data_dir).select("id", "text"))

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import tempfile
 
-from pyspark.sql import functions as F
 
 from revlens.plans import jobs, landed_queries, store_queries, streams
 from revlens.sources import export
