@@ -676,7 +676,45 @@ SELECT id AS ingest_seq, review_id, app_id, source, date, rating, text, coalesce
 FROM stored_reviews
 """
 
+INGEST_APP_STORE_FEED_SQL = """
+WITH pages AS (SELECT * FROM appstore_pages WHERE json_valid(body)),
+e AS (
+  SELECT page_id, fetched_at, store_app_id,
+         CASE json_type(body, '$.feed.entry')
+           WHEN 'ARRAY' THEN json_extract(body, '$.feed.entry[*]')
+           WHEN 'OBJECT' THEN [json_extract(body, '$.feed.entry')]
+           ELSE []::JSON[] END AS entries
+  FROM pages),
+x AS (
+  SELECT page_id, fetched_at, store_app_id, unnest(entries) AS entry,
+         unnest(generate_series(1, len(entries))) AS entry_no
+  FROM e),
+c AS (
+  SELECT page_id, fetched_at, store_app_id, entry_no,
+         json_extract_string(entry, '$.id.label') AS review_id,
+         json_extract_string(entry, '$."im:rating".label') AS label,
+         json_extract_string(entry, '$.updated.label') AS updated,
+         json_extract_string(entry, '$.content.label') AS content,
+         json_type(entry, '$."im:name"') AS name_type
+  FROM x WHERE json_type(entry) = 'OBJECT'),
+v AS (
+  SELECT *, CASE WHEN label IS NULL THEN 3 ELSE TRY_CAST(label AS INTEGER) END AS rating
+  FROM c
+  WHERE (name_type IS NULL OR name_type = 'NULL') AND review_id IS NOT NULL
+    AND (label IS NULL OR regexp_full_match(label, '[+-]?[0-9]+'))),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY fetched_at DESC, page_id DESC, entry_no) AS rn
+  FROM v WHERE rating IS NOT NULL)
+SELECT k.review_id, a.app_id, 'App Store' AS source,
+       coalesce(CASE WHEN regexp_full_match(substr(updated, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(substr(updated, 1, 10) AS DATE) END, DATE '2026-06-30') AS date,
+       rating::INTEGER AS rating, coalesce(content, '') AS text, 0 AS thumbs_up, page_id,
+       entry_no::INTEGER AS entry_no
+FROM k LEFT JOIN apps a ON a.store_app_id = k.store_app_id WHERE rn = 1
+"""
+
 ORACLE_SQL = {
+    "ingest_app_store_feed": INGEST_APP_STORE_FEED_SQL,
     "stream_daily_alerts": STREAM_DAILY_ALERTS_SQL,
     "read_review_store": READ_REVIEW_STORE_SQL,
     "issue_snapshot_job": ISSUE_SNAPSHOT_JOB_SQL,

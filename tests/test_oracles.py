@@ -9,7 +9,7 @@ from revlens.plans import jobs, landed_queries, store_queries, streams
 from revlens.plans.oracles import ORACLE_SQL
 from tests.helpers import duck_rows, spark_rows
 
-TABLES = ["stored_reviews", "model_outputs", "apps", "play_records"]
+TABLES = ["stored_reviews", "model_outputs", "apps", "play_records", "appstore_pages"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
