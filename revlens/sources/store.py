@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from revlens.session import ensure_checkpoint_dir
+
 # A JSON array whose elements are all strings (JSON whitespace allowed).
 _JSON_STRING = r'"(?:[^"\\]|\\.)*"'
 _JSON_STRING_LIST = rf"^[ \t\n\r]*\[[ \t\n\r]*(?:{_JSON_STRING}[ \t\n\r]*(?:,[ \t\n\r]*{_JSON_STRING}[ \t\n\r]*)*)?\][ \t\n\r]*$"
@@ -184,6 +186,13 @@ class ReviewStore:
         """
         batch_id = batch_id or uuid.uuid4().hex
         batch = f"{self.append_path}/batch_id={batch_id}"
+        if committed(self.spark, batch):
+            return self.spark.read.parquet(batch).count(), batch
+        # The candidates feed both the id check and the appended rows; computing
+        # them once (checkpointed to the shared folder) avoids running their
+        # whole upstream plan twice.
+        ensure_checkpoint_dir(self.spark)
+        candidates = candidates.checkpoint(eager=True)
         write_once(self.new_rows(candidates, exclude_batch=batch_id), batch)
         written = self.spark.read.parquet(batch)
         return written.count(), batch
