@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.dates import as_date
+from revlens.functions.dates import as_date, week_label
 from revlens.functions.numbers import round_half_up
 from revlens.functions.sentiment import NEGATIVE
 from revlens.functions.text import clean_text, keywords_simple, leading_words, truncate
@@ -165,3 +165,16 @@ def top_issues(prioritized: DataFrame, tier: str = CRITICAL, limit: int = 10, by
 
 def priority_counts(prioritized: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return prioritized.groupBy(*by, "priority").agg(F.count(F.lit(1)).alias("issues"))
+
+
+def issue_weekly_counts(reviews: DataFrame, scored: DataFrame, order: str = "id", by: Sequence[str] = BY) -> DataFrame:
+    """Per group, issue and Monday-Sunday week: negative reviews matching the issue.
+
+    Uses the same keyed substring match as the issue scoring, then a grouped count,
+    so a hot issue is reduced map-side before the shuffle.
+    """
+    neg = negative_reviews(reviews, order, by)
+    m = _matches(neg, scored.select(*by, "issue"), by)
+    return m.groupBy(*by, "issue", week_label(F.col("date")).alias("week")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )

@@ -713,7 +713,17 @@ SELECT k.review_id, a.app_id, 'App Store' AS source,
 FROM k LEFT JOIN apps a ON a.store_app_id = k.store_app_id WHERE rn = 1
 """
 
+ISSUE_WEEKLY_COUNTS_SQL = "WITH " + _SCORED + """
+SELECT s.app_id, s.issue,
+       strftime(date_trunc('week', n.date), '%Y-%m-%d') || '/' ||
+       strftime(date_trunc('week', n.date) + INTERVAL 6 DAY, '%Y-%m-%d') AS week,
+       count(*)::BIGINT AS reviews
+FROM scored s JOIN neg n ON n.app_id IS NOT DISTINCT FROM s.app_id AND instr(lower(n.ct), s.issue) > 0
+GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "issue_weekly_counts": ISSUE_WEEKLY_COUNTS_SQL,
     "ingest_app_store_feed": INGEST_APP_STORE_FEED_SQL,
     "stream_daily_alerts": STREAM_DAILY_ALERTS_SQL,
     "read_review_store": READ_REVIEW_STORE_SQL,

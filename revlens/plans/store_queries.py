@@ -222,6 +222,12 @@ def issue_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.issue_quotes(s, issues.score_issues(s, params.AS_OF))
 
 
+def issue_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, scored issue and week: how many negative reviews mention the issue."""
+    s = stored(spark, data_dir)
+    return issues.issue_weekly_counts(s, issues.score_issues(s, params.AS_OF))
+
+
 def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 10 Critical issues per app."""
     return issues.top_issues(_prioritized(spark, data_dir), "Critical", 10)

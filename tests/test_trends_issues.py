@@ -165,3 +165,22 @@ def test_filtered_summary(ten):
     s = summary.sentiment_summary(ten, date_from=AS_OF - dt.timedelta(days=3), date_to=AS_OF).first()
     assert s.total == 4 and s.positive == 1 and s.negative == 2 and s.first_date == AS_OF - dt.timedelta(days=3)
     assert summary.sentiment_summary(ten, sources=["Email"]).count() == 0
+
+
+def test_issue_weekly_counts_match_brute_force(spark, sf01):
+    from revlens.functions.text import clean_text as clean
+
+    stored = spark.read.parquet(f"{sf01}/stored_reviews.parquet")
+    app = "com.ferngrove.tunebox"
+    mine = stored.where(F.col("app_id") == app)
+    scored = issues.score_issues(mine, "2026-06-30")
+    got = {(r.issue, r.week): r.reviews for r in issues.issue_weekly_counts(mine, scored).collect()}
+    negs = mine.where(F.col("sentiment_label") == "negative").select("date", clean(F.col("text")).alias("t")).collect()
+    want = {}
+    for issue in [r.issue for r in scored.collect()]:
+        for r in negs:
+            if issue in r.t.lower():
+                monday = r.date - dt.timedelta(days=r.date.weekday())
+                key = (issue, f"{monday.isoformat()}/{(monday + dt.timedelta(days=6)).isoformat()}")
+                want[key] = want.get(key, 0) + 1
+    assert got == want and len(got) > 0
