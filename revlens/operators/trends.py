@@ -28,6 +28,15 @@ WEEK_ROWS = 14
 FORECAST_BAND = 0.1
 OUTLOOK_THRESHOLD = 0.1
 
+# Trend and alert messages; the placeholders take the formatted value and the compared period.
+TREND_IMPROVING = "Sentiment improving by %s%% vs previous %s"
+TREND_DECLINING = "Sentiment declining by %s%% vs previous %s"
+TREND_STABLE = "Sentiment stable (+-%s%% vs previous %s)"
+TREND_TOO_SHORT = "Need more data for trend comparison"
+ALERT_CRITICAL = "Sentiment critically low (%s) over last 3 days. Immediate review needed."
+ALERT_WARNING = "Sentiment negative (%s) over last 3 days. Monitor closely."
+ALERT_SPIKE = "Negative review spike detected on %d day(s). Check Issues tab."
+
 DAILY_COLUMNS = [
     "date", "avg_sentiment", "avg_rating", "review_count",
     "positive_count", "negative_count", "neutral_count", "rolling_sentiment",
@@ -84,9 +93,9 @@ def period_trend(daily: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     period = F.when(n >= WEEK_ROWS, F.lit("week")).otherwise(F.format_string("%d-day period", half.cast("int")))
     c = F.format_string("%.1f", round_half_up(F.abs(raw), 1))
     message = (
-        F.when(direction == "improving", F.concat(F.lit("Sentiment improving by "), c, F.lit("% vs previous "), period))
-        .when(direction == "declining", F.concat(F.lit("Sentiment declining by "), c, F.lit("% vs previous "), period))
-        .otherwise(F.concat(F.lit("Sentiment stable (+-"), c, F.lit("% vs previous "), period, F.lit(")")))
+        F.when(direction == "improving", F.format_string(TREND_IMPROVING, c, period))
+        .when(direction == "declining", F.format_string(TREND_DECLINING, c, period))
+        .otherwise(F.format_string(TREND_STABLE, c, period))
     )
     return agg.select(
         *by,
@@ -95,7 +104,7 @@ def period_trend(daily: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         F.when(enough, F.col("last_mean")).alias("last_mean"),
         F.when(enough, round_half_up(raw, 2)).otherwise(F.lit(0.0)).alias("change"),
         F.when(enough, direction).otherwise(F.lit("stable")).alias("direction"),
-        F.when(enough, message).otherwise(F.lit("Need more data for trend comparison")).alias("message"),
+        F.when(enough, message).otherwise(F.lit(TREND_TOO_SHORT)).alias("message"),
     )
 
 
@@ -132,11 +141,8 @@ def sentiment_alerts(daily: DataFrame, threshold: float = -0.3, by: Sequence[str
         *by,
         F.lit("sentiment").alias("kind"),
         F.when(F.col("m") < threshold, "CRITICAL").otherwise("WARNING").alias("level"),
-        F.when(
-            F.col("m") < threshold,
-            F.concat(F.lit("Sentiment critically low ("), mtxt, F.lit(") over last 3 days. Immediate review needed.")),
-        )
-        .otherwise(F.concat(F.lit("Sentiment negative ("), mtxt, F.lit(") over last 3 days. Monitor closely.")))
+        F.when(F.col("m") < threshold, F.format_string(ALERT_CRITICAL, mtxt))
+        .otherwise(F.format_string(ALERT_WARNING, mtxt))
         .alias("message"),
         round_half_up(F.col("m"), 3).alias("value"),
     )
@@ -149,9 +155,7 @@ def sentiment_alerts(daily: DataFrame, threshold: float = -0.3, by: Sequence[str
             *by,
             F.lit("spike").alias("kind"),
             F.lit("WARNING").alias("level"),
-            F.format_string("Negative review spike detected on %d day(s). Check Issues tab.", F.col("k")).alias(
-                "message"
-            ),
+            F.format_string(ALERT_SPIKE, F.col("k")).alias("message"),
             F.col("top").cast("double").alias("value"),
         )
     )
