@@ -56,3 +56,42 @@ def test_union_and_standardize_match_python(spark, data_root, folder):
         want_std.append(dict(r, rating=rating, week=f"{m.isoformat()}/{(m + dt.timedelta(days=6)).isoformat()}"))
     got_std = sorted((r.asDict() for r in L.standardize_reviews(spark, path).collect()), key=lambda r: r["ingest_seq"])
     assert got_std == sorted(want_std, key=lambda r: r["ingest_seq"])
+
+
+def python_enriched_new(std_rows, stored_ids):
+    from tests.test_text_properties import py_keywords
+
+    out = {}
+    for r in sorted(std_rows, key=lambda r: r["ingest_seq"]):
+        if r["review_id"] in stored_ids or r["review_id"] in out:
+            continue
+        label = "positive" if r["rating"] >= 4 else "neutral" if r["rating"] == 3 else "negative"
+        out[r["review_id"]] = dict(
+            r, sentiment_label=label, sentiment_score=0.70 if r["rating"] == 3 else 0.85,
+            sentiment_method="rating", keywords=py_keywords(r["text"]),
+        )
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_batch_ingest_matches_python(spark, data_root, folder):
+    from revlens.plans import jobs
+
+    path = f"{data_root}/{folder}"
+    std = [r.asDict() for r in L.standardize_reviews(spark, path).collect()]
+    stored_ids = {r.review_id for r in spark.read.parquet(f"{path}/stored_reviews.parquet").select("review_id").collect()}
+    want = python_enriched_new(std, stored_ids)
+    got = {r.review_id: r.asDict() for r in jobs.ingest_reviews_batch(spark, path).collect()}
+    assert got == want
+
+
+def test_csv_upload_matches_python(spark, data_root):
+    from revlens.operators import prepare
+    from revlens.plans import jobs
+
+    path = f"{data_root}/sf0.01"
+    std = [r.asDict() for r in prepare.standardize_reviews(prepare.union_sources(csv=L.csv_reviews(spark, path))).collect()]
+    stored_ids = {r.review_id for r in spark.read.parquet(f"{path}/stored_reviews.parquet").select("review_id").collect()}
+    want = python_enriched_new(std, stored_ids)
+    got = {r.review_id: r.asDict() for r in jobs.upload_csv_reviews(spark, path).collect()}
+    assert got == want and len(got) > 0
