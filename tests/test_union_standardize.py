@@ -95,3 +95,19 @@ def test_csv_upload_matches_python(spark, data_root):
     want = python_enriched_new(std, stored_ids)
     got = {r.review_id: r.asDict() for r in jobs.upload_csv_reviews(spark, path).collect()}
     assert got == want and len(got) > 0
+
+
+def test_dashboard_table_matches_python(spark, data_root):
+    from revlens.plans import jobs
+    from tests.test_text_properties import py_keywords
+
+    path = f"{data_root}/odd"
+    std = [r.asDict() for r in L.standardize_reviews(spark, path).collect()]
+    want = sorted(
+        (dict(r, sentiment_label="positive" if r["rating"] >= 4 else "neutral" if r["rating"] == 3 else "negative",
+              sentiment_score=0.70 if r["rating"] == 3 else 0.85, sentiment_method="rating",
+              keywords=py_keywords(r["text"])) for r in std),
+        key=lambda r: r["ingest_seq"],
+    )
+    got = sorted((r.asDict() for r in jobs.analyse_landed_reviews(spark, path).collect()), key=lambda r: r["ingest_seq"])
+    assert got == want
