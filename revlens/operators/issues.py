@@ -19,6 +19,7 @@ from revlens.functions.numbers import round_half_up
 from revlens.functions.sentiment import NEGATIVE
 from revlens.functions.text import clean_text, keywords_simple, leading_words, truncate
 from revlens.operators.common import top_per_group
+from revlens.session import ensure_checkpoint_dir
 
 BY = ("app_id",)
 TOP_CANDIDATES = 20
@@ -30,6 +31,12 @@ CRITICAL_AT, MODERATE_AT = 0.65, 0.35
 W_FREQUENCY, W_CONFIDENCE, W_RECENCY = 0.4, 0.4, 0.2
 
 
+def cleaned_negatives(reviews: DataFrame, order: str = "id", by: Sequence[str] = BY) -> DataFrame:
+    """:func:`negative_reviews` computed once and checkpointed to the shared folder."""
+    ensure_checkpoint_dir(reviews.sparkSession)
+    return negative_reviews(reviews, order, by).checkpoint(eager=True)
+
+
 def negative_reviews(reviews: DataFrame, order: str = "id", by: Sequence[str] = BY) -> DataFrame:
     """Negative reviews with cleaned text (``text``) and its lower-cased form (``ltext``)."""
     neg = reviews.where(F.col("sentiment_label") == NEGATIVE)
@@ -74,13 +81,21 @@ def _matches(negatives: DataFrame, candidates: DataFrame, by: Sequence[str]) ->
 
 
 def score_issues(
-    reviews: DataFrame, as_of, order: str = "id", top: int = TOP_CANDIDATES, by: Sequence[str] = BY
+    reviews: DataFrame,
+    as_of,
+    order: str = "id",
+    top: int = TOP_CANDIDATES,
+    by: Sequence[str] = BY,
+    negatives: DataFrame | None = None,
 ) -> DataFrame:
     """Count, date and quote every candidate issue by substring match on negative text.
 
     Keeps the candidate ``rank`` for ordering. Issues without a match are dropped.
+    ``negatives`` may pass in :func:`negative_reviews` already computed (for
+    example checkpointed by a job), so the text is cleaned once for both the
+    candidate counts and the matching.
     """
-    neg = negative_reviews(reviews, order, by)
+    neg = negative_reviews(reviews, order, by) if negatives is None else negatives
     cand = issue_candidates(reviews, order, top, by, negatives=neg)
     m = _matches(neg, cand, by)
     recent_from = F.date_sub(as_date(as_of), RECENT_DAYS)

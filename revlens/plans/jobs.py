@@ -96,8 +96,9 @@ def analyse_landed(enriched: DataFrame, out: str, as_of, by=("app_id",)) -> Data
     daily = spark.read.parquet(f"{out}/daily")
     trends.period_trend(daily, by).write.parquet(f"{out}/trend")
     trends.negative_spikes(daily, by=by).write.parquet(f"{out}/spikes")
-    prioritized = issues.prioritize_issues(issues.score_issues(reviews, as_of, order="ingest_seq", by=by), by)
-    prioritized.write.parquet(f"{out}/issues")
+    neg = issues.cleaned_negatives(reviews, order="ingest_seq", by=by)
+    scored = issues.score_issues(reviews, as_of, order="ingest_seq", by=by, negatives=neg)
+    issues.prioritize_issues(scored, by).write.parquet(f"{out}/issues")
     return reviews
 
 
@@ -110,7 +111,8 @@ def analyse_landed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_snapshot(reviews: DataFrame, out: str, snapshot_path: str, as_of, by=("app_id",)) -> DataFrame:
     """Prioritise issues of every app, write them, and replace those apps' snapshot rows."""
     spark = reviews.sparkSession
-    prioritized = issues.prioritize_issues(issues.score_issues(reviews, as_of, by=by), by)
+    neg = issues.cleaned_negatives(reviews, by=by)
+    prioritized = issues.prioritize_issues(issues.score_issues(reviews, as_of, by=by, negatives=neg), by)
     prioritized.write.parquet(f"{out}/issues")
     written = spark.read.parquet(f"{out}/issues")
     write_issue_snapshot(written, snapshot_path)
@@ -137,7 +139,9 @@ def range_report_tables(reviews: DataFrame, out: str, date_from, date_to, as_of,
     """Write summary, issue table and recommendations for a range; returns the summary."""
     spark = reviews.sparkSession
     scope = reports.report_scope(reviews, date_from, date_to)
-    issues.prioritize_issues(issues.score_issues(scope, as_of, by=by), by).write.parquet(f"{out}/issues")
+    neg = issues.cleaned_negatives(scope, by=by)
+    scored = issues.score_issues(scope, as_of, by=by, negatives=neg)
+    issues.prioritize_issues(scored, by).write.parquet(f"{out}/issues")
     reports.report_summary(scope, by).write.parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     reports.report_issue_table(spark.read.parquet(f"{out}/issues"), by).write.parquet(f"{out}/issue_table")
