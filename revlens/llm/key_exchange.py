@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PORTIONS_PER_TASK = 8
+PORTIONS_PER_TASK = 2
 QUESTION = "bucket int, portion int, keys binary"
 ANSWER = "portion int, keys binary"
 
@@ -31,7 +31,7 @@ def deal(documents: DataFrame, tasks: int) -> DataFrame:
     others = [c for c in documents.columns if c != "text"]
     portion = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks * PORTIONS_PER_TASK)).cast("int")
     rows = documents.select(portion.alias("portion"), "text", F.struct(*[f"`{c}`" for c in others]).alias("document"))
-    return rows.repartition(tasks, "portion")
+    return rows.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
 
 
 def pack(rows: np.ndarray, keys: np.ndarray, n_rows: int) -> pa.Array:
@@ -74,7 +74,8 @@ def _answer(table: pa.Table) -> pa.Table:
     shared = np.zeros(len(keys), dtype=bool)
     shared[order[1:][equal]] = True
     shared[order[:-1][equal]] = True
-    return pa.table({"portion": table["portion"], "keys": pack(row[shared], keys[shared], len(table))})
+    answers = pa.table({"portion": table["portion"], "keys": pack(row[shared], keys[shared], len(table))})
+    return answers.filter(np.bincount(row[shared], minlength=len(table)) > 0)
 
 
 def shared_keys(
@@ -84,16 +85,16 @@ def shared_keys(
 
     With an earlier answer as ``known``, keys come from ``keys_of(texts, known_keys)``.
     """
-    n_ranges = tasks * PORTIONS_PER_TASK
     if known is None:
         asked = dealt.groupBy("portion").applyInArrow(
-            lambda key, docs: _question(key[0].as_py(), keys_of(docs["text"]), n_ranges), QUESTION
+            lambda key, docs: _question(key[0].as_py(), keys_of(docs["text"]), tasks), QUESTION
         )
     else:
         asked = with_answers(
-            dealt, known, lambda key, docs, keys: _question(key[0].as_py(), keys_of(docs["text"], keys), n_ranges), QUESTION
+            dealt, known, lambda key, docs, keys: _question(key[0].as_py(), keys_of(docs["text"], keys), tasks), QUESTION
         )
-    return asked.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, ANSWER)
+    answers = asked.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, ANSWER)
+    return answers.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
 
 
 def with_answers(dealt: DataFrame, answers: DataFrame, function: Callable, schema) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from revlens.llm.key_exchange import contains, deal, key_ranges, shared_keys, tasks_for, with_answers
+from revlens.llm.key_exchange import PORTIONS_PER_TASK, contains, deal, key_ranges, shared_keys, tasks_for, with_answers
 from revlens.llm.text_blocks import Block, RangeHash, blocks, byte_values, mix, runs
 
 GRAM = 128
@@ -246,6 +246,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 400) -> DataFrame:
     shared = shared_keys(dealt, tasks, _grams(width))
     contexts = with_answers(dealt, shared, _shared_contexts(width, tasks * 8), CONTEXT)
     found = contexts.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_scan(width), FOUND)
+    found = found.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
     schema = StructType(
         [
             StructField("document", dealt.schema["document"].dataType),
