@@ -3,7 +3,8 @@
 Two sets at that similarity differ in at most a quarter of the smaller one's size. So with the
 shingles dealt into partitions by hash, sets of a similar size agree on some partition, or on some
 subset of a partition's parts. Every set gives one signature per such choice; documents without a
-signature in common are never compared. Sets of neighbouring size bands share a scheme.
+signature in common are never compared. Sets in a band of sizes share a scheme; those near the end
+of a band also use the next one's.
 
 Groups with a common signature are compared with a few leaders at a time and not pair by pair.
 Members found to be connected already need no further test, so a group of any number of near
@@ -13,7 +14,7 @@ Documents with equal sets count as one throughout. Sets and signatures are named
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -28,17 +29,19 @@ from revlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
 SMALL, MIDDLE = 24, 128
+BROADCAST_PAIRS = 1 << 19  # at most 16 MB of node names; more pairs are joined by shuffle
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SUBSETS = np.array([[i in s for s in combinations(range(5), 3)] for i in range(5)], dtype=np.uint64)
-CANDIDATE = "node long, signatures array<long>, shingles binary"
+CELLS = 128
+DESCRIBED = "row long, doc_id long, n_shingles long, node long, signatures array<long>, sketch binary, shingles binary"
 
 
 @lru_cache(maxsize=1)
 def _bands() -> np.ndarray:
     """First sizes of the bands; sets of linked documents lie in one band or in neighbouring ones."""
-    starts = [1]
+    starts = [1, SMALL + 1]
     while starts[-1] < 1 << 40:
-        starts.append(starts[-1] * 5 // 4 + 1)
+        starts.append(starts[-1] * 5 // 4 + 1 if starts[-1] < MIDDLE else starts[-1] * 5 // 2)
     return np.array(starts)
 
 
@@ -54,7 +57,8 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     allowed = size // 4
     band = int(np.searchsorted(_bands(), size, side="right"))
     found = []
-    for scheme in (band, band + 1):
+    # A linked set can lie in the next band only if this one is large for its own.
+    for scheme in (band, band + 1) if size * 5 // 4 >= _bands()[band] else (band,):
         largest = int(_bands()[scheme]) - 1
         salt = mix(np.array([scheme + 1], np.uint64))
         if largest <= SMALL:
@@ -111,32 +115,57 @@ def _set_signatures(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
             yield signatures(shingles)
 
 
-def _candidates(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
-    """The distinct sets of a portion that have shared signatures."""
-    rows = {}
+def _described(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
+    """All rows of a portion; the first of each set with shared signatures carries what a comparison needs."""
+    seen: set[int] = set()
+    columns: list[list] = [[], [], [], [], []]
     for shingles in shingle_sets(docs["text"]):
-        name = set_name(shingles)
-        if name is not None and name not in rows:
+        name, found = set_name(shingles), (None, None, None)
+        if name is not None and name not in seen:
+            seen.add(name)
             own = signatures(shingles)
             own = own[contains(shared, own)]
-            rows[name] = (own.view(np.int64), shingles.tobytes()) if len(own) else None
-    found = [(name, *row) for name, row in rows.items() if row]
-    names, own, sets = zip(*found) if found else ([], [], [])
-    kinds = (pa.int64(), pa.list_(pa.int64()), pa.binary())
-    return pa.table({n: pa.array(c, k) for n, c, k in zip(("node", "signatures", "shingles"), (names, own, sets), kinds)})
+            if len(own):
+                found = own.view(np.int64), sketch(shingles).tobytes(), shingles.tobytes()
+        for column, value in zip(columns, (len(shingles), name, *found)):
+            column.append(value)
+    ids = docs["document"].combine_chunks()
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+    arrays = [ids.field("row"), ids.field("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+    return pa.table(arrays, names=["row", "doc_id", "n_shingles", "node", "signatures", "sketch", "shingles"])
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes lie in each of ``CELLS`` equal ranges."""
+    return np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """False only for sketches of sets that differ in more elements than linked ones can."""
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    return (100 + percent) * np.abs(a - b).sum() <= (100 - percent) * (a.sum() + b.sum())
 
 
-def _linked(percent: int):
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = np.count_nonzero(contains(a, b))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _test(pairs: DataFrame, candidates: DataFrame, column: str, test: Callable, kind: type, percent: int) -> DataFrame:
+    """The pairs (a, b) that pass a test of a column of their sets."""
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                common = np.count_nonzero(contains(a, b))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            both = zip(batch.column("one"), batch.column("other"))
+            keep = [bool(test(*(np.frombuffer(x.as_buffer(), kind) for x in two), percent)) for two in both]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return linked
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        nodes = F.broadcast(nodes)
+    sets = candidates.join(nodes, "node", "left_semi").select("node", column).dropDuplicates(["node"])
+    joined = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").select("a", "b", "one", "other")
+    return joined.mapInArrow(passed, "a long, b long").checkpoint()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -157,42 +186,33 @@ def connect(links: DataFrame) -> DataFrame:
 
 
 def _components(candidates: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all sets that link with another one."""
-    members = candidates.select(F.explode("signatures").alias("signature"), "node")
-    sets = candidates.select("node", "shingles")
-    links = labels = None
+    """(node, component) of all sets that link with another one; ``candidates`` can hold copies of a set."""
+    members = candidates.select("node", "signatures").dropDuplicates(["node"])
+    members = members.select(F.explode("signatures").alias("signature"), "node")
+    links = candidates.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    labels = connect(links)
     leaders_at_once = 1
     while True:
-        if labels is not None:
-            members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        else:
-            members = members.withColumn("component", F.col("node"))
+        members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = members.join(mixed.where("low < high").select("signature"), "signature").checkpoint()
         if members.isEmpty():
-            break
+            return labels
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders_at_once)).alias("slot")
         leaders = members.groupBy("signature", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
         leaders = leaders.select("signature", F.col("leader.node").alias("leader"), F.col("leader.component").alias("of"))
         pairs = members.join(leaders, "signature").where("component != of")
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        pairs = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").select("a", "b", "one", "other")
-        new = pairs.mapInArrow(_linked(percent), "a long, b long").checkpoint()
-        links = new if links is None else links.union(new)
-        labels = connect(links).checkpoint()
+        # Sketches settle most pairs that merely have a signature in common; the rest compare whole sets.
+        near = _test(pairs.checkpoint(), candidates, "sketch", may_link, np.uint32, percent)
+        new = _test(near, candidates, "shingles", link, np.uint64, percent)
+        if not new.isEmpty():
+            links = links.union(new)
+            labels = connect(links).checkpoint()
         # A leader has met its whole group.
         done = leaders.select("signature", F.col("leader").alias("node"))
         members = members.drop("component").join(done, ["signature", "node"], "left_anti")
-        leaders_at_once = min(leaders_at_once * 8, 64)
-    return labels if labels is not None else candidates.select("node", F.col("node").alias("component"))
-
-
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(len(s), set_name(s)) for s in shingle_sets(batch.column("text"))]
-        sizes, names = zip(*found) if found else ([], [])
-        columns = [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "node"])
+        leaders_at_once = min(leaders_at_once * 16, 64)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -207,15 +227,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     if percent < 80:
         raise ValueError("signatures cover similarities of 80 % or more")
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select("doc_id", "text")
+    row = F.monotonically_increasing_id().alias("row")
+    texts = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), "text")
     tasks = tasks_for(texts)
     dealt = deal(texts, tasks)
     shared = shared_keys(dealt, tasks, _set_signatures)
-    candidates = with_answers(dealt, shared, _candidates, CANDIDATE).dropDuplicates(["node"]).checkpoint()
-    labels = _components(candidates, percent)
-    rows = texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    named = rows.mapInArrow(_named, "row long, doc_id long, n_shingles long, node long")
-    named = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
+    described = with_answers(dealt, shared, _described, DESCRIBED).checkpoint()
+    labels = _components(described.where("signatures IS NOT NULL"), percent)
+    named = described.select("row", "doc_id", "n_shingles", "node").join(labels, "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
     ids = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(ids, "component", "left").select(
         "row", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
