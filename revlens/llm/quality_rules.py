@@ -217,7 +217,8 @@ def learn_decision_list(
     )
     # Broadcasting is safe: max_labelled bounds this side.
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    statistics = text_statistics(rows).join(F.broadcast(chosen), "doc_id")
+    # Written before the filter, which would otherwise repeat the statistics' expressions in itself.
+    statistics = text_statistics(rows).checkpoint().join(F.broadcast(chosen), "doc_id")
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)).alias("part")
     learner = DecisionListLearner(
         statistics.where(~base_failed()).select("*", part).checkpoint(), n_cuts, max_conditions, min_precision, min_covered
