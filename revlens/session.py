@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +75,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, unless Python finds it by itself there.
+
+    Executors find it when its folder is in ``PYTHONPATH`` or is the working folder.
+    """
+    package = Path(__file__).resolve().parent
+    known = [os.getcwd(), *filter(None, os.environ.get("PYTHONPATH", "").split(os.pathsep))]
+    sc = _context(spark)
+    if sc is None or sc.applicationId in _SHIPPED or any(Path(p).resolve() == package.parent for p in known):
+        return
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='revlens-')}/revlens", "zip", package.parent, package.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
