@@ -19,11 +19,12 @@ from revlens.llm import (
     toxicity,
     word_bpe,
 )
-from revlens.session import new_run_dir
+from revlens.session import new_run_dir, ship_package
 from revlens.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
