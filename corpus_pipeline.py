@@ -14,12 +14,13 @@ from revlens.llm.packing import pack_documents
 from revlens.llm.queries import TOXIC_FROM, tokenizer_file, toxicity_model
 from revlens.llm.repeated_bytes import drop_repeated_passages
 from revlens.llm.toxicity import drop_toxic
-from revlens.session import new_run_dir
+from revlens.session import new_run_dir, ship_package
 from revlens.sources.tables import table_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from the labels doesn't reject as toxic."""
+    ship_package(spark)
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     return drop_toxic(docs, toxicity_model(docs, labels), TOXIC_FROM)
 
@@ -55,6 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables."""
+    ship_package(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     folder = new_run_dir(spark, "corpus")
     for number, (name, stage) in enumerate(STAGES):
