@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from revlens.session import ensure_checkpoint_dir
 
 # A JSON array whose elements are all strings (JSON whitespace allowed).
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_STRING_LIST = rf"^[ \t\n\r]*\[[ \t\n\r]*(?:{_JSON_STRING}[ \t\n\r]*(?:,[ \t\n\r]*{_JSON_STRING}[ \t\n\r]*)*)?\][ \t\n\r]*$"
 
 # Defaults for rows written before the store gained category, language and is_urgent.

@@ -34,14 +34,15 @@ _EPOCH_BITS = 32
 _RANK_BITS = 58
 
 
-def landed_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream of one landed table (files ``<table>*.parquet`` in ``folder``)."""
-    return (
-        spark.readStream.schema(schemas.LANDED[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def landed_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of one landed table: ``<table>*.parquet`` in ``folder``, single files or folders of part files.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(schemas.LANDED[table])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _parse(name: str, batch: DataFrame, apps: DataFrame, as_of) -> DataFrame:

@@ -98,7 +98,7 @@ def test_daily_alerts_over_many_batches_equal_batch(spark, sf001):
     for k in range(3):
         pq.write_table(table.take(order[k::3]), f"{landing}/stored_reviews-{k}.parquet")
     out = tempfile.mkdtemp(prefix="revlens-daily-many-")
-    daily_alerts.run_daily_alerts(ingest.landed_stream(spark, landing, "stored_reviews"), out, f"{out}/checkpoint")
+    daily_alerts.run_daily_alerts(ingest.landed_stream(spark, landing, "stored_reviews", files_per_trigger=1), out, f"{out}/checkpoint")
     epochs = spark.read.parquet(f"{out}/daily").select("epoch").distinct().count()
     final = daily_alerts.latest_version(spark, f"{out}/daily")
     batch = store_queries.daily_sentiment(spark, sf001)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import Row
 
 from revlens import schemas
@@ -132,3 +133,25 @@ def test_email_split_and_parse(spark):
     m4 = got[4]
     assert m4.date == dt.date(2026, 2, 3) and m4.text == "Long enough body text" and m4.subject == ""
     assert m4.review_id.startswith("mail:") and m4.rating == 3 and m4.source == "Email"
+
+
+def test_hard_inputs(spark, sf001, tmp_path):
+    """Made-up texts: separators in a row, an unclosed quote, a long keyword, and a table kept as part files."""
+    from revlens.sources import csv_files, email, store
+    from revlens.streaming import ingest
+
+    raw = bytearray(b"first\n---\n---\nsecond\n---\nthird")
+    boxes = spark.createDataFrame([(1, None, raw)], "mailbox_id long, app_id string, raw binary")
+    found = [(r.message_no, r.message) for r in email.split_mailboxes(boxes).collect()]
+    assert sorted(found) == [(1, "first"), (3, "second"), (4, "third")]
+    assert csv_files.split_csv('text\n"' + "x" * 200_000) == [["text"], ["x" * 200_000]]
+    word = "k" * 50_000
+    keywords = spark.createDataFrame([(f'["{word}", "b"]',)], "k string").select(store.keyword_list(F.col("k"))).first()
+    assert keywords[0] == [word, "b"]
+    reviews = spark.read.parquet(f"{sf001}/stored_reviews.parquet")
+    reviews.repartition(3).write.parquet(str(tmp_path / "stored_reviews.parquet"))
+    out = str(tmp_path / "out")
+    stream = ingest.landed_stream(spark, str(tmp_path), "stored_reviews").writeStream.format("parquet")
+    query = stream.option("checkpointLocation", str(tmp_path / "check")).trigger(availableNow=True).start(out)
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == reviews.count()

@@ -12,24 +12,25 @@ from revlens.functions.text import clean_text, keywords_simple
 from revlens.operators import issues, trends
 
 AS_OF = dt.date(2026, 3, 15)
-# Ten reviews, one per day back from AS_OF: (rating, label, score, text).
-TEN_DAYS = [
-    (5, "positive", 0.95, "lovely player overall"),
-    (1, "negative", 0.92, "terrible crashing bug, broken start"),
-    (3, "neutral", 0.70, "fine but rather plain"),
-    (2, "negative", 0.88, "ads push premium all day"),
-    (5, "positive", 0.97, "my favourite player"),
-    (1, "negative", 0.90, "login broken, account locked"),
-    (4, "positive", 0.82, "tidy and quick to learn"),
-    (1, "negative", 0.91, "terrible buffering while streaming"),
-    (5, "positive", 0.94, "smart weekly picks"),
-    (2, "negative", 0.86, "battery drain, terrible performance"),
+# One made-up review per day back from AS_OF: (rating, label, score, text). The latest five days
+# average 0.4 and the five before -0.4; "playlist" and "update" recur in the negative ones.
+DAYS = [
+    (4, "positive", 0.81, "works well on the new tablet"),
+    (5, "positive", 0.93, "downloads finish within seconds"),
+    (2, "negative", 0.77, "playlist sync fails and the playlist order is lost"),
+    (4, "positive", 0.79, "clear sound on every speaker"),
+    (3, "neutral", 0.60, "does what it says"),
+    (1, "negative", 0.89, "refund refused, playlist gone after the update"),
+    (2, "negative", 0.72, "widget freezes during each update"),
+    (4, "positive", 0.85, "support answered the same evening"),
+    (3, "neutral", 0.55, "have not tried the radio yet"),
+    (1, "negative", 0.94, "update deleted my offline songs"),
 ]
 
 
 @pytest.fixture(scope="module")
 def ten(spark):
-    rows = [(i, f"r{i}", "app", AS_OF - dt.timedelta(days=i), r, l, s, t) for i, (r, l, s, t) in enumerate(TEN_DAYS)]
+    rows = [(i, f"r{i}", "app", AS_OF - dt.timedelta(days=i), r, l, s, t) for i, (r, l, s, t) in enumerate(DAYS)]
     schema = "id bigint, review_id string, app_id string, date date, rating int, sentiment_label string, " \
              "sentiment_score double, text string"
     return spark.createDataFrame(rows, schema).withColumn("source", F.lit("CSV"))
@@ -39,9 +40,9 @@ def test_daily_and_trend(ten):
     daily = trends.daily_sentiment(ten)
     assert daily.count() == 10
     t = trends.period_trend(daily).first()
-    assert t.days == 10 and t.prev_mean == pytest.approx(-0.2) and t.last_mean == pytest.approx(0.0)
-    assert t.change == 100.0 and t.direction == "improving"
-    assert t.message == "Sentiment improving by 100.0% vs previous 5-day period"
+    assert t.days == 10 and t.prev_mean == pytest.approx(-0.4) and t.last_mean == pytest.approx(0.4)
+    assert t.change == 200.0 and t.direction == "improving"
+    assert t.message == "Sentiment improving by 200.0% vs previous 5-day period"
 
 
 def test_forecast(ten):
@@ -163,7 +164,7 @@ def test_filtered_summary(ten):
     from revlens.operators import summary
 
     s = summary.sentiment_summary(ten, date_from=AS_OF - dt.timedelta(days=3), date_to=AS_OF).first()
-    assert s.total == 4 and s.positive == 1 and s.negative == 2 and s.first_date == AS_OF - dt.timedelta(days=3)
+    assert s.total == 4 and s.positive == 3 and s.negative == 1 and s.first_date == AS_OF - dt.timedelta(days=3)
     assert summary.sentiment_summary(ten, sources=["Email"]).count() == 0
 
 
