@@ -26,6 +26,7 @@ MIN_RATING_FORECAST_ROWS = 3
 TREND_THRESHOLD = 10.0
 WEEK_ROWS = 14
 FORECAST_BAND = 0.1
+BAND_TOLERANCE = 1e-9  # how far beyond the band still counts as inside, for rounding errors
 OUTLOOK_THRESHOLD = 0.1
 
 # Trend and alert messages; the placeholders take the formatted value and the compared period.
@@ -205,6 +206,41 @@ def sentiment_forecast(
     )
 
 
+def forecast_backtest(daily: DataFrame, days_ahead: int = 14, by: Sequence[str] = BY) -> DataFrame:
+    """How far :func:`sentiment_forecast` was off, per group and step, had it run after every daily row.
+
+    Each row from the seventh on is a cutoff whose forecast uses the rows up to it. It is compared with
+    the rolling sentiment of the days that have rows, and with carrying the cutoff's own value forward.
+    """
+    day = F.unix_date("date")
+    so_far = Window.partitionBy(*by).orderBy(day)
+    ahead = so_far.rangeBetween(1, days_ahead)  # at most one row per day
+    numbered = daily.withColumn("_i", F.row_number().over(so_far)).withColumn("_x", (F.col("_i") - 1).cast("double"))
+    running = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    cutoffs = numbered.select(
+        *by,
+        F.col("_i").alias("n"),
+        day.alias("_day"),
+        F.col("rolling_sentiment").alias("_last"),
+        F.regr_slope("rolling_sentiment", "_x").over(running).alias("slope"),
+        F.regr_intercept("rolling_sentiment", "_x").over(running).alias("intercept"),
+        F.collect_list(F.struct(day.alias("day"), F.col("rolling_sentiment").alias("actual"))).over(ahead).alias("_later"),
+    ).where(F.col("n") >= MIN_FORECAST_ROWS)
+    judged = cutoffs.select("*", F.explode("_later").alias("_then")).withColumns(
+        {"step": F.col("_then.day") - F.col("_day"), "_actual": F.col("_then.actual")}
+    )
+    predicted = clamp(F.col("intercept") + F.col("slope") * (F.col("n") - 1 + F.col("step")), -1.0, 1.0)
+    judged = judged.withColumn("_predicted", predicted)
+    low, high = (clamp(F.col("_predicted") + b, -1.0, 1.0) for b in (-FORECAST_BAND, FORECAST_BAND))
+    inside = F.col("_actual").between(low - BAND_TOLERANCE, high + BAND_TOLERANCE)
+    return judged.groupBy(*by, "step").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        round_half_up(F.avg(F.abs(F.col("_predicted") - F.col("_actual"))), 6).alias("mean_abs_error"),
+        round_half_up(F.avg(F.abs(F.col("_last") - F.col("_actual"))), 6).alias("naive_abs_error"),
+        round_half_up(F.count_if(inside) * 100.0 / F.count(F.lit(1)), 6).alias("within_band_pct"),
+    )
+
+
 def rating_forecast(daily: DataFrame, days_ahead: int = 14, by: Sequence[str] = BY) -> DataFrame:
     """Projected mean rating per group with 3+ daily rows, shifted by the sentiment forecast."""
     fit = forecast_fit(daily, by)

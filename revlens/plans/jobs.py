@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import compare, issues, prepare, reports, sentiment, trends
+from revlens.operators import compare, issues, labelled, prepare, refresh, releases, reports, sentiment, trends
 from revlens.plans import landed_queries as landed
 from revlens.plans import params
 from revlens.schemas import ENRICHED_COLUMNS
 from revlens.session import new_run_dir
-from revlens.sources import export
+from revlens.sources import export, play
 from revlens.sources.store import (
     ReviewStore,
     first_per_key,
@@ -181,6 +181,45 @@ def competitor_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return competitor_benchmark(landed.play_reviews(spark, data_dir), read_table(spark, data_dir, "apps"), out)
 
 
+def release_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed Play reviews -> ratings, negative share and top complaints per app version."""
+    out = new_run_dir(spark, "release_health_job")
+    records = read_table(spark, data_dir, "play_records")
+    reviews = play.ingest_play_reviews(records, params.AS_OF, extra=["reviewCreatedVersion"])
+    reviews.select("app_id", F.col("reviewCreatedVersion").alias("version"), "date", "rating", "text").write.parquet(f"{out}/reviews")
+    releases.release_health(spark.read.parquet(f"{out}/reviews")).write.parquet(f"{out}/releases")
+    return spark.read.parquet(f"{out}/releases")
+
+
+def refresh_edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored Play reviews that their authors have edited since, re-scored and taken over by the store."""
+    out = new_run_dir(spark, "refresh_edited_reviews")
+    return refresh.refresh_store(
+        read_table(spark, data_dir, "play_records"), read_table(spark, data_dir, "stored_reviews"), f"{out}/edits"
+    )
+
+
+def train_sentiment_classifier(reviews: DataFrame, labels: DataFrame, held_out_from, out: str) -> DataFrame:
+    """Learn from labelled reviews, classify all; writes ``model``, ``predictions`` and ``accuracy`` under ``out``."""
+    spark = reviews.sparkSession
+    known = labelled.labelled_reviews(reviews.select("id", "review_id", "text"), labels, held_out_from)
+    model = labelled.fit_sentiment_classifier(known)
+    if model is not None:
+        model.save(f"{out}/model")
+    predictions = labelled.classify_reviews(known, model).select("id", "predicted_label", "true_label", "held_out")
+    predictions.write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    labelled.held_out_accuracy(predictions).write.parquet(f"{out}/accuracy")
+    return predictions
+
+
+def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Human labels -> a saved sentiment classifier, its held-out accuracy and a label for every stored review."""
+    out = new_run_dir(spark, "train_sentiment_model")
+    reviews, labels = (read_table(spark, data_dir, t) for t in ("stored_reviews", "review_labels"))
+    return train_sentiment_classifier(reviews, labels, params.HELD_OUT_FROM, out)
+
+
 def export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored review exported as CSV; returns the rows read back from the files."""
     out = new_run_dir(spark, "export_reviews_csv")

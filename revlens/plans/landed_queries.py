@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import compare, prepare
+from revlens.operators import compare, prepare, support
 from revlens.plans import params
 from revlens.schemas import REVIEW_COLUMNS
 from revlens.sources import appstore, csv_files, email, play
@@ -109,3 +109,8 @@ def play_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return play_reviews(spark, data_dir).select(
         "review_id", "app_id", "source", "date", "rating", "text", "thumbs_up"
     )
+
+
+def support_reply_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply rate and median hours to reply per app and star rating."""
+    return support.support_replies(read_table(spark, data_dir, "play_records"))

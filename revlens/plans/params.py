@@ -1,5 +1,7 @@
 """Parameters the bundled queries run with; every operator also takes them as arguments."""
 
+import datetime as dt
+
 # Reporting date used wherever an analysis needs "today".
 AS_OF = "2026-06-30"
 # Date range of the bundled range report.
@@ -11,3 +13,5 @@ FILTER_SENTIMENTS = ["negative", "neutral"]
 FILTER_MIN_RATING = 2
 SEARCH_QUERY = "crash"
 RECENT_DAYS = 30
+# Labels given from this moment on measure the sentiment classifier; earlier ones train it.
+HELD_OUT_FROM = dt.datetime(2026, 7, 22, tzinfo=dt.timezone.utc)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.language import language_first_match, language_last_match
 from revlens.functions.segments import segment
 from revlens.functions.text import clean_text, keywords_leading as leading_tokens, keywords_simple as simple_keywords
-from revlens.operators import browse, inference, issues, keyphrases, roi, sentiment, summary, trends
+from revlens.operators import browse, inference, issues, keyphrases, labelled, roi, sentiment, summary, trends
 from revlens.operators.prepare import dedupe_reviews as dedupe
 from revlens.operators.reports import range_report
 from revlens.plans import params
@@ -349,3 +349,16 @@ def reply_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyphrases_statistical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best key phrases of up to two words per stored review."""
     return keyphrases.keyphrases(stored(spark, data_dir).select("id", "text"))
+
+
+# --- how good the models are ------------------------------------------------------
+
+def sentiment_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every sentiment model and of the star rule against human labels, per source."""
+    outputs = read_table(spark, data_dir, "model_outputs").unionByName(read_table(spark, data_dir, "other_model_outputs"))
+    return labelled.compare_models(stored(spark, data_dir), read_table(spark, data_dir, "review_labels"), outputs)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the fourteen-day sentiment forecast over each app's history, per step."""
+    return trends.forecast_backtest(trends.daily_sentiment(stored(spark, data_dir)))

@@ -87,6 +87,14 @@ MODEL_OUTPUTS = T.StructType([
     T.StructField("scored_at", T.TimestampType()),
 ])
 
+REVIEW_LABELS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("review_id", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("reader", T.StringType()),
+    T.StructField("labelled_at", T.TimestampType()),
+])
+
 LANDED = {
     "apps": APPS,
     "play_records": PLAY_RECORDS,
@@ -95,6 +103,8 @@ LANDED = {
     "mailboxes": MAILBOXES,
     "stored_reviews": STORED_REVIEWS,
     "model_outputs": MODEL_OUTPUTS,
+    "other_model_outputs": MODEL_OUTPUTS,
+    "review_labels": REVIEW_LABELS,
 }
 
 # Columns every source contributes to the unioned review table, in order.
