@@ -28,7 +28,6 @@ from revlens.operators.sentiment import rating_sentiment
 # Ship the UDF bodies by value so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_MODEL_CHARS = 512
 MODEL_BATCH = 16
 BY = ("app_id",)
 
@@ -54,7 +53,7 @@ def load_once(factory: Callable[[], object]):
 _PREDICTION = T.StructType([T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
-def _classify_udf(model_factory: Callable[[], Classifier], batch_size: int, max_chars: int):
+def _classify_udf(model_factory: Callable[[], Classifier], batch_size: int, max_chars: int | None):
     @F.pandas_udf(_PREDICTION)
     def classify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_once(model_factory)
@@ -64,9 +63,9 @@ def _classify_udf(model_factory: Callable[[], Classifier], batch_size: int, max_
             for start in range(0, len(values), batch_size):
                 batch = values[start:start + batch_size]
                 try:
-                    out = model(batch)
-                    labels += [o.get("label") for o in out]
-                    scores += [o.get("score") for o in out]
+                    answers = [(o.get("label"), o.get("score")) for _, o in zip(batch, model(batch), strict=True)]
+                    labels += [label for label, _ in answers]
+                    scores += [score for _, score in answers]
                 except Exception:
                     labels += [None] * len(batch)
                     scores += [None] * len(batch)
@@ -80,12 +79,12 @@ def model_sentiment(
     model_factory: Callable[[], Classifier] | None = None,
     text_col: str = "text",
     batch_size: int = MODEL_BATCH,
-    max_chars: int = MAX_MODEL_CHARS,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Add sentiment_label/score/method from a caller-supplied classifier.
 
-    Inputs are cut to ``max_chars`` characters and scored in batches of
-    ``batch_size``; a failed batch becomes neutral 0.5 with method ``error``.
+    Whole texts, or their first ``max_chars`` characters, are scored in batches of
+    ``batch_size``; a batch that fails or gets too few answers becomes neutral 0.5 with method ``error``.
     With no model the star-rating rule is used (method ``rating``).
     """
     if model_factory is None:
@@ -96,14 +95,14 @@ def model_sentiment(
     return scored.withColumns(cols).drop("_pred")
 
 
-def _complete_udf(completer_factory: Callable[[], Completer] | None):
+def _complete_udf(completer_factory: Callable[[], Completer]):
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("error", T.StringType())]))
     def complete(prompts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        completer = load_once(completer_factory) if completer_factory is not None else None
+        completer = load_once(completer_factory)
         for chunk in prompts:
             texts, errors = [], []
             for p in chunk.tolist():
-                if completer is None or p is None:
+                if p is None:
                     texts.append("")
                     errors.append(None)
                     continue
@@ -119,7 +118,12 @@ def _complete_udf(completer_factory: Callable[[], Completer] | None):
 
 
 def complete_prompts(df: DataFrame, prompt: Column, completer_factory: Callable[[], Completer] | None) -> DataFrame:
-    """Add ``prompt``, ``completion`` and ``error`` (the exception name of a failed call)."""
+    """Add ``prompt``, ``completion`` and ``error`` (the exception name of a failed call).
+
+    Without a completer, completions are empty and no Python runs.
+    """
+    if completer_factory is None:
+        return df.withColumns({"prompt": prompt, "completion": F.lit(""), "error": F.lit(None).cast("string")})
     out = df.withColumn("prompt", prompt).withColumn("_c", _complete_udf(completer_factory)(F.col("prompt")))
     return out.withColumn("completion", F.col("_c.text")).withColumn("error", F.col("_c.error")).drop("_c")
 

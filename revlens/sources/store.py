@@ -12,9 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlens.session import ensure_checkpoint_dir
 
@@ -32,37 +31,34 @@ STORE_COLUMNS = [
 ]
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write finished (Spark marked them with ``_SUCCESS``), in name order."""
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marker) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
 
-    Without access to the Hadoop file system (a Spark Connect session has no
-    SparkContext), a folder with readable Parquet data counts as committed.
-    """
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        sc = None
-    if sc is not None:
-        marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-        return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as Parquet at ``path`` unless an earlier attempt already committed it.
-
-    A failed attempt leaves only an ignored ``_temporary`` folder behind, so a
-    retry can append into the same folder; nothing is ever deleted. Returns
-    whether this call wrote.
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet under ``path`` unless an earlier attempt finished; return the finished folder.
+
+    Every attempt has a folder of its own, so what a failed one left behind is
+    never read, and nothing is deleted.
     """
-    if committed(df.sparkSession, path):
-        return False
-    df.write.mode("append").parquet(path)
-    return True
+    done = finished(df.sparkSession, f"{path}/attempt=*")
+    if done:
+        return done[0]
+    attempt = f"{path}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    return attempt
+
+
+def written_once(spark: SparkSession, root: str, key: str) -> dict[str, str]:
+    """What :func:`write_once` finished in folders ``<key>=<value>`` of ``root``: value -> folder."""
+    found = {}
+    for folder in finished(spark, f"{root}/{key}=*/attempt=*"):
+        found.setdefault(folder.split("/")[-2].partition("=")[2], folder)
+    return found
 
 
 def keyword_list(json_text: Column) -> Column:
@@ -143,22 +139,16 @@ class ReviewStore:
         self.append_path = append_path.rstrip("/")
         self.base = base
 
-    def appended(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.append_path)
-        except AnalysisException:
-            return None
+    def appended(self, exclude_batch: str | None = None) -> DataFrame | None:
+        """The rows of all finished appends, optionally without one batch; None if there are none."""
+        batches = written_once(self.spark, self.append_path, "batch_id")
+        batches.pop(exclude_batch, None)
+        return self.spark.read.parquet(*batches.values()) if batches else None
 
     def review_ids(self, exclude_batch: str | None = None) -> DataFrame:
         """Every review id the store holds, optionally ignoring one appended batch."""
-        parts = []
-        if self.base is not None:
-            parts.append(self.base.select("review_id"))
-        appended = self.appended()
-        if appended is not None:
-            if exclude_batch is not None:
-                appended = appended.where(F.col("batch_id") != exclude_batch)
-            parts.append(appended.select("review_id"))
+        held = [self.base, self.appended(exclude_batch)]
+        parts = [rows.select("review_id") for rows in held if rows is not None]
         if not parts:
             return self.spark.createDataFrame([], "review_id string")
         out = parts[0]
@@ -186,16 +176,14 @@ class ReviewStore:
         """
         batch_id = batch_id or uuid.uuid4().hex
         batch = f"{self.append_path}/batch_id={batch_id}"
-        if committed(self.spark, batch):
-            return self.spark.read.parquet(batch).count(), batch
-        # The candidates feed both the id check and the appended rows; computing
-        # them once (checkpointed to the shared folder) avoids running their
-        # whole upstream plan twice.
-        ensure_checkpoint_dir(self.spark)
-        candidates = candidates.checkpoint(eager=True)
-        write_once(self.new_rows(candidates, exclude_batch=batch_id), batch)
-        written = self.spark.read.parquet(batch)
-        return written.count(), batch
+        if not finished(self.spark, f"{batch}/attempt=*"):
+            # The candidates feed both the id check and the appended rows; computing
+            # them once (checkpointed to the shared folder) avoids running their
+            # whole upstream plan twice.
+            ensure_checkpoint_dir(self.spark)
+            candidates = self.new_rows(candidates.checkpoint(eager=True), exclude_batch=batch_id)
+        written = write_once(candidates, batch)
+        return self.spark.read.parquet(written).count(), written
 
 
 SNAPSHOT_COLUMNS = [
@@ -222,31 +210,26 @@ def _snapshot_rows(issues: DataFrame) -> DataFrame:
 def write_issue_snapshot(issues: DataFrame, snapshot_path: str) -> str | None:
     """Replace the stored issue snapshot of every app present in ``issues``.
 
-    The snapshot is versioned: each write adds a complete new version
-    (``version=<n>``) holding the new rows of the apps present plus the
-    previous rows of every other app, so readers switch atomically to the new
-    version and nothing is deleted. An empty input writes no version. Quotes
-    are cut to 500 characters. Returns the new version folder, if any.
+    The rows go to a new ``version=<n>`` folder, partitioned by app. Files of
+    other apps stay as they are, and readers take each app's newest version. An
+    empty input writes no version. Quotes are cut to 500 characters. Returns
+    the new version folder, if any.
     """
-    spark = issues.sparkSession
-    new = _snapshot_rows(issues)
-    staged = f"{snapshot_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    new.write.parquet(staged)
-    new = spark.read.parquet(staged)
+    ensure_checkpoint_dir(issues.sparkSession)
+    new = _snapshot_rows(issues).checkpoint()
     if new.isEmpty():
         return None
-    previous = read_issue_snapshot(spark, snapshot_path)
-    kept = previous.join(new.select("app_id").distinct(), previous["app_id"].eqNullSafe(new["app_id"]), "left_anti")
     version = f"{snapshot_path.rstrip('/')}/version={time.time_ns():020d}"
-    kept.unionByName(new).repartition("app_id").write.parquet(version)
+    new.withColumn("app", F.col("app_id")).repartition("app").write.partitionBy("app").parquet(version)
     return version
 
 
 def read_issue_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The current issue snapshot: the newest committed version."""
-    try:
-        versions = spark.read.parquet(snapshot_path)
-    except AnalysisException:
+    """The current issue snapshot: every app's rows of its newest finished version."""
+    root = snapshot_path.rstrip("/")
+    versions = finished(spark, f"{root}/version=*")
+    if not versions:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).select(*SNAPSHOT_COLUMNS)
+    rows = spark.read.option("basePath", root).parquet(*versions)
+    newest = F.max("version").over(Window.partitionBy("app_id"))
+    return rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).select(*SNAPSHOT_COLUMNS)

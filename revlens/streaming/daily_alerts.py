@@ -16,11 +16,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, polarity
 from revlens.operators.trends import DAILY_COLUMNS, rolling_sentiment, sentiment_alerts
-from revlens.sources.store import write_once
+from revlens.session import ensure_checkpoint_dir
+from revlens.sources.store import write_once, written_once
 
 BY = ("app_id",)
 SUM_COLUMNS = ["_pol", "_rating", "review_count", "positive_count", "negative_count", "neutral_count"]
@@ -54,14 +54,10 @@ def daily_from_sums(sums: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return rolling_sentiment(d, by).select(*by, *DAILY_COLUMNS)
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest ``epoch=<n>`` version under ``path``."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    newest = versions.agg(F.max("epoch")).first()[0]
-    return versions.where(F.col("epoch") == newest).drop("epoch")
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest finished ``epoch=<n>`` version under ``path``, which may be none; optionally of those before one."""
+    versions = {int(n): folder for n, folder in written_once(spark, path, "epoch").items() if before is None or int(n) < before}
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def upsert_writer(out: str, by: Sequence[str] = BY, threshold: float = -0.3):
@@ -69,31 +65,20 @@ def upsert_writer(out: str, by: Sequence[str] = BY, threshold: float = -0.3):
 
     def write(changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
-        state = latest_version_before(spark, f"{out}/sums", epoch_id)
+        ensure_checkpoint_dir(spark)
+        changed = changed.checkpoint()  # feeds both branches below
+        state = latest_version(spark, f"{out}/sums", before=epoch_id)
         keys = [*by, "date"]
         merged = changed if state is None else state.join(
             changed.select(*keys), [state[k].eqNullSafe(changed[k]) for k in keys], "left_anti"
         ).unionByName(changed)
-        write_once(merged, f"{out}/sums/epoch={epoch_id}")
-        sums = spark.read.parquet(f"{out}/sums/epoch={epoch_id}")
-        write_once(daily_from_sums(sums, by), f"{out}/daily/epoch={epoch_id}")
-        daily = spark.read.parquet(f"{out}/daily/epoch={epoch_id}")
+        sums = spark.read.parquet(write_once(merged, f"{out}/sums/epoch={epoch_id}"))
+        daily = spark.read.parquet(write_once(daily_from_sums(sums, by), f"{out}/daily/epoch={epoch_id}"))
         write_once(sentiment_alerts(daily, threshold, by), f"{out}/alerts/epoch={epoch_id}")
 
     return write
 
 
-def latest_version_before(spark: SparkSession, path: str, epoch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(path).where(F.col("epoch") < epoch_id)
-    except AnalysisException:
-        return None
-    newest = versions.agg(F.max("epoch")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("epoch") == newest).drop("epoch")
-
-
 def start_daily_alerts(
     reviews_stream: DataFrame,
     out: str,

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 
 from revlens.plans import jobs, landed_queries, store_queries, streams
 from revlens.sources import export
-from revlens.sources.store import ReviewStore, read_issue_snapshot, write_issue_snapshot
+from revlens.sources.store import ReviewStore, read_issue_snapshot, write_issue_snapshot, write_once
 from revlens.sources.tables import read_table
+from revlens.streaming import daily_alerts
 
 
 def scratch():
@@ -59,6 +61,44 @@ def test_issue_snapshot_replaces_only_present_apps(spark):
     assert {(r.app_id, r.issue_keyword) for r in read_issue_snapshot(spark, path).collect()} == got
 
 
+def test_issue_snapshot_leaves_files_of_other_apps_alone(spark):
+    path = f"{scratch()}/snapshot"
+    cols = "app_id string, issue string, priority string, frequency bigint, recent_count bigint, " \
+           "avg_sentiment_score double, sample_quote string"
+    write_issue_snapshot(spark.createDataFrame([(a, "x", "Low", 1, 0, 0.1, "s") for a in ("1", "b", None)], cols), path)
+    before = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    assert {p.parent.name for p in before} == {"app=1", "app=b", "app=__HIVE_DEFAULT_PARTITION__"}
+    write_issue_snapshot(spark.createDataFrame([(None, "y", "Low", 1, 0, 0.1, "s")], cols), path)
+    added = set(Path(path).rglob("*.parquet")) - set(before)
+    assert {p.parent.name for p in added} == {"app=__HIVE_DEFAULT_PARTITION__"}
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    assert {tuple(r)[:2] for r in read_issue_snapshot(spark, path).collect()} == {("1", "x"), ("b", "x"), (None, "y")}
+
+
+def test_half_finished_write_is_not_read(spark):
+    path = f"{scratch()}/epoch=0"
+    spark.range(2).write.parquet(f"{path}/attempt=broken")
+    Path(f"{path}/attempt=broken/_SUCCESS").unlink()
+    written = write_once(spark.range(4), path)
+    assert sorted(r.id for r in spark.read.parquet(written).collect()) == [0, 1, 2, 3]
+    assert write_once(spark.range(9), path).endswith(written)
+
+
+def test_alerts_can_clear(spark):
+    out = scratch()
+    write = daily_alerts.upsert_writer(out)
+
+    def sums(polarity):
+        rows = [("a", dt.date(2026, 1, d), polarity, 3, 1, int(polarity > 0), int(polarity < 0), 0) for d in (1, 2, 3)]
+        return spark.createDataFrame(rows, ["app_id", "date", *daily_alerts.SUM_COLUMNS])
+
+    write(sums(-1), 0)
+    assert daily_alerts.latest_version(spark, f"{out}/alerts").count() == 1
+    write(sums(1), 1)
+    assert daily_alerts.latest_version(spark, f"{out}/alerts").count() == 0
+    assert daily_alerts.latest_version(spark, f"{out}/daily").count() == 3
+
+
 def test_csv_export_round_trip(spark):
     # Made-up review texts with characters that need quoting.
     texts = ['plain', 'comma, inside', 'quote " inside', 'line\nbreak', 'cr\r\nlf', '', None, '  spaces  ',
