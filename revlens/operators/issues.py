@@ -1,10 +1,10 @@
 """Issue detection: candidate keywords of negative reviews, substring matching,
 priority scoring, quotes and top lists.
 
-Candidates are at most ``top`` keywords per group, so the matching join keys
-on the group and tests containment as a residual condition against a small
-side; AQE broadcasts it when its measured size allows, otherwise it falls back
-to a sort-merge join with skew splitting.
+Negative reviews are cleaned once and checkpointed. The candidates, at most
+``top`` keywords per group, are counted and broadcast to them up to
+``BROADCAST_ROWS``; beyond that, Spark picks the join. Matches carry numbers and
+review ids; only the reviews that are quoted give their text afterwards.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from revlens.functions.dates import as_date, week_label
 from revlens.functions.numbers import round_half_up
 from revlens.functions.sentiment import NEGATIVE
 from revlens.functions.text import clean_text, keywords_simple, leading_words, truncate
-from revlens.operators.common import top_per_group
+from revlens.operators.common import join_by, top_per_group
 from revlens.session import ensure_checkpoint_dir
 
 BY = ("app_id",)
 TOP_CANDIDATES = 20
+BROADCAST_ROWS = 500_000  # rows of a few short columns
 RECENT_DAYS = 7
 QUOTE_CHARS = 150
 CRITICAL, MODERATE, LOW = "Critical", "Moderate", "Low"
@@ -73,11 +74,27 @@ def issue_candidates(
     return chosen.select(*by, "issue", "frequency", F.col("rank").cast("int"))
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once, with a broadcast hint when their measured number allows it."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _matches(negatives: DataFrame, candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    c = candidates.select(*[F.col(k).alias(f"_c_{k}") for k in by], *[x for x in candidates.columns if x not in by])
-    cond = [negatives[k].eqNullSafe(c[f"_c_{k}"]) for k in by] + [F.instr(negatives["ltext"], c["issue"]) > 0]
-    joined = negatives.join(c, cond, "inner")
-    return joined.drop(*[f"_c_{k}" for k in by])
+    """Every negative review, without its text, with each candidate issue that the text contains."""
+    renamed = [F.col(k).alias(f"_c_{k}") for k in by]
+    c = _broadcast_if_small(candidates.select(*renamed, *[x for x in candidates.columns if x not in by]))
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in by] + [F.instr("ltext", F.col("issue")) > 0]
+    return negatives.join(c, cond, "inner").drop(*[f"_c_{k}" for k in by], "text", "ltext")
+
+
+def _with_text(matches: DataFrame, negatives: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add the ``text`` of the review that column ``order`` of each row names."""
+    keys = [*by, "_order"]
+    chosen = _broadcast_if_small(matches.select(*by, F.col(order).alias("_order")).distinct())
+    texts = join_by(negatives.select(*keys, "text"), chosen, keys, "left_semi").groupBy(*keys).agg(F.min("text").alias("text"))
+    return join_by(matches, texts.withColumnRenamed("_order", order), [*by, order])
 
 
 def score_issues(
@@ -95,7 +112,7 @@ def score_issues(
     example checkpointed by a job), so the text is cleaned once for both the
     candidate counts and the matching.
     """
-    neg = negative_reviews(reviews, order, by) if negatives is None else negatives
+    neg = cleaned_negatives(reviews, order, by) if negatives is None else negatives
     cand = issue_candidates(reviews, order, top, by, negatives=neg)
     m = _matches(neg, cand, by)
     recent_from = F.date_sub(as_date(as_of), RECENT_DAYS)
@@ -105,16 +122,17 @@ def score_issues(
         F.count(F.lit(1)).alias("total_reviews"),
         F.count_if(F.col("date") >= recent_from).alias("recent_count"),
         F.avg(F.col("sentiment_score").cast("decimal(30,15)")).alias("_avg"),
-        F.min(F.struct("_order", "text")).alias("_first"),
+        F.min("_order").alias("_first"),
     )
-    return agg.select(
+    ensure_checkpoint_dir(neg.sparkSession)
+    return _with_text(agg.checkpoint(eager=True), neg, by, "_first").select(
         *by,
         "issue",
         F.col("frequency").cast("bigint"),
         "total_reviews",
         "recent_count",
         round_half_up(F.col("_avg").cast("double"), 3).alias("avg_sentiment_score"),
-        truncate(F.col("_first.text"), QUOTE_CHARS, "…").alias("sample_quote"),
+        truncate(F.col("text"), QUOTE_CHARS, "…").alias("sample_quote"),
         "rank",
     )
 
@@ -153,13 +171,14 @@ ISSUE_COLUMNS = [
 
 
 def issue_quotes(
-    reviews: DataFrame, scored: DataFrame, n: int = 3, order: str = "id", by: Sequence[str] = BY, chars: int = 200
+    reviews: DataFrame, scored: DataFrame, n: int = 3, order: str = "id", by: Sequence[str] = BY, chars: int = 200,
+    negatives: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``n`` negative reviews (by ``order``) quoted for each scored issue."""
-    neg = negative_reviews(reviews, order, by)
+    neg = cleaned_negatives(reviews, order, by) if negatives is None else negatives
     m = _matches(neg, scored.select(*by, "issue"), by)
     top = top_per_group(m, [*by, "issue"], [F.col("_order")], n, "quote_no")
-    return top.select(
+    return _with_text(top, neg, by, "_order").select(
         *by,
         "issue",
         F.col("quote_no").cast("int"),

@@ -219,7 +219,8 @@ def prioritize_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """First three negative reviews quoted per scored issue."""
     s = stored(spark, data_dir)
-    return issues.issue_quotes(s, issues.score_issues(s, params.AS_OF))
+    neg = issues.cleaned_negatives(s)
+    return issues.issue_quotes(s, issues.score_issues(s, params.AS_OF, negatives=neg), negatives=neg)
 
 
 def issue_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

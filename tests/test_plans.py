@@ -66,3 +66,18 @@ def test_month_partitions_are_pruned_by_date_filters(spark, sf001):
     assert "PartitionFilters: [isnotnull(month" in plan and "2026-01" in plan and "2026-03" in plan
     want = store_queries.stored(spark, sf001).where("date between '2026-01-01' and '2026-03-31'").count()
     assert picked.count() == want
+
+
+def test_issue_matching_shuffles_no_review_text(spark, sf001):
+    from revlens.operators import issues
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        neg = issues.cleaned_negatives(store_queries.stored(spark, sf001))
+        matches = issues._matches(neg, issues.issue_candidates(neg, negatives=neg), issues.BY)
+        plan = matches._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "FileScan" not in plan
+    assert "text" not in matches.columns
