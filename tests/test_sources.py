@@ -155,3 +155,17 @@ def test_hard_inputs(spark, sf001, tmp_path):
     query = stream.option("checkpointLocation", str(tmp_path / "check")).trigger(availableNow=True).start(out)
     query.awaitTermination()
     assert spark.read.parquet(out).count() == reviews.count()
+
+
+def test_quoted_empty_row_is_a_data_row():
+    from revlens.sources.csv_files import split_csv
+
+    assert split_csv('review\n""\n\n  \nfine\n') == [["review"], [""], ["fine"]]
+
+
+def test_only_invalid_bytes_are_dropped(spark):
+    from revlens.sources.email import decode_text
+
+    raw = b"a\xff\xe2\x82" + "\ufffdé\r\n".encode() + b"\xc3"
+    df = spark.createDataFrame([(bytearray(raw),), (None,)], "raw binary")
+    assert [r[0] for r in df.select(decode_text(df.raw)).collect()] == ["a\ufffdé\n", None]
