@@ -17,6 +17,8 @@ from revlens.llm.toxicity import drop_toxic
 from revlens.session import new_run_dir, ship_package
 from revlens.sources.tables import table_path
 
+PASSAGE_WORDS = 51
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model learned from the labels doesn't reject as toxic."""
@@ -36,8 +38,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages that stand in more than one place."""
-    return drop_repeated_passages(docs)
+    """All documents, without passages of over 50 words or of 400 bytes that stand in more than one place."""
+    return drop_repeated_passages(docs, n_words=PASSAGE_WORDS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,7 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from revlens.llm.key_exchange import PORTIONS_PER_TASK, contains, deal, key_ranges, shared_keys, tasks_for, with_answers
+from revlens.llm.key_exchange import (
+    PORTIONS_PER_TASK,
+    contains,
+    deal,
+    key_ranges,
+    shared_keys,
+    tasks_for,
+    unpack,
+    with_answers,
+)
+from revlens.llm.repeated_words import WordSequence, repeated_windows
 from revlens.llm.text_blocks import Block, RangeHash, blocks, byte_values, mix, runs
 
 GRAM = 128
@@ -192,8 +202,19 @@ def _scan(width: int):
     return scan
 
 
-def _without_repeats(width: int):
+def _cover_words(covered: np.ndarray, block: Block, repeated: np.ndarray, n_words: int) -> None:
+    """Add the windows of ``n_words`` words that are named in ``repeated``, from first to last byte."""
+    sequence = WordSequence(block)
+    names, valid = sequence.windows(n_words)
+    word = np.searchsorted(sequence.place, np.flatnonzero(valid & contains(repeated, names)))
+    np.add.at(covered, sequence.starts[word], 1)
+    np.add.at(covered, sequence.ends[word + n_words - 1], -1)
+
+
+def _without_repeats(width: int, n_words: int | None):
     def remove(key, docs: pa.Table, found: pa.Table) -> pa.Table:
+        repeated_words = np.unique(unpack(found["keys"])[1]) if n_words else None
+        found = found.filter(found["context"].is_valid())
         order = np.argsort(found["context"].to_numpy().view(np.uint64), kind="stable")
         names = found["context"].to_numpy().view(np.uint64)[order]
         low, high = found["low"].to_numpy()[order], found["high"].to_numpy()[order]
@@ -208,6 +229,8 @@ def _without_repeats(width: int):
             covered = np.zeros(len(block.data) + 1, dtype=np.int64)
             np.add.at(covered, anchor - high[at], 1)
             np.add.at(covered, anchor - low[at] + width, -1)
+            if n_words:
+                _cover_words(covered, block, repeated_words, n_words)
             removed = np.cumsum(covered[:-1]) > 0
             n_bytes.append(np.diff(block.bounds))
             starts, ends = runs(removed, block.bounds)
@@ -233,9 +256,12 @@ def _without_repeats(width: int):
     return remove
 
 
-def remove_repeated_bytes(documents: DataFrame, width: int = 400) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, width: int = 400, n_words: int | None = None) -> DataFrame:
     """Per row of ``documents`` its text without bytes in strings of ``width`` bytes that occur twice or more.
 
+    With ``n_words``, sequences of that many words that occur twice or more go too, however few bytes
+    they have. Words are separated by ASCII white space, which may differ between the places.
+
     Returns ``document`` (a struct of all columns but ``text``), ``n_bytes``, ``spans`` (the removed
     runs as [start, end] byte offsets) and ``kept_bytes``. Null and empty texts have no bytes; of
     rows that repeat, every copy loses its strings. A cut can fall inside a character, so what is
@@ -246,6 +272,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 400) -> DataFrame:
     shared = shared_keys(dealt, tasks, _grams(width))
     contexts = with_answers(dealt, shared, _shared_contexts(width, tasks * 8), CONTEXT)
     found = contexts.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_scan(width), FOUND)
+    if n_words:
+        found = found.unionByName(repeated_windows(dealt, tasks, n_words), allowMissingColumns=True)
     found = found.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
     schema = StructType(
         [
@@ -255,10 +283,11 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 400) -> DataFrame:
             StructField("kept_bytes", BinaryType()),
         ]
     )
-    return dealt.groupBy("portion").cogroup(found.groupBy("portion")).applyInArrow(_without_repeats(width), schema)
+    remove = _without_repeats(width, n_words)
+    return dealt.groupBy("portion").cogroup(found.groupBy("portion")).applyInArrow(remove, schema)
 
 
-def drop_repeated_passages(documents: DataFrame, width: int = 400) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, width: int = 400, n_words: int | None = None) -> DataFrame:
     """``documents`` without the strings that :func:`remove_repeated_bytes` finds, with all their columns.
 
     Of a character that a cut divides, the rest goes too. A document stays even if nothing of its
@@ -270,7 +299,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = 400) -> DataFrame:
             texts = [t.as_py().decode("utf-8", "ignore") for t in batch.column("kept_bytes")]
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(texts, pa.string())], ["document", "text"])
 
-    left = remove_repeated_bytes(documents, width).select("document", "kept_bytes")
+    left = remove_repeated_bytes(documents, width, n_words).select("document", "kept_bytes")
     schema = StructType([left.schema["document"], StructField("text", StringType())])
     left = left.mapInArrow(whole_characters, schema)
     column = {"text": F.col("text"), "n_chars": F.char_length("text").cast(dict(documents.dtypes).get("n_chars", "int"))}

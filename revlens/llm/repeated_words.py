@@ -62,7 +62,7 @@ def recompress(names: np.ndarray, fixed: np.ndarray) -> tuple[np.ndarray, np.nda
     return names[~fixed], low[~fixed], high[~fixed]
 
 
-class _Words:
+class WordSequence:
     """The words of a block as one sequence, with a separator before each text and at the end."""
 
     def __init__(self, block: Block):
@@ -84,14 +84,14 @@ class _Words:
 
 def _symbols(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     for block in blocks(texts):
-        sequence = _Words(block)
+        sequence = WordSequence(block)
         yield recompress(sequence.names, sequence.fixed)[0]
 
 
 def _candidates(width: int):
     def windows(texts: pa.ChunkedArray, shared: np.ndarray) -> Iterator[np.ndarray]:
         for block in blocks(texts):
-            sequence = _Words(block)
+            sequence = WordSequence(block)
             names, valid = sequence.windows(width)
             symbols, low, high = recompress(sequence.names, sequence.fixed)
             single = ~contains(shared, symbols) & (high - low <= width)
@@ -104,11 +104,17 @@ def _candidates(width: int):
     return windows
 
 
+def repeated_windows(dealt: DataFrame, tasks: int, width: int) -> DataFrame:
+    """Per portion the names of its windows of ``width`` words that occur twice or more in the table."""
+    symbols = shared_keys(dealt, tasks, _symbols)
+    return shared_keys(dealt, tasks, _candidates(width), symbols)
+
+
 def _without_repeats(width: int):
     def remove(key, docs: pa.Table, repeated: np.ndarray) -> pa.Table:
         n_words, n_removed, kept_texts = [], [], []
         for block in blocks(docs["text"]):
-            sequence = _Words(block)
+            sequence = WordSequence(block)
             names, valid = sequence.windows(width)
             hits = np.flatnonzero(valid & contains(repeated, names))
             covered = np.zeros(len(sequence.names) + 1, dtype=np.int64)
@@ -159,8 +165,7 @@ def remove_repeated_words(documents: DataFrame, width: int = 35) -> DataFrame:
     """
     tasks = tasks_for(documents)
     dealt = deal(documents, tasks)
-    symbols = shared_keys(dealt, tasks, _symbols)
-    repeated = shared_keys(dealt, tasks, _candidates(width), symbols)
+    repeated = repeated_windows(dealt, tasks, width)
     schema = StructType(
         [
             StructField("document", dealt.schema["document"].dataType),

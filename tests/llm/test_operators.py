@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revlens.llm import (
     exact_dedup,
     near_duplicates,
@@ -93,6 +94,16 @@ def test_repeated_bytes(documents, empty, rows):
     assert repeated_bytes.drop_repeated_passages(documents).count() == len(rows)
 
 
+def test_corpus_loses_short_worded_passages(spark):
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, shorter = say("p", 51), say("q", 50)
+    assert len(passage) < 250
+    texts = [f"{say('a', 9)}\n{passage}\n{say('b', 9)}", f"{say('c', 9)} {passage.replace(' ', '  ')}", shorter, f"d {shorter}"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, made, "").collect()}
+    assert found == {0: f"{say('a', 9)}\n\n{say('b', 9)}", 1: f"{say('c', 9)} ", 2: shorter, 3: f"d {shorter}"}
+
+
 def test_near_duplicates(documents, empty, rows):
     found = defaultdict(set)
     for r in near_duplicates.near_duplicates(documents).collect():
