@@ -1,9 +1,8 @@
 """Find which 64-bit keys occur more than once in a whole table of documents.
 
-Documents are dealt evenly into portions. A portion asks about its keys: it sends each distinct
-key once, or twice if it holds it more than once itself, packed by key range. Whoever receives a
-range answers every portion with those of its keys that were sent at least twice. A key that is
-everywhere thus costs at most two entries per portion, and texts are shuffled once.
+Documents are dealt evenly into portions. A portion sends each of its distinct keys as a row with
+its count. Counts are summed per key, and every portion gets those of its keys back that occur at
+least twice. A key that is everywhere thus costs one row per portion, and texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,12 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PORTIONS_PER_TASK = 2
-QUESTION = "bucket int, portion int, keys binary"
-ANSWER = "portion int, keys binary"
+KEYS = "portion int, key long, copies long"
 
 
 def tasks_for(documents: DataFrame) -> int:
@@ -34,48 +32,19 @@ def deal(documents: DataFrame, tasks: int) -> DataFrame:
     return rows.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
 
 
-def pack(rows: np.ndarray, keys: np.ndarray, n_rows: int) -> pa.Array:
-    """Binary values that hold the keys of rows 0 to ``n_rows - 1``; ``rows`` is sorted."""
-    offsets = (np.searchsorted(rows, np.arange(n_rows + 1)) * 8).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), n_rows, [None, pa.py_buffer(offsets), pa.py_buffer(keys.tobytes())])
-
-
-def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) of all keys in a column of :func:`pack`."""
-    rows, keys, first = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
-    for chunk in column.chunks:
-        _, offsets, data = chunk.buffers()
-        if len(chunk) and data is not None:
-            bounds = np.frombuffer(offsets, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
-            rows.append(first + np.repeat(np.arange(len(chunk)), np.diff(bounds) // 8))
-            keys.append(np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(np.uint64))
-        first += len(chunk)
-    return np.concatenate(rows), np.concatenate(keys)
-
-
 def key_ranges(keys: np.ndarray, n: int) -> np.ndarray:
     """The number (0 to n - 1) of the key range that each key falls in; rising with the key."""
     return ((keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int32)
 
 
-def _question(portion: int, keys: Iterator[np.ndarray], n_ranges: int) -> pa.Table:
-    found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
-    sent = np.repeat(found, np.minimum(counts, 2))
-    ranges, at = np.unique(key_ranges(sent, n_ranges), return_inverse=True)
-    return pa.table(
-        {"bucket": ranges, "portion": np.full(len(ranges), portion, np.int32), "keys": pack(at, sent, len(ranges))}
-    )
+def _counted(portion: int, keys: Iterator[np.ndarray]) -> pa.Table:
+    found, copies = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+    return pa.table({"portion": np.full(len(found), portion, np.int32), "key": found.view(np.int64), "copies": copies})
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    row, keys = unpack(table["keys"])
-    order = np.argsort(keys, kind="stable")
-    equal = keys[order][1:] == keys[order][:-1]
-    shared = np.zeros(len(keys), dtype=bool)
-    shared[order[1:][equal]] = True
-    shared[order[:-1][equal]] = True
-    answers = pa.table({"portion": table["portion"], "keys": pack(row[shared], keys[shared], len(table))})
-    return answers.filter(np.bincount(row[shared], minlength=len(table)) > 0)
+def key_set(keys: pa.ChunkedArray) -> np.ndarray:
+    """The distinct keys of a column, sorted; nulls are left out."""
+    return np.unique(keys.drop_null().to_numpy().view(np.uint64))
 
 
 def shared_keys(
@@ -83,17 +52,17 @@ def shared_keys(
 ) -> DataFrame:
     """Per portion the keys from ``keys_of(texts)`` that occur at least twice in the whole table.
 
-    With an earlier answer as ``known``, keys come from ``keys_of(texts, known_keys)``.
+    Returns ``portion``, ``key`` and ``copies``, the number of times that the table has the key. With
+    an earlier answer as ``known``, keys come from ``keys_of(texts, known_keys)``.
     """
     if known is None:
-        asked = dealt.groupBy("portion").applyInArrow(
-            lambda key, docs: _question(key[0].as_py(), keys_of(docs["text"]), tasks), QUESTION
-        )
+        sent = dealt.groupBy("portion").applyInArrow(lambda key, docs: _counted(key[0].as_py(), keys_of(docs["text"])), KEYS)
     else:
-        asked = with_answers(
-            dealt, known, lambda key, docs, keys: _question(key[0].as_py(), keys_of(docs["text"], keys), tasks), QUESTION
+        sent = with_answers(
+            dealt, known, lambda key, docs, keys: _counted(key[0].as_py(), keys_of(docs["text"], keys)), KEYS
         )
-    answers = asked.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(_answer, ANSWER)
+    copies = F.sum("copies").over(Window.partitionBy("key"))
+    answers = sent.repartition(tasks, "key").withColumn("copies", copies).where("copies > 1")
     return answers.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
 
 
@@ -101,7 +70,7 @@ def with_answers(dealt: DataFrame, answers: DataFrame, function: Callable, schem
     """Apply ``function(key, documents, sorted keys)`` to every portion and the keys it was answered."""
 
     def apply(key, docs: pa.Table, found: pa.Table) -> pa.Table:
-        return function(key, docs, np.unique(unpack(found["keys"])[1]))
+        return function(key, docs, key_set(found["key"]))
 
     return dealt.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(apply, schema)
 

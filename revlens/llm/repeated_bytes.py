@@ -27,9 +27,9 @@ from revlens.llm.key_exchange import (
     contains,
     deal,
     key_ranges,
+    key_set,
     shared_keys,
     tasks_for,
-    unpack,
     with_answers,
 )
 from revlens.llm.repeated_words import WordSequence, repeated_windows
@@ -213,7 +213,7 @@ def _cover_words(covered: np.ndarray, block: Block, repeated: np.ndarray, n_word
 
 def _without_repeats(width: int, n_words: int | None):
     def remove(key, docs: pa.Table, found: pa.Table) -> pa.Table:
-        repeated_words = np.unique(unpack(found["keys"])[1]) if n_words else None
+        repeated_words = key_set(found["key"]) if n_words else None
         found = found.filter(found["context"].is_valid())
         order = np.argsort(found["context"].to_numpy().view(np.uint64), kind="stable")
         names = found["context"].to_numpy().view(np.uint64)[order]

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from revlens.llm import (
     exact_dedup,
+    key_exchange,
     near_duplicates,
     packing,
     quality_rules,
@@ -94,6 +95,14 @@ def test_repeated_bytes(documents, empty, rows):
     assert repeated_bytes.drop_repeated_passages(documents).count() == len(rows)
 
 
+def test_shared_keys_are_counted_over_all_portions(documents):
+    lengths = lambda texts: (np.array([len(t.as_py() or "")], np.uint64) for t in texts)
+    times = Counter(len(r.text or "") for r in documents.collect())
+    dealt = key_exchange.deal(documents, 8)
+    found = key_exchange.shared_keys(dealt, 8, lengths).select("key", "copies").distinct().collect()
+    assert {r.key: r.copies for r in found} == {k: n for k, n in times.items() if n > 1}
+
+
 def test_corpus_loses_short_worded_passages(spark):
     say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage, shorter = say("p", 51), say("q", 50)
