@@ -8,7 +8,10 @@ sorted, and a stack scan over their common prefixes visits the prefix intervals
 on. In each interval the texts left of the anchors are compared: where they diverge, a repeat is
 maximal, and all its occurrences are marked, not just neighbours in the array.
 
-A context that many documents share travels once per portion of documents. Fingerprints have 64 bits.
+A context that many documents share travels once per portion of documents. An anchor string with more
+than ``MOST_CONTEXTS`` contexts would overload its task. The windows of those contexts are named as
+wholes and counted across all tasks instead, which finds the same repeats, as equal windows have
+equal anchors. Fingerprints have 64 bits.
 """
 
 from __future__ import annotations
@@ -32,10 +35,11 @@ from revlens.llm.key_exchange import (
     tasks_for,
     with_answers,
 )
-from revlens.llm.repeated_words import WordSequence, repeated_windows
+from revlens.llm.repeated_words import WordSequence, repeated_word_windows
 from revlens.llm.text_blocks import Block, RangeHash, blocks, byte_values, mix, runs
 
 GRAM = 128
+MOST_CONTEXTS = 1000
 _CHUNK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
 CONTEXT = "bucket int, portion int, context long, before int, copies int, bytes binary"
@@ -76,6 +80,14 @@ class _Contexts:
         self.anchor, self.start = anchors[heads], starts[heads]
         self.end = starts[np.append(heads[1:], len(starts))[: len(heads)] - 1] + width
         self.gram = grams[self.anchor]
+        self._width = width
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and names of the windows in the chosen contexts."""
+        first = self.start[chosen]
+        times = self.end[chosen] - first - self._width + 1
+        starts = np.arange(times.sum()) + np.repeat(first - (np.cumsum(times) - times), times)
+        return starts, self._range(starts, starts + self._width)
 
     def names(self) -> np.ndarray:
         """Fingerprints of the contexts' bytes and of the anchors' places in them."""
@@ -89,6 +101,15 @@ def _grams(width: int):
     return grams
 
 
+def _common_windows(width: int):
+    def windows(texts: pa.ChunkedArray, common: np.ndarray) -> Iterator[np.ndarray]:
+        for block in blocks(texts) if len(common) else ():
+            found = _Contexts(block, width)
+            yield found.windows(contains(common, found.gram))[1]
+
+    return windows
+
+
 def _shared_contexts(width: int, n_ranges: int):
     def send(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
         names, rows = [np.zeros(0, np.uint64)], []
@@ -213,7 +234,8 @@ def _cover_words(covered: np.ndarray, block: Block, repeated: np.ndarray, n_word
 
 def _without_repeats(width: int, n_words: int | None):
     def remove(key, docs: pa.Table, found: pa.Table) -> pa.Table:
-        repeated_words = key_set(found["key"]) if n_words else None
+        repeated_words = key_set(found["words"]) if n_words else None
+        repeated_windows = key_set(found["window"])
         found = found.filter(found["context"].is_valid())
         order = np.argsort(found["context"].to_numpy().view(np.uint64), kind="stable")
         names = found["context"].to_numpy().view(np.uint64)[order]
@@ -229,6 +251,11 @@ def _without_repeats(width: int, n_words: int | None):
             covered = np.zeros(len(block.data) + 1, dtype=np.int64)
             np.add.at(covered, anchor - high[at], 1)
             np.add.at(covered, anchor - low[at] + width, -1)
+            if len(repeated_windows):
+                starts, windows = contexts.windows(np.arange(len(own)))
+                starts = starts[contains(repeated_windows, windows)]
+                np.add.at(covered, starts, 1)
+                np.add.at(covered, starts + width, -1)
             if n_words:
                 _cover_words(covered, block, repeated_words, n_words)
             removed = np.cumsum(covered[:-1]) > 0
@@ -270,10 +297,15 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 400, n_words: int |
     tasks = tasks_for(documents)
     dealt = deal(documents, tasks)
     shared = shared_keys(dealt, tasks, _grams(width))
-    contexts = with_answers(dealt, shared, _shared_contexts(width, tasks * 8), CONTEXT)
+    common = shared.where(F.col("copies") > MOST_CONTEXTS)
+    windows = shared_keys(dealt, tasks, _common_windows(width), common)
+    scanned = shared.where(F.col("copies") <= MOST_CONTEXTS)
+    contexts = with_answers(dealt, scanned, _shared_contexts(width, tasks * 8), CONTEXT)
     found = contexts.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_scan(width), FOUND)
+    found = found.unionByName(windows.select("portion", F.col("key").alias("window")), allowMissingColumns=True)
     if n_words:
-        found = found.unionByName(repeated_windows(dealt, tasks, n_words), allowMissingColumns=True)
+        words = repeated_word_windows(dealt, tasks, n_words).select("portion", F.col("key").alias("words"))
+        found = found.unionByName(words, allowMissingColumns=True)
     found = found.repartitionById(tasks * PORTIONS_PER_TASK, "portion")
     schema = StructType(
         [

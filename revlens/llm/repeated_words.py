@@ -104,7 +104,7 @@ def _candidates(width: int):
     return windows
 
 
-def repeated_windows(dealt: DataFrame, tasks: int, width: int) -> DataFrame:
+def repeated_word_windows(dealt: DataFrame, tasks: int, width: int) -> DataFrame:
     """Per portion the names of its windows of ``width`` words that occur twice or more in the table."""
     symbols = shared_keys(dealt, tasks, _symbols)
     return shared_keys(dealt, tasks, _candidates(width), symbols)
@@ -165,7 +165,7 @@ def remove_repeated_words(documents: DataFrame, width: int = 35) -> DataFrame:
     """
     tasks = tasks_for(documents)
     dealt = deal(documents, tasks)
-    repeated = repeated_windows(dealt, tasks, width)
+    repeated = repeated_word_windows(dealt, tasks, width)
     schema = StructType(
         [
             StructField("document", dealt.schema["document"].dataType),

@@ -103,6 +103,28 @@ def test_shared_keys_are_counted_over_all_portions(documents):
     assert {r.key: r.copies for r in found} == {k: n for k, n in times.items() if n > 1}
 
 
+def test_contexts_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
+    rng = random.Random(7)
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, scan = say(450), repeated_bytes._scan
+
+    def small_groups_only(width):
+        def checked(table):
+            anchors = Counter(t[n : n + 128] for t, n in zip(table["bytes"].to_pylist(), table["before"].to_pylist()))
+            assert max(anchors.values(), default=0) <= 1000
+            return scan(width)(table)
+
+        return checked
+
+    monkeypatch.setattr(repeated_bytes, "_scan", small_groups_only)
+    around = [(say(300), say(300)) for _ in range(1200)]
+    made = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(around)], "doc_id long, text string")
+    found = {r.document.doc_id: r.spans for r in repeated_bytes.remove_repeated_bytes(made).collect()}
+    # A few neighbours of the passage start or end alike by chance.
+    assert all(len(s) == 1 and 290 < s[0][0] <= 300 and 750 <= s[0][1] < 760 for s in found.values())
+    assert len(found) == 1200
+
+
 def test_corpus_loses_short_worded_passages(spark):
     say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage, shorter = say("p", 51), say("q", 50)
