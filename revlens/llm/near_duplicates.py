@@ -48,8 +48,7 @@ def _bands() -> np.ndarray:
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Distinct signatures of a set, given as sorted distinct hashes.
 
-    Linked sets of under ``SMALL`` or over ``MIDDLE`` shingles always share one. In between, a link
-    is missed only if all the parts on which two sets agree are empty, with odds below 1 in 10,000.
+    Linked sets always share one.
     """
     size = len(shingles)
     if size < 4:
@@ -76,6 +75,9 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             joined = sums.reshape(n, 5) @ _SUBSETS + np.arange(10, dtype=np.uint64)
             filled = counts.reshape(n, 5) @ _SUBSETS.astype(np.int64) > 0
             found.append(mix(joined[filled]))
+            # Sets that agree on empty parts need a shingle too: the first common one is among these of either.
+            empty = mix(np.flatnonzero(~filled).astype(np.uint64) + np.uint64(1))
+            found.append(mix(value[: allowed + 1] + empty[:, None]).ravel())
             continue
         # Each difference spoils one partition, so of the fullest ones in a common order one agrees.
         part = ((place >> np.uint64(8)) % np.uint64(largest // 3)).astype(np.int64)

@@ -157,6 +157,18 @@ def test_signatures_meet_at_the_threshold():
             assert set(near_duplicates.signatures(a)) & set(near_duplicates.signatures(b)) or len(differ) == 0
 
 
+def test_signatures_meet_if_all_equal_parts_are_empty():
+    # Sets of 25 to 31 shingles share a scheme of three partitions with five parts each.
+    hashes = np.unique(np.random.default_rng(4).integers(0, 1 << 63, 4000).astype(np.uint64))
+    part = (near_duplicates.mix(hashes ^ near_duplicates.mix(np.array([3], np.uint64))) >> np.uint64(8)) % np.uint64(15)
+    small = hashes[part < 10][:25]
+    # Six more shingles spoil the first two partitions, and the third one is empty.
+    more = [hashes[part == p][-1] for p in (0, 1, 2, 5, 6, 7)]
+    large = np.union1d(small, np.array(more, np.uint64))
+    assert len(large) == 31 and near_duplicates.link(small, large, 80)
+    assert set(near_duplicates.signatures(small)) & set(near_duplicates.signatures(large))
+
+
 def test_exact_duplicates(documents, empty, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
