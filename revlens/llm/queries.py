@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
+    chat_format,
     exact_dedup,
     near_duplicates,
     packing,
+    periodic_runs,
     quality_rules,
     repeated_bytes,
     repeated_words,
     token_counts,
     token_files,
     toxicity,
+    turn_repair,
     word_bpe,
 )
 from revlens.session import new_run_dir, ship_package
@@ -124,3 +127,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document, its periodic stretches of words, the longest of them, and digests of all and of what is left."""
+    ship_package(documents.sparkSession)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return periodic_runs.collapse_runs(documents).withColumn("longest", longest).select(
+        "document.doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        "longest.length",
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training and report per conversation what can be read back."""
+    ship_package(conversations.sparkSession)
+    return chat_format.formatted_digests(chat_format.format_conversations(conversations))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """The faults of every conversation and its cheapest repair."""
+    ship_package(conversations.sparkSession)
+    return turn_repair.repair_reports(turn_repair.repair_conversations(conversations))
