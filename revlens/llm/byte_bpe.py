@@ -55,7 +55,7 @@ class ByteBpe:
 
     def piece_lengths(self, pieces: list[str]) -> list[int]:
         """How many ids each pre-token has; pre-tokens hold no special strings."""
-        return [len(self._fast.encode_ordinary(p)) for p in pieces]
+        return [len(self._fast.encode_ordinary(p) if len(p) < LONG_TEXT else self.encode(p)) for p in pieces]
 
 
 @lru_cache(maxsize=2)

@@ -71,9 +71,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the text that they decode to."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = word_bpe.encode_documents(_table(spark, data_dir, "documents"), tokenizer)
-    return word_bpe.decode_documents(encoded, tokenizer).select(
+    return word_bpe.round_trip(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

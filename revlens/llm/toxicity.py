@@ -13,9 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from revlens.llm.text_blocks import LOWER, Block, RangeHash, blocks, byte_values, runs
 from revlens.session import ensure_checkpoint_dir
@@ -162,35 +161,38 @@ def fit_toxicity(
     return FactorizationMachine(*fit_factors(len(kept), text, term, labelled, rank, steps, penalty), bucket_term)
 
 
-def _scored(rows: DataFrame, model: FactorizationMachine | None) -> DataFrame:
-    """Rows of (kept, text) as (kept, score)."""
+def toxicity_score(text: Column, model: FactorizationMachine | None) -> Column:
+    """The score of a text column, from 0 to 1; only the text goes through Python."""
     if model is None:
-        return rows.select("kept", F.lit(0.0).alias("score"))
-    shared = rows.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the fit's parameters
+        return F.lit(0.0)
+    shared = SparkSession.active().sparkContext.broadcast(model)  # its size is fixed by the fit's parameters
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for block in blocks(batch.column("text")):
-                text, bucket = block_terms(block)
-                term = shared.value.bucket_term[bucket]
-                known = term >= 0
-                scores[block.first : block.first + len(block)] = shared.value.score(len(block), text[known], term[known])
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(scores)], ["kept", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        for block in blocks(texts):
+            text, bucket = block_terms(block)
+            term = shared.value.bucket_term[bucket]
+            known = term >= 0
+            scores[block.first : block.first + len(block)] = shared.value.score(len(block), text[known], term[known])
+        return pa.array(scores)
 
-    return rows.mapInArrow(score, StructType([rows.schema["kept"], StructField("score", DoubleType())]))
+    return score(text)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine | None) -> DataFrame:
     """Per row ``doc_id`` and ``score`` from 0 to 1 over the whole text; only the text is an input.
 
     An empty or null text gets the score of a text without known terms; without a model all scores are 0.
+    Repeated rows are scored each.
     """
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("kept"), "text")
-    return _scored(rows, model).select(F.col("kept").alias("doc_id"), "score")
+    return documents.select(F.col("doc_id").cast("bigint"), toxicity_score(F.col("text"), model).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: FactorizationMachine | None, toxic_from: float = 0.3) -> DataFrame:
-    """The rows of ``documents`` that score below ``toxic_from``, with all their columns."""
-    rows = documents.select(F.struct("*").alias("kept"), "text")
-    return _scored(rows, model).where(F.col("score") < toxic_from).select("kept.*")
+    """The rows of ``documents`` that score below ``toxic_from``, with all their columns.
+
+    Repeated rows stay or go together; a null text counts as empty.
+    """
+    rows = documents.select(F.struct("*").alias("kept"), toxicity_score(F.col("text"), model).alias("score"))
+    return rows.where(F.col("score") < toxic_from).select("kept.*")

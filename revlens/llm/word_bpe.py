@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from revlens.llm.byte_bpe import byte_alphabet
 
-KNOWN_WORDS = 1 << 20
+KNOWN_BYTES = 32 << 20  # memory for words met before; beyond it the memory starts anew
 KNOWN_LENGTH = 64
+ENTRY_BYTES = 200  # what Python needs for a remembered word besides its characters
 IDS_AT_ONCE = 1 << 16
 NO_MERGE = 1 << 63
 
@@ -123,13 +124,16 @@ class TextEncoder:
         merges = [tuple(m) for m in model["merges"]]
         self.transducer = BpeTransducer(model["vocab"], merges, model["end_of_word_suffix"])
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def _word(self, word: str) -> bytes:
         ids = np.fromiter(self.transducer.encode(word.encode()), "<u4").tobytes()
         if len(word) <= KNOWN_LENGTH:
-            if len(self._known) >= KNOWN_WORDS:
+            if self._known_bytes > KNOWN_BYTES:
                 self._known.clear()
+                self._known_bytes = 0
             self._known[word] = ids
+            self._known_bytes += ENTRY_BYTES + len(word) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -188,41 +192,66 @@ class TextDecoder:
         return rest
 
 
-@lru_cache(maxsize=2)
-def _load(tokenizer: str) -> tuple[TextEncoder, TextDecoder]:
-    """One encoder and decoder per Python worker process and file."""
+def _spec(tokenizer: str) -> dict:
     with open(tokenizer, encoding="utf-8") as f:
-        spec = json.load(f)
-    return TextEncoder(spec), TextDecoder(spec)
+        return json.load(f)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """One encoder per Python worker process."""
+    return TextEncoder(_spec(tokenizer))
+
+
+@lru_cache(maxsize=1)
+def _decoder(tokenizer: str) -> TextDecoder:
+    """One decoder per Python worker process."""
+    return TextDecoder(_spec(tokenizer))
+
+
+def decode_ids(decoder: TextDecoder, ids: bytes) -> str:
+    """The text of little-endian unsigned 32-bit ids, decoded in portions."""
+    portions = range(0, len(ids), 4 * IDS_AT_ONCE)
+    parts = [decoder.push(np.frombuffer(ids[a : a + 4 * IDS_AT_ONCE], "<u4").tolist()) for a in portions]
+    return "".join([*parts, decoder.finish()])
 
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Per row ``doc_id`` and ``ids``, the text's token ids as little-endian unsigned 32-bit integers.
 
-    A null text is empty and has no ids. Other columns are not read.
+    A null text is empty and has no ids. Repeated rows are encoded each; other columns are not read.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = _load(tokenizer)
-        for batch in batches:
-            ids = pa.array([encoder.encode(t.as_py() or "") for t in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(tokenizer)
+        return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    return documents.select(F.col("doc_id").cast("bigint"), encode("text").alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Rows of :func:`encode_documents` with the ``text`` that their ids decode to."""
 
-    def decode_one(decoder: TextDecoder, ids: bytes) -> str:
-        portions = range(0, len(ids), 4 * IDS_AT_ONCE)
-        parts = [decoder.push(np.frombuffer(ids[a : a + 4 * IDS_AT_ONCE], "<u4").tolist()) for a in portions]
-        return "".join([*parts, decoder.finish()])
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        decoder = _decoder(tokenizer)
+        return pa.array((decode_ids(decoder, i.as_py() or b"") for i in ids), pa.string(), size=len(ids))
+
+    return encoded.select("doc_id", "ids", decode("ids").alias("text"))
+
+
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Encode documents and decode their ids again, in one pass: ``doc_id``, ``ids`` and ``text``.
+
+    Nulls and repeated rows are handled as in :func:`encode_documents`.
+    """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, decoder = _load(tokenizer)
-        for batch in batches:
-            texts = pa.array([decode_one(decoder, i.as_py() or b"") for i in batch.column("ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts], ["doc_id", "ids", "text"])
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, decoder = _encoder(tokenizer), _decoder(tokenizer)
+        ids = pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary(), size=len(texts))
+        decoded = pa.array((decode_ids(decoder, i.as_py()) for i in ids), pa.string(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
+    return documents.select(F.col("doc_id").cast("bigint"), both("text").alias("found")).select("doc_id", "found.*")

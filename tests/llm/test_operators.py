@@ -196,6 +196,14 @@ def test_tokens_are_those_of_the_library(documents, empty, rows, tmp_path):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+@pytest.mark.parametrize("text", ["\n" * 1_200_000 + "end", "a" + " " * 1_200_000, "x" * 1_200_000])
+def test_tokens_of_very_long_pieces(spark, text):
+    path = _tokenizer("byte_bpe_50k.json")
+    made = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    expected = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    assert token_counts.count_tokens(made, path).first().n_tokens == expected
+
+
 def test_packing_fills_sequences_without_gaps(documents, empty, rows):
     path = _tokenizer("byte_bpe_50k.json")
     places = defaultdict(list)
@@ -212,7 +220,7 @@ def test_packing_fills_sequences_without_gaps(documents, empty, rows):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_word_bpe_round_trip(documents, rows):
+def test_word_bpe_round_trip(documents, empty, rows):
     path = _tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     library.no_truncation()
@@ -222,6 +230,8 @@ def test_word_bpe_round_trip(documents, rows):
     ids = [library.encode(t or "", add_special_tokens=False).ids for _, t, *_ in rows]
     expected = Counter(digest(np.array(i, "<u4").tobytes(), library.decode(i, skip_special_tokens=False)) for i in ids)
     assert Counter(digest(r.ids, r.text) for r in found) == expected
+    assert sorted(word_bpe.round_trip(documents, path).collect(), key=repr) == sorted(found, key=repr)
+    assert word_bpe.round_trip(empty, path).count() == 0
 
 
 def test_quality_statistics_and_learned_rule(spark, documents, rows):
@@ -247,3 +257,17 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in scores)
     assert toxicity.fit_toxicity(empty, labels) is None
     assert toxicity.drop_toxic(made, model).count() == 300
+
+
+def test_toxicity_of_pairs_of_terms(spark):
+    """Each of four terms is as often clean as toxic; only which two stand together tells. No sum of weights can."""
+    rng = random.Random(3)
+    fill = [f"w{chr(97 + i)}{chr(97 + i)}" for i in range(26)]
+    toxic, clean = [("north", "plums"), ("south", "pears")], [("north", "pears"), ("south", "plums")]
+    marks = [*toxic, *clean, (), (), (), ()]
+    texts = [[*rng.choices(fill, k=8), *marks[i % 8]] for i in range(2400)]
+    made = spark.createDataFrame([(i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = made.selectExpr("doc_id", "int(doc_id % 8 < 2) AS toxic")
+    model = toxicity.fit_toxicity(made, labels.where("doc_id < 1600"))
+    scores = toxicity.score_toxicity(made.where("doc_id >= 1600"), model).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 8 < 2) for r in scores) > 0.97 * len(scores)
