@@ -47,12 +47,19 @@ class AppendResult:
     batch_path: str
 
 
-def ingest_into_store(candidates: DataFrame, store: ReviewStore) -> AppendResult:
-    """Append the enriched candidates the store does not hold yet; report the count."""
-    n, path = store.append(one_per_review_id(candidates))
+def append_and_report(candidates: DataFrame, store: ReviewStore) -> AppendResult:
+    """Append the candidates the store does not hold yet; their number is also written beside the batches."""
+    n, path = store.append(candidates)
+    report = store.spark.range(1).select(F.lit(n).cast("bigint").alias("appended"), F.lit(path).alias("batch_path"))
+    report.write.mode("append").json(f"{store.append_path}/reports")
     return AppendResult(n, path)
 
 
+def ingest_into_store(candidates: DataFrame, store: ReviewStore) -> AppendResult:
+    """Append the enriched candidates the store does not hold yet, one row per review id; report the count."""
+    return append_and_report(one_per_review_id(candidates), store)
+
+
 def _read_batch(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
@@ -83,8 +90,8 @@ def append_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play review rows whose id the store lacks, appended; the output is what was appended."""
     run = new_run_dir(spark, "append_new_reviews")
     store = _store(spark, data_dir, run)
-    n, path = store.append(landed.play_candidates(spark, data_dir))
-    return _read_batch(spark, path, STORE_FORM)
+    result = append_and_report(landed.play_candidates(spark, data_dir), store)
+    return _read_batch(spark, result.batch_path, STORE_FORM)
 
 
 def analyse_landed(enriched: DataFrame, out: str, as_of, by=("app_id",)) -> DataFrame:
@@ -193,10 +200,14 @@ def release_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_edited_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Play reviews that their authors have edited since, re-scored and taken over by the store."""
-    out = new_run_dir(spark, "refresh_edited_reviews")
-    return refresh.refresh_store(
-        read_table(spark, data_dir, "play_records"), read_table(spark, data_dir, "stored_reviews"), f"{out}/edits"
-    )
+    store = _store(spark, data_dir, new_run_dir(spark, "refresh_edited_reviews"))
+    return refresh.refresh_store(read_table(spark, data_dir, "play_records"), store)
+
+
+def backfill_review_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older store rows without app, category, language, sentiment or keywords, completed; returns the changed rows."""
+    store = _store(spark, data_dir, new_run_dir(spark, "backfill_review_store"))
+    return refresh.complete_store(store, landed.play_reviews(spark, data_dir), read_table(spark, data_dir, "apps"))
 
 
 def train_sentiment_classifier(reviews: DataFrame, labels: DataFrame, held_out_from, out: str) -> DataFrame:

@@ -13,11 +13,11 @@ from revlens.streaming import daily_alerts, ingest
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every landed table into a store seeded with ``stored_reviews``; return the appended rows."""
+    """Stream every landed table into a store seeded with ``stored_reviews``; return the added reviews."""
     run = new_run_dir(spark, "stream_ingest")
     store = ReviewStore(spark, f"{run}/store_appends", base=read_table(spark, data_dir, "stored_reviews"))
     ingest.run_stream_ingest(spark, data_dir, store, read_table(spark, data_dir, "apps"), f"{run}/checkpoints", params.AS_OF)
-    out = ingest.appended_reviews(store)
+    out = ingest.arrived_reviews(store)
     if out is None:
         return spark.createDataFrame([], ", ".join(f"{c} {schemas.REVIEW_TYPES[c]}" for c in schemas.ENRICHED_COLUMNS))
     return out

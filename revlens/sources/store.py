@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
+from revlens.sources.files import finished, write_once, written_once
+from revlens.sources.versions import VersionedTable
 
 # A JSON array whose elements are all strings (JSON whitespace allowed).
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -31,41 +34,16 @@ STORE_COLUMNS = [
 ]
 
 
-def finished(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders matching ``pattern`` whose write finished (Spark marked them with ``_SUCCESS``), in name order."""
-    sc = spark.sparkContext
-    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marker.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marker) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
-
-
-def write_once(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet under ``path`` unless an earlier attempt finished; return the finished folder.
-
-    Every attempt has a folder of its own, so what a failed one left behind is
-    never read, and nothing is deleted.
-    """
-    done = finished(df.sparkSession, f"{path}/attempt=*")
-    if done:
-        return done[0]
-    attempt = f"{path}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(attempt)
-    return attempt
-
-
-def written_once(spark: SparkSession, root: str, key: str) -> dict[str, str]:
-    """What :func:`write_once` finished in folders ``<key>=<value>`` of ``root``: value -> folder."""
-    found = {}
-    for folder in finished(spark, f"{root}/{key}=*/attempt=*"):
-        found.setdefault(folder.split("/")[-2].partition("=")[2], folder)
-    return found
+def is_keyword_list(json_text: Column) -> Column:
+    """Whether a stored value is a JSON list of strings; never null."""
+    parsed = F.from_json(json_text, "array<string>")
+    return F.coalesce(json_text.rlike(_JSON_STRING_LIST) & parsed.isNotNull(), F.lit(False))
 
 
 def keyword_list(json_text: Column) -> Column:
     """A stored JSON keyword list as ``array<string>``; anything else gives []."""
     parsed = F.from_json(json_text, "array<string>")
-    ok = json_text.isNotNull() & json_text.rlike(_JSON_STRING_LIST) & parsed.isNotNull()
-    return F.when(ok, parsed).otherwise(F.array().cast("array<string>"))
+    return F.when(is_keyword_list(json_text), parsed).otherwise(F.array().cast("array<string>"))
 
 
 def read_review_store(stored: DataFrame) -> DataFrame:
@@ -128,16 +106,23 @@ def write_review_table(reviews: DataFrame, path: str) -> None:
 
 
 class ReviewStore:
-    """An append-only review store: a base table plus appended batches.
+    """A review store: a base table, appended batches, and newer versions of reviews.
 
-    ``base`` is the existing store (any DataFrame with ``review_id``), and
-    ``append_path`` a shared folder where each append writes ``batch_id=<id>``.
+    ``base`` is the existing store (any DataFrame with ``review_id``), and ``append_path`` a shared
+    folder. Each append writes ``batch_id=<id>`` there. ``edits`` holds changed rows of the base,
+    ``arrivals`` the reviews that streams bring, each in all its versions.
     """
 
     def __init__(self, spark: SparkSession, append_path: str, base: DataFrame | None = None):
         self.spark = spark
         self.append_path = append_path.rstrip("/")
         self.base = base
+        self.edits = VersionedTable(spark, f"{self.append_path}/edits", base)
+        self.arrivals = VersionedTable(spark, f"{self.append_path}/arrivals")
+
+    def stored(self) -> DataFrame | None:
+        """The base table with every edit in place."""
+        return self.edits.rows()
 
     def appended(self, exclude_batch: str | None = None) -> DataFrame | None:
         """The rows of all finished appends, optionally without one batch; None if there are none."""
@@ -145,28 +130,25 @@ class ReviewStore:
         batches.pop(exclude_batch, None)
         return self.spark.read.parquet(*batches.values()) if batches else None
 
-    def review_ids(self, exclude_batch: str | None = None) -> DataFrame:
-        """Every review id the store holds, optionally ignoring one appended batch."""
-        held = [self.base, self.appended(exclude_batch)]
-        parts = [rows.select("review_id") for rows in held if rows is not None]
-        if not parts:
-            return self.spark.createDataFrame([], "review_id string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def new_rows(self, candidates: DataFrame, exclude_batch: str | None = None) -> DataFrame:
-        """Candidates whose review id the store lacks (exact match).
+    def lacking(self, candidates: DataFrame, *held: DataFrame | None) -> DataFrame:
+        """Candidates whose review id occurs in none of the tables ``held`` (exact match).
 
-        The store's ids are first reduced to those that are candidates (a
+        The tables' ids are first reduced to those that are candidates (a
         semi join: a small batch of candidates is broadcast and the store is
         only scanned, never shuffled), then candidates are anti-joined with
         that overlap.
         """
         wanted = candidates.select("review_id").distinct()
-        held = self.review_ids(exclude_batch).join(wanted, "review_id", "left_semi").distinct()
-        return candidates.join(held, "review_id", "left_anti").select(*candidates.columns)
+        parts = [rows.select("review_id").join(wanted, "review_id", "left_semi") for rows in held if rows is not None]
+        if not parts:
+            return candidates
+        found = reduce(DataFrame.unionByName, parts).distinct()
+        return candidates.join(found, "review_id", "left_anti").select(*candidates.columns)
+
+    def new_rows(self, candidates: DataFrame, exclude_batch: str | None = None) -> DataFrame:
+        """Candidates whose review id the store lacks; of streamed reviews, only the candidates' partitions are read."""
+        arrived = self.arrivals.look_up(candidates)
+        return self.lacking(candidates, self.base, self.appended(exclude_batch), arrived)
 
     def append(self, candidates: DataFrame, batch_id: str | None = None) -> tuple[int, str]:
         """Append the candidates the store lacks; return (rows appended, batch folder).

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, polarity
 from revlens.operators.trends import DAILY_COLUMNS, rolling_sentiment, sentiment_alerts
 from revlens.session import ensure_checkpoint_dir
-from revlens.sources.store import write_once, written_once
+from revlens.sources.files import write_once, written_once
 
 BY = ("app_id",)
 SUM_COLUMNS = ["_pol", "_rating", "review_count", "positive_count", "negative_count", "neutral_count"]

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from revlens import schemas
 from revlens.operators import labelled, refresh, releases, support, trends
 from revlens.plans import jobs
+from revlens.sources.store import ReviewStore
 
 UTC = dt.timezone.utc
 
@@ -67,14 +68,39 @@ def test_store_takes_over_edits_once(spark):
         record("r0", moment(72), 1, "a changed <i>second</i> text"), record("r1", moment(72), None, "the same text"),
         record("r3", moment(0), 1, "an older version of it"), record("new", moment(72), 1, "not in the store yet"),
     ], schemas.PLAY_RECORDS)
-    path = f"{tempfile.mkdtemp(prefix='revlens-test-')}/edits"
-    edits = refresh.refresh_store(records, stored, path).collect()
+    store = ReviewStore(spark, tempfile.mkdtemp(prefix="revlens-test-"), stored)
+    edits = refresh.refresh_store(records, store).collect()
     assert [(e.id, e.date, e.rating, e.old_rating, e.text, e.sentiment_label) for e in edits] == [
         (0, day(3), 1, 4, "a changed second text", "negative")]
-    store = {r.id: r for r in refresh.with_edits(stored, path).collect()}
-    assert store[0].text == "a changed second text" and store[0].keywords == '["changed","second","text"]'
-    assert {i: store[i] for i in (1, 2, 3)} == {r.id: r for r in stored.collect() if r.id}
-    assert refresh.refresh_store(records, stored, path).isEmpty()
+    now = {r.id: r for r in store.stored().collect()}
+    assert now[0].text == "a changed second text" and now[0].keywords == '["changed","second","text"]'
+    assert {i: now[i] for i in (1, 2, 3)} == {r.id: r for r in stored.collect() if r.id}
+    assert refresh.refresh_store(records, store).isEmpty()
+
+
+def test_older_rows_are_completed_once(spark):
+    whole = ("r0", "a", "tools", "English", "neutral", 0.5, '["kept"]')
+    rows = [
+        (0, *whole), (1, "r1", None, None, None, None, None, None), (2, "r2", "a", "uncategorized", "German", "positive", None, "[]"),
+        (3, "r3", None, "games", "English", "negative", 0.9, "not json"), (4, "r4", "unknown", None, "English", "neutral", 0.1, "[]"),
+    ]
+    stored = spark.createDataFrame(
+        rows, "id long, review_id string, app_id string, category string, language string, sentiment_label string, "
+        "sentiment_score double, keywords string",
+    ).selectExpr("*", "1 rating", "'the <b>battery</b> drains' text")
+    landed = spark.createDataFrame([("r1", "a"), ("r2", "b")], "review_id string, app_id string")
+    apps = spark.createDataFrame([("a", "tools"), ("b", "games")], "app_id string, category string")
+    store = ReviewStore(spark, tempfile.mkdtemp(prefix="revlens-test-"), stored)
+    found = {r.id: tuple(r)[2:] for r in refresh.complete_store(store, landed, apps).collect()}
+    words = ["battery", "drains"]
+    assert found == {
+        1: ("a", "tools", "English", "negative", 0.85, words),
+        2: ("a", "tools", "German", "positive", None, []),
+        3: (None, "games", "English", "negative", 0.9, words),
+    }
+    assert refresh.complete_store(store, landed, apps).isEmpty()
+    now = {r.id: r for r in store.stored().collect()}
+    assert now[1].keywords == '["battery","drains"]' and now[0] == {r.id: r for r in stored.collect()}[0] and len(now) == 5
 
 
 def test_backtest_repeats_the_forecast_at_every_cutoff(spark):

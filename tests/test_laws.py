@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revlens.operators import issues, trends
-from revlens.plans import landed_queries, store_queries
+from revlens.plans import jobs, landed_queries, store_queries
 from revlens.sources.store import ReviewStore
 from revlens.sources.tables import read_table
 from revlens.streaming import daily_alerts, ingest
@@ -44,10 +44,10 @@ def test_stream_ingest_restart_neither_loses_nor_repeats(spark, sf001):
     apps = read_table(spark, sf001, "apps")
     store = ReviewStore(spark, f"{run}/appends", base=read_table(spark, sf001, "stored_reviews"))
     ingest.run_stream_ingest(spark, sf001, store, apps, f"{run}/checkpoints", "2026-06-30")
-    first = rows(ingest.appended_reviews(store))
+    first = rows(ingest.arrived_reviews(store))
     # A restart on the same checkpoints finds nothing new to process.
     ingest.run_stream_ingest(spark, sf001, store, apps, f"{run}/checkpoints", "2026-06-30")
-    assert rows(ingest.appended_reviews(store)) == first
+    assert rows(ingest.arrived_reviews(store)) == first
 
 
 def test_stream_daily_alerts_restart_and_alert_table(spark, sf001):
@@ -137,5 +137,46 @@ def test_continuous_ingest_matches_run_once(spark, sf001):
                     q.stop()
         else:
             ingest.run_stream_ingest(spark, sf001, store, apps, f"{run}/cp", "2026-06-30")
-        runs.append(rows(ingest.appended_reviews(store).drop("ingest_seq")))
+        runs.append(rows(ingest.arrived_reviews(store).drop("ingest_seq")))
     assert runs[0] == runs[1] and len(runs[0]) > 0
+
+
+def test_stream_ingest_over_many_batches_equals_batch(spark, sf001):
+    """Versions of a review that land in different files, in any order, leave what one run over all of them leaves."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    landing = tempfile.mkdtemp(prefix="revlens-landing-")
+    for table in ("play_records", "appstore_pages", "csv_uploads", "mailboxes"):
+        landed = pq.read_table(f"{sf001}/{table}.parquet")
+        order = sorted(range(landed.num_rows), key=lambda i: (i * 7919) % landed.num_rows)
+        for k in range(3):
+            pq.write_table(landed.take(pa.array(order[k::3], pa.int64())), f"{landing}/{table}-{k}.parquet")
+            os.utime(f"{landing}/{table}-{k}.parquet", (k + 1, k + 1))
+    store = ReviewStore(spark, f"{landing}/store", base=read_table(spark, sf001, "stored_reviews"))
+    apps = read_table(spark, sf001, "apps")
+    ingest.run_stream_ingest(spark, landing, store, apps, f"{landing}/checkpoints", "2026-06-30", files_per_trigger=1)
+    batch = jobs.ingest_reviews_batch(spark, sf001).drop("ingest_seq")
+    assert rows(ingest.arrived_reviews(store).drop("ingest_seq")) == rows(batch)
+    assert store.new_rows(batch).isEmpty()
+
+
+def test_edit_in_a_later_batch_replaces_or_removes_the_review(spark):
+    from revlens import schemas
+
+    at = lambda day: dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+    record = lambda day, review, text: (day, at(day), "a", "us", "en", 0, review, "n", at(day), 5, text, 0, None, None, None)
+    landing = tempfile.mkdtemp(prefix="revlens-landing-")
+    store = ReviewStore(spark, f"{landing}/store")
+    apps = spark.createDataFrame([], schemas.APPS)
+    batches = [  # made-up reviews, landed on three days
+        [record(1, "edited", "the very first text"), record(2, "gone", "a text that will be cut")],
+        [record(3, "copy", "the very first text")],
+        [record(4, "edited", "a wholly new text"), record(5, "gone", "short")],
+    ]
+    for epoch, batch in enumerate(batches):
+        ingest.micro_batch_writer("play", store, apps, "2026-06-30")(spark.createDataFrame(batch, schemas.PLAY_RECORDS), epoch)
+    found = {r.review_id: r.text for r in ingest.arrived_reviews(store).collect()}
+    assert found == {"edited": "a wholly new text", "copy": "the very first text"}
