@@ -34,16 +34,25 @@ def list_reviews(
     limit: int = 500,
     offset: int = 0,
     order: str = "id",
+    after: tuple | None = None,
 ) -> DataFrame:
-    """One page of matching rows, newest first (date, then ``order`` descending)."""
+    """One page of matching rows, newest first (date, then ``order`` descending).
+
+    ``after`` is the (date, ``order``) of the last row seen and starts the page behind it. The scan skips
+    newer rows by their dates, so a deep page costs no more than the first; an ``offset`` sorts all before it.
+    """
     f = filter_reviews(
         reviews,
         sources=None if source is None else [source],
         sentiments=None if sentiment is None else [sentiment],
         min_rating=min_rating if min_rating and min_rating > 1 else None,
     )
+    if after is not None:
+        date, last = after
+        f = f.where((F.col("date") <= date) & ((F.col("date") < date) | (F.col(order) < last)))
     keys = [F.col("date").desc(), F.col(order).desc()]
-    page = f.orderBy(*keys).offset(offset).limit(limit)
+    page = f.orderBy(*keys)
+    page = (page.offset(offset) if offset else page).limit(limit)
     # The page holds at most ``limit`` rows, so numbering it in one task is cheap.
     return page.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int"))
 

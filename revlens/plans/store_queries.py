@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from revlens.functions.language import language_first_match, language_last_match
 from revlens.functions.segments import segment
 from revlens.functions.text import clean_text, keywords_leading as leading_tokens, keywords_simple as simple_keywords
-from revlens.operators import browse, inference, issues, keyphrases, labelled, roi, sentiment, summary, trends
+from revlens.operators import browse, inference, issues, keyphrases, labelled, reports, roi, sentiment, summary, trends
 from revlens.operators.prepare import dedupe_reviews as dedupe
-from revlens.operators.reports import range_report
 from revlens.plans import params
+from revlens.session import output_root
+from revlens.sources.index import ReviewIndex, fingerprint
 from revlens.sources.store import read_review_store as typed_store
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, table_path
 
 
 def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_reviews")
 
 
+def indexed(spark: SparkSession, data_dir: str) -> ReviewIndex:
+    """The store's indexed copy under the session's output folder, made at first use and again when the store changes."""
+    source = table_path(data_dir, "stored_reviews")
+    return ReviewIndex(spark, f"{output_root(spark)}/revlens/index/{fingerprint(spark, source)}").build(stored(spark, data_dir))
+
+
 # --- projections and enrichment -------------------------------------------------
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,15 +277,15 @@ def filter_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored reviews whose text mentions 'crash', ignoring case."""
-    f = browse.search_reviews(stored(spark, data_dir), params.SEARCH_QUERY)
+    """Stored reviews whose text mentions 'crash', ignoring case; skips files that cannot hold the word."""
+    f = browse.search_reviews(indexed(spark, data_dir).candidates(params.SEARCH_QUERY), params.SEARCH_QUERY)
     return f.select("id", "review_id", "app_id", "date", "text")
 
 
 def review_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored reviews for the review ids that appear in model outputs."""
+    """Stored reviews for the review ids that appear in model outputs; reads only the partitions of these ids."""
     requested = read_table(spark, data_dir, "model_outputs").select("review_id")
-    found = browse.reviews_by_id(typed_store(stored(spark, data_dir)), requested)
+    found = typed_store(indexed(spark, data_dir).look_up(requested))
     return found.select(
         "ingest_seq", "review_id", "app_id", "source", "date", "rating", "text", "sentiment_label", "sentiment_score"
     )
@@ -310,23 +317,24 @@ def segment_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- range report ----------------------------------------------------------------------
 
-def _report(spark, data_dir):
-    return range_report(stored(spark, data_dir), params.REPORT_FROM, params.REPORT_TO, params.AS_OF)
+def _report_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_scope(stored(spark, data_dir), params.REPORT_FROM, params.REPORT_TO)
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of the Q2 2026 report per app, recomputed from in-range rows."""
-    return _report(spark, data_dir)[0]
+    return reports.report_summary(_report_scope(spark, data_dir))
 
 
 def report_issue_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five Critical and Moderate issues of the Q2 2026 report per app."""
-    return _report(spark, data_dir)[1]
+    return reports.scope_issue_table(_report_scope(spark, data_dir), params.AS_OF)
 
 
 def report_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered rule-based actions of the Q2 2026 report per app."""
-    return _report(spark, data_dir)[2]
+    scope = _report_scope(spark, data_dir)
+    return reports.report_recommendations(reports.report_summary(scope), reports.scope_issue_table(scope, params.AS_OF))
 
 
 # --- model inference ---------------------------------------------------------------------

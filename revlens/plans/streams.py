@@ -28,4 +28,4 @@ def stream_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_daily_alerts")
     stream = ingest.landed_stream(spark, data_dir, "stored_reviews")
     daily_alerts.run_daily_alerts(stream, run, f"{run}/checkpoint")
-    return daily_alerts.latest_version(spark, f"{run}/daily")
+    return daily_alerts.daily_table(spark, run)

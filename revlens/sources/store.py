@@ -13,11 +13,11 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
-from revlens.sources.files import finished, write_once, written_once
+from revlens.sources.files import finished, folders, write_once, written_once
 from revlens.sources.versions import VersionedTable
 
 # A JSON array whose elements are all strings (JSON whitespace allowed).
@@ -192,8 +192,8 @@ def _snapshot_rows(issues: DataFrame) -> DataFrame:
 def write_issue_snapshot(issues: DataFrame, snapshot_path: str) -> str | None:
     """Replace the stored issue snapshot of every app present in ``issues``.
 
-    The rows go to a new ``version=<n>`` folder, partitioned by app. Files of
-    other apps stay as they are, and readers take each app's newest version. An
+    The rows go to a new ``version=<n>`` folder, partitioned by app, and a new
+    manifest names it for these apps. Other apps keep their folders. An
     empty input writes no version. Quotes are cut to 500 characters. Returns
     the new version folder, if any.
     """
@@ -201,17 +201,25 @@ def write_issue_snapshot(issues: DataFrame, snapshot_path: str) -> str | None:
     new = _snapshot_rows(issues).checkpoint()
     if new.isEmpty():
         return None
-    version = f"{snapshot_path.rstrip('/')}/version={time.time_ns():020d}"
+    root, number = snapshot_path.rstrip("/"), f"{time.time_ns():020d}"
+    version = f"{root}/version={number}"
     new.withColumn("app", F.col("app_id")).repartition("app").write.partitionBy("app").parquet(version)
+    current = _current_folders(issues.sparkSession, root)
+    current |= {folder.rpartition("/")[2]: folder for folder in folders(issues.sparkSession, f"{version}/app=*")}
+    manifest = issues.sparkSession.createDataFrame(sorted(current.items()), "app string, folder string")
+    manifest.coalesce(1).write.parquet(f"{root}/current/manifest={number}")
     return version
 
 
+def _current_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of every app's newest snapshot, from the newest manifest: one short entry per app."""
+    manifests = finished(spark, f"{root}/current/manifest=*")
+    return {r["app"]: r["folder"] for r in spark.read.parquet(manifests[-1]).collect()} if manifests else {}
+
+
 def read_issue_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    """The current issue snapshot: every app's rows of its newest finished version."""
-    root = snapshot_path.rstrip("/")
-    versions = finished(spark, f"{root}/version=*")
-    if not versions:
+    """The current issue snapshot: every app's newest rows. Older versions are not opened."""
+    current = _current_folders(spark, snapshot_path.rstrip("/"))
+    if not current:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    rows = spark.read.option("basePath", root).parquet(*versions)
-    newest = F.max("version").over(Window.partitionBy("app_id"))
-    return rows.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(*current.values()).select(*SNAPSHOT_COLUMNS)

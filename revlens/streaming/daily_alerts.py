@@ -1,13 +1,12 @@
 """Streaming daily sentiment with alerts re-evaluated after every micro-batch.
 
 Reviews stream in; a stateful streaming aggregation keeps per (group, date)
-sums and counts, emitted in update mode. Each micro-batch upserts the changed
-days into the daily table (written as a new version per epoch), recomputes the
-rolling mean and the alerts over the daily table, and writes both. Sums of
-integers make the result independent of batch boundaries and arrival order; a
-late review updates its own day. Versions are keyed by epoch and written
-once, so a retried epoch reuses its committed version and a restart resumes
-from the checkpoint.
+sums and counts, emitted in update mode. Each micro-batch writes the days it
+changed to a log of versions, which is folded together now and then, so its
+output does not grow with the table. The daily table is read from there, and
+the alerts are computed anew. Sums of integers make the result independent of
+batch boundaries and arrival order; a late review updates its own day. Writes
+are named by epoch and happen once, so a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 
 from revlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, polarity
 from revlens.operators.trends import DAILY_COLUMNS, rolling_sentiment, sentiment_alerts
-from revlens.session import ensure_checkpoint_dir
 from revlens.sources.files import write_once, written_once
+from revlens.sources.versions import VersionedTable
 
 BY = ("app_id",)
-SUM_COLUMNS = ["_pol", "_rating", "review_count", "positive_count", "negative_count", "neutral_count"]
 
 
 def daily_sums(reviews: DataFrame, by: Sequence[str] = BY, extra: Sequence[str] = ()) -> DataFrame:
@@ -54,27 +52,32 @@ def daily_from_sums(sums: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return rolling_sentiment(d, by).select(*by, *DAILY_COLUMNS)
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest finished ``epoch=<n>`` version under ``path``, which may be none; optionally of those before one."""
-    versions = {int(n): folder for n, folder in written_once(spark, path, "epoch").items() if before is None or int(n) < before}
+def _days(spark: SparkSession, out: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out}/days", key="day", buckets=1)
+
+
+def daily_table(spark: SparkSession, out: str, by: Sequence[str] = BY) -> DataFrame | None:
+    """The daily table of everything received so far; None before the first batch."""
+    sums = _days(spark, out).rows()
+    return None if sums is None else daily_from_sums(sums, by)
+
+
+def current_alerts(spark: SparkSession, out: str) -> DataFrame | None:
+    """The alerts after the newest batch; None before the first one."""
+    versions = {int(n): folder for n, folder in written_once(spark, f"{out}/alerts", "epoch").items()}
     return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
-def upsert_writer(out: str, by: Sequence[str] = BY, threshold: float = -0.3):
-    """The ``foreachBatch`` function: upsert changed days, then rewrite rolling mean and alerts."""
+def upsert_writer(out: str, by: Sequence[str] = BY, threshold: float = -0.3, compact_after: int = 20):
+    """The ``foreachBatch`` function: write the changed days, then the alerts; every ``compact_after`` batches fold the log."""
 
     def write(changed: DataFrame, epoch_id: int) -> None:
         spark = changed.sparkSession
-        ensure_checkpoint_dir(spark)
-        changed = changed.checkpoint()  # feeds both branches below
-        state = latest_version(spark, f"{out}/sums", before=epoch_id)
-        keys = [*by, "date"]
-        merged = changed if state is None else state.join(
-            changed.select(*keys), [state[k].eqNullSafe(changed[k]) for k in keys], "left_anti"
-        ).unionByName(changed)
-        sums = spark.read.parquet(write_once(merged, f"{out}/sums/epoch={epoch_id}"))
-        daily = spark.read.parquet(write_once(daily_from_sums(sums, by), f"{out}/daily/epoch={epoch_id}"))
-        write_once(sentiment_alerts(daily, threshold, by), f"{out}/alerts/epoch={epoch_id}")
+        days = _days(spark, out)
+        days.write(changed.withColumn("day", F.to_json(F.struct(*by, "date"))), f"{epoch_id:012d}", F.lit(epoch_id))
+        if epoch_id % compact_after == compact_after - 1:
+            days.compact()
+        write_once(sentiment_alerts(daily_table(spark, out, by), threshold, by), f"{out}/alerts/epoch={epoch_id}")
 
     return write
 

@@ -57,6 +57,9 @@ def test_issue_snapshot_replaces_only_present_apps(spark):
     write_issue_snapshot(spark.createDataFrame([("a", "sync", "Low", 1, 0, 0.1, "s")], cols), path)
     got = {(r.app_id, r.issue_keyword) for r in read_issue_snapshot(spark, path).collect()}
     assert got == {("a", "sync"), ("b", "login"), (None, "ads")}
+    # Reading opens one folder per app.
+    opened = {f.rpartition("/")[0] for f in read_issue_snapshot(spark, path).inputFiles()}
+    assert len(opened) == 3
     write_issue_snapshot(spark.createDataFrame([], cols), path)
     assert {(r.app_id, r.issue_keyword) for r in read_issue_snapshot(spark, path).collect()} == got
 
@@ -66,10 +69,10 @@ def test_issue_snapshot_leaves_files_of_other_apps_alone(spark):
     cols = "app_id string, issue string, priority string, frequency bigint, recent_count bigint, " \
            "avg_sentiment_score double, sample_quote string"
     write_issue_snapshot(spark.createDataFrame([(a, "x", "Low", 1, 0, 0.1, "s") for a in ("1", "b", None)], cols), path)
-    before = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    before = {p: p.stat().st_mtime_ns for p in Path(path).glob("version=*/**/*.parquet")}
     assert {p.parent.name for p in before} == {"app=1", "app=b", "app=__HIVE_DEFAULT_PARTITION__"}
     write_issue_snapshot(spark.createDataFrame([(None, "y", "Low", 1, 0, 0.1, "s")], cols), path)
-    added = set(Path(path).rglob("*.parquet")) - set(before)
+    added = set(Path(path).glob("version=*/**/*.parquet")) - set(before)
     assert {p.parent.name for p in added} == {"app=__HIVE_DEFAULT_PARTITION__"}
     assert all(p.stat().st_mtime_ns == t for p, t in before.items())
     assert {tuple(r)[:2] for r in read_issue_snapshot(spark, path).collect()} == {("1", "x"), ("b", "x"), (None, "y")}
@@ -90,13 +93,13 @@ def test_alerts_can_clear(spark):
 
     def sums(polarity):
         rows = [("a", dt.date(2026, 1, d), polarity, 3, 1, int(polarity > 0), int(polarity < 0), 0) for d in (1, 2, 3)]
-        return spark.createDataFrame(rows, ["app_id", "date", *daily_alerts.SUM_COLUMNS])
+        return spark.createDataFrame(rows, "app_id string, date date, _pol bigint, _rating bigint, review_count bigint, positive_count bigint, negative_count bigint, neutral_count bigint")
 
     write(sums(-1), 0)
-    assert daily_alerts.latest_version(spark, f"{out}/alerts").count() == 1
+    assert daily_alerts.current_alerts(spark, out).count() == 1
     write(sums(1), 1)
-    assert daily_alerts.latest_version(spark, f"{out}/alerts").count() == 0
-    assert daily_alerts.latest_version(spark, f"{out}/daily").count() == 3
+    assert daily_alerts.current_alerts(spark, out).count() == 0
+    assert daily_alerts.daily_table(spark, out).count() == 3
 
 
 def test_csv_export_round_trip(spark):

@@ -55,10 +55,10 @@ def test_stream_daily_alerts_restart_and_alert_table(spark, sf001):
     stream = ingest.landed_stream(spark, sf001, "stored_reviews")
     daily_alerts.run_daily_alerts(stream, run, f"{run}/checkpoint")
     daily_alerts.run_daily_alerts(ingest.landed_stream(spark, sf001, "stored_reviews"), run, f"{run}/checkpoint")
-    final = daily_alerts.latest_version(spark, f"{run}/daily")
+    final = daily_alerts.daily_table(spark, run)
     batch = store_queries.daily_sentiment(spark, sf001)
     assert final.count() == batch.count()
-    alerts = daily_alerts.latest_version(spark, f"{run}/alerts")
+    alerts = daily_alerts.current_alerts(spark, run)
     assert rows(alerts) == rows(trends.sentiment_alerts(batch))
 
 
@@ -99,8 +99,8 @@ def test_daily_alerts_over_many_batches_equal_batch(spark, sf001):
         pq.write_table(table.take(order[k::3]), f"{landing}/stored_reviews-{k}.parquet")
     out = tempfile.mkdtemp(prefix="revlens-daily-many-")
     daily_alerts.run_daily_alerts(ingest.landed_stream(spark, landing, "stored_reviews", files_per_trigger=1), out, f"{out}/checkpoint")
-    epochs = spark.read.parquet(f"{out}/daily").select("epoch").distinct().count()
-    final = daily_alerts.latest_version(spark, f"{out}/daily")
+    written = spark.read.parquet(f"{out}/days/log").groupBy("write").count().collect()
+    final = daily_alerts.daily_table(spark, out)
     batch = store_queries.daily_sentiment(spark, sf001)
 
     def norm(d):
@@ -108,7 +108,10 @@ def test_daily_alerts_over_many_batches_equal_batch(spark, sf001):
                        round(r.avg_sentiment, 9), round(r.avg_rating, 9), round(r.rolling_sentiment, 9))
                       for r in d.collect())
 
-    assert epochs == 3
+    # Every batch writes the days that it changed and no others.
+    files = [pq.read_table(f"{landing}/stored_reviews-{k}.parquet").to_pandas() for k in range(3)]
+    changed = [f.groupby(["app_id", "date"], dropna=False).ngroups for f in files]
+    assert sorted(r["count"] for r in written) == sorted(changed)
     assert norm(final) == norm(batch)
 
 
@@ -116,7 +119,7 @@ def test_daily_alerts_with_watermark_keep_in_time_reviews(spark, sf001):
     out = tempfile.mkdtemp(prefix="revlens-daily-wm-")
     stream = ingest.landed_stream(spark, sf001, "stored_reviews")
     daily_alerts.start_daily_alerts(stream, out, f"{out}/checkpoint", watermark_days=3650).awaitTermination()
-    final = daily_alerts.latest_version(spark, f"{out}/daily")
+    final = daily_alerts.daily_table(spark, out)
     batch = store_queries.daily_sentiment(spark, sf001)
     assert rows(final.select("app_id", "date", "review_count")) == rows(batch.select("app_id", "date", "review_count"))
 

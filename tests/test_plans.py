@@ -81,3 +81,26 @@ def test_issue_matching_shuffles_no_review_text(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "FileScan" not in plan
     assert "text" not in matches.columns
+
+
+def test_later_pages_start_behind_the_last_row_seen(spark, sf001):
+    from revlens.operators import browse
+
+    reviews = store_queries.stored(spark, sf001)
+    page, after = [], None
+    for _ in range(4):
+        rows = browse.list_reviews(reviews, "Google Play", limit=7, after=after).collect()
+        page += [r.id for r in rows]
+        after = (rows[-1].date, rows[-1].id)
+    assert page == [r.id for r in browse.list_reviews(reviews, "Google Play", limit=28).collect()]
+    assert page[14:21] == [r.id for r in browse.list_reviews(reviews, "Google Play", limit=7, offset=14).collect()]
+    assert "LessThanOrEqual(date," in plan_of(browse.list_reviews(reviews, limit=7, after=after))
+
+
+def test_recommendations_scan_the_store_at_most_twice(spark, sf001):
+    """The checkpoints of the plan leave two jobs that read the store."""
+    from revlens.operators import reports
+
+    scope = store_queries._report_scope(spark, sf001)
+    assert "FileScan" not in plan_of(reports.report_summary(scope))
+    assert "FileScan" not in plan_of(reports.scope_issue_table(scope, "2026-06-30"))
