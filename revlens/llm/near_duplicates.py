@@ -4,7 +4,8 @@ Two sets at that similarity differ in at most a quarter of the smaller one's siz
 shingles dealt into partitions by hash, sets of a similar size agree on some partition, or on some
 subset of a partition's parts. Every set gives one signature per such choice; documents without a
 signature in common are never compared. Sets in a band of sizes share a scheme; those near the end
-of a band also use the next one's.
+of a band also use the next one's. Of its single partitions, a large set needs only some in an order
+common to all sets: it takes those with the rarest content in the table, which shared lines are not.
 
 Groups with a common signature are compared with a few leaders at a time and not pair by pair.
 Members found to be connected already need no further test, so a group of any number of near
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.key_exchange import contains, deal, shared_keys, tasks_for, with_answers
+from revlens.llm.key_exchange import contains, deal, shared_keys, tasks_for
 from revlens.llm.text_blocks import LOWER, RangeHash, blocks, byte_values, mix, words
 from revlens.session import ensure_checkpoint_dir
 
@@ -45,14 +46,14 @@ def _bands() -> np.ndarray:
     return np.array(starts)
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """Distinct signatures of a set, given as sorted distinct hashes.
+def signatures(shingles: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Groups of distinct signatures of a set, given as sorted distinct hashes, and how many of each group it needs.
 
-    Linked sets always share one.
+    Linked sets share a signature in some group among the first ones needed, in any order common to all sets.
     """
     size = len(shingles)
     if size < 4:
-        return np.zeros(0, np.uint64)  # linked only with equal sets
+        return []  # linked only with equal sets
     allowed = size // 4
     band = int(np.searchsorted(_bands(), size, side="right"))
     found = []
@@ -63,7 +64,8 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         if largest <= SMALL:
             # Of the first common shingles, three rank among the first allowed + 3 of either set.
             first = mix(shingles[: allowed + 3] + salt)
-            found.append(mix(first[list(combinations(range(len(first)), 3))].sum(axis=1)))
+            names = np.unique(mix(first[list(combinations(range(len(first)), 3))].sum(axis=1)))
+            found.append((names, len(names)))
             continue
         place, value = mix(shingles ^ salt), mix(shingles + salt)
         if largest <= MIDDLE:
@@ -74,18 +76,28 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             np.add.at(sums, cell, value)
             joined = sums.reshape(n, 5) @ _SUBSETS + np.arange(10, dtype=np.uint64)
             filled = counts.reshape(n, 5) @ _SUBSETS.astype(np.int64) > 0
-            found.append(mix(joined[filled]))
             # Sets that agree on empty parts need a shingle too: the first common one is among these of either.
             empty = mix(np.flatnonzero(~filled).astype(np.uint64) + np.uint64(1))
-            found.append(mix(value[: allowed + 1] + empty[:, None]).ravel())
+            names = np.unique(np.concatenate([mix(joined[filled]), mix(value[: allowed + 1] + empty[:, None]).ravel()]))
+            found.append((names, len(names)))
             continue
-        # Each difference spoils one partition, so of the fullest ones in a common order one agrees.
+        # Each difference spoils one partition, so of the first ones in a common order one agrees.
         part = ((place >> np.uint64(8)) % np.uint64(largest // 3)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         heads = np.flatnonzero(np.diff(part[order], prepend=-1))
-        names = mix(np.add.reduceat(value[order], heads))
-        counts = np.diff(np.append(heads, size))
-        found.append(names[np.lexsort((names, -counts))[: allowed + 1]])
+        found.append((np.unique(mix(np.add.reduceat(value[order], heads))), allowed + 1))
+    return found
+
+
+def chosen_signatures(shingles: np.ndarray, shared: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The signatures that a set needs and shares; ``copies`` counts the sorted keys ``shared`` in the whole table."""
+    found = [np.zeros(0, np.uint64)]
+    for names, needed in signatures(shingles):
+        times = np.ones(len(names), np.int64)
+        known = contains(shared, names)
+        times[known] = copies[np.searchsorted(shared, names[known])]
+        first = np.lexsort((names, times))[:needed]
+        found.append(names[first[times[first] > 1]])
     return np.unique(np.concatenate(found))
 
 
@@ -114,19 +126,21 @@ def _set_signatures(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     for shingles in shingle_sets(texts):
         if (name := set_name(shingles)) not in seen:
             seen.add(name)
-            yield signatures(shingles)
+            yield np.concatenate([np.zeros(0, np.uint64), *(names for names, _ in signatures(shingles))])
 
 
-def _described(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
+def _described(key, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """All rows of a portion; the first of each set with shared signatures carries what a comparison needs."""
+    keys = answers["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared, copies = keys[order], answers["copies"].to_numpy()[order]
     seen: set[int] = set()
     columns: list[list] = [[], [], [], [], []]
     for shingles in shingle_sets(docs["text"]):
         name, found = set_name(shingles), (None, None, None)
         if name is not None and name not in seen:
             seen.add(name)
-            own = signatures(shingles)
-            own = own[contains(shared, own)]
+            own = chosen_signatures(shingles, shared, copies)
             if len(own):
                 found = own.view(np.int64), sketch(shingles).tobytes(), shingles.tobytes()
         for column, value in zip(columns, (len(shingles), name, *found)):
@@ -138,14 +152,16 @@ def _described(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """How many of a set's hashes lie in each of ``CELLS`` equal ranges."""
-    return np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+    """A set's size in four bytes, and how many of its hashes, up to 255, lie in each of ``CELLS`` equal ranges."""
+    counts = np.bincount((shingles >> np.uint64(57)).astype(np.int64), minlength=CELLS)
+    return np.concatenate([np.array([len(shingles)], "<u4").view(np.uint8), np.minimum(counts, 255).astype(np.uint8)])
 
 
 def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """False only for sketches of sets that differ in more elements than linked ones can."""
-    a, b = a.astype(np.int64), b.astype(np.int64)
-    return (100 + percent) * np.abs(a - b).sum() <= (100 - percent) * (a.sum() + b.sum())
+    size = int(a[:4].view("<u4")[0]) + int(b[:4].view("<u4")[0])
+    apart = int(np.abs(a[4:].astype(np.int16) - b[4:]).sum())
+    return (100 + percent) * apart <= (100 - percent) * size
 
 
 def link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -189,8 +205,8 @@ def connect(links: DataFrame) -> DataFrame:
 
 def _components(candidates: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all sets that link with another one; ``candidates`` can hold copies of a set."""
-    members = candidates.select("node", "signatures").dropDuplicates(["node"])
-    members = members.select(F.explode("signatures").alias("signature"), "node")
+    members = candidates.select("node", "n_shingles", "signatures").dropDuplicates(["node"])
+    members = members.select(F.explode("signatures").alias("signature"), "node", F.col("n_shingles").alias("size"))
     links = candidates.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     labels = connect(links)
     leaders_at_once = 1
@@ -201,12 +217,15 @@ def _components(candidates: DataFrame, percent: int) -> DataFrame:
         if members.isEmpty():
             return labels
         slot = F.pmod(F.xxhash64("node"), F.lit(leaders_at_once)).alias("slot")
-        leaders = members.groupBy("signature", slot).agg(F.min(F.struct("node", "component")).alias("leader"))
-        leaders = leaders.select("signature", F.col("leader.node").alias("leader"), F.col("leader.component").alias("of"))
-        pairs = members.join(leaders, "signature").where("component != of")
+        leaders = members.groupBy("signature", slot).agg(F.min(F.struct("node", "component", "size")).alias("leader"))
+        leaders = leaders.select(
+            "signature", F.col("leader.node").alias("leader"), F.col("leader.component").alias("of"), F.col("leader.size").alias("leads")
+        )
+        near_size = 100 * F.least("size", "leads") >= percent * F.greatest("size", "leads")
+        pairs = members.join(leaders, "signature").where(near_size & (F.col("component") != F.col("of")))
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         # Sketches settle most pairs that merely have a signature in common; the rest compare whole sets.
-        near = _test(pairs.checkpoint(), candidates, "sketch", may_link, np.uint32, percent)
+        near = _test(pairs.checkpoint(), candidates, "sketch", may_link, np.uint8, percent)
         new = _test(near, candidates, "shingles", link, np.uint64, percent)
         if not new.isEmpty():
             links = links.union(new)
@@ -234,7 +253,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     tasks = tasks_for(texts)
     dealt = deal(texts, tasks)
     shared = shared_keys(dealt, tasks, _set_signatures)
-    described = with_answers(dealt, shared, _described, DESCRIBED).checkpoint()
+    described = dealt.groupBy("portion").cogroup(shared.groupBy("portion")).applyInArrow(_described, DESCRIBED).checkpoint()
     labels = _components(described.where("signatures IS NOT NULL"), percent)
     named = described.select("row", "doc_id", "n_shingles", "node").join(labels, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))

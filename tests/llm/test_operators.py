@@ -145,6 +145,43 @@ def test_near_duplicates(documents, empty, rows):
     assert near_duplicates.drop_near_duplicates(documents).count() == len(rows) - 4
 
 
+def test_near_duplicates_are_those_of_all_pairs(spark):
+    """Sets of all size bands, with lines that many unrelated documents share."""
+    rng = random.Random(8)
+    say = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    lines = [say(20) for _ in range(3)]
+    texts = []
+    for i in range(90):
+        words = say(rng.choice([3, 9, 25, 70, 110, 300, 900]))
+        if i % 2:
+            words += rng.choice(lines)
+        for _ in range(rng.choice([1, 2, 4])):
+            texts.append(" ".join(words))
+            changes = rng.choice([1, 1, 2, len(words) // 90 + 1, len(words) // 40 + 1])
+            for _ in range(changes):
+                words[rng.randrange(len(words))] = "changed"
+    rng.shuffle(texts)
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 90 < len(set(group)) < len(sets)
+    made = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(made).collect()}
+    assert found == dict(enumerate(group))
+
+
+def _meet(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets choose a common signature, for some numbers of copies that other texts have of them."""
+    names = [np.concatenate([n for n, _ in near_duplicates.signatures(s)]) for s in (a, b)]
+    shared = np.intersect1d(*names)
+    copies = np.random.default_rng(len(a)).integers(2, 9, len(shared))
+    chosen = [near_duplicates.chosen_signatures(s, shared, copies) for s in (a, b)]
+    return len(np.intersect1d(*chosen)) > 0
+
+
 def test_signatures_meet_at_the_threshold():
     rng = np.random.default_rng(3)
     for size in (5, 12, 24, 30, 60, 120, 130, 400, 2000):
@@ -154,7 +191,7 @@ def test_signatures_meet_at_the_threshold():
             split = rng.integers(0, len(differ) + 1)
             a, b = (np.sort(np.delete(union, d)) for d in (differ[:split], differ[split:]))
             assert near_duplicates.link(a, b, 80)
-            assert set(near_duplicates.signatures(a)) & set(near_duplicates.signatures(b)) or len(differ) == 0
+            assert len(differ) == 0 or _meet(a, b)
 
 
 def test_signatures_meet_if_all_equal_parts_are_empty():
@@ -166,7 +203,7 @@ def test_signatures_meet_if_all_equal_parts_are_empty():
     more = [hashes[part == p][-1] for p in (0, 1, 2, 5, 6, 7)]
     large = np.union1d(small, np.array(more, np.uint64))
     assert len(large) == 31 and near_duplicates.link(small, large, 80)
-    assert set(near_duplicates.signatures(small)) & set(near_duplicates.signatures(large))
+    assert _meet(small, large)
 
 
 def test_exact_duplicates(documents, empty, rows):
