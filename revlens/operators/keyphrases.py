@@ -6,17 +6,16 @@ single documents using multiple local features" (Information Sciences 509,
 sentence spread, combined per term; phrases of up to two words are scored from
 their terms, and near-duplicate phrases are skipped greedily.
 
-Everything runs as DataFrame operations: sentences and words come from
-regular expressions, term statistics are grouped per (review, term), review
-statistics are windows over a review's terms, and the greedy
-de-duplication folds each review's candidate list with ``aggregate`` (a review
-is one row of input, so its candidate list is bounded by its own length).
+All features come from array functions within a review's row, so words are never shuffled or joined. A
+review's words are sorted by term once, and each term's occurrences are a slice of them.
 Neighbour context uses the immediately adjacent word in the same sentence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English stopwords: never a phrase's first or last word.
@@ -44,102 +43,131 @@ def _similarity(a: Column, b: Column) -> Column:
     return F.lit(1.0) - F.levenshtein(a, b) / F.when(longest == 0, 1).otherwise(longest)
 
 
-def tokens(docs: DataFrame, key: str = "id", text: str = "text") -> DataFrame:
-    """One row per word: review key, sentence index, word index, word, right neighbour."""
-    sentences = docs.select(key, F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), _SENTENCE_SPLIT)).alias("s", "sentence"))
-    words = sentences.select(key, "s", F.regexp_extract_all("sentence", F.lit(_WORD), 0).alias("ws"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _is_stop(term: Column) -> Column:
     stop = F.array(*[F.lit(w) for w in STOPWORDS])
-    tagged = F.transform(
-        "ws",
-        lambda w, i: F.struct(
+    return F.array_contains(stop, term) | (F.length(term) < MIN_TERM_CHARS) | term.rlike(r"^[\p{N}'’-]+$")
+
+
+def tokens(text: Column) -> Column:
+    """The words of a text, sorted by term: term, sentence and word number, word and neighbours."""
+
+    def words(sentence: Column, s: Column) -> Column:
+        token = lambda ws: lambda w, i: F.struct(
+            F.lower(w).alias("term"),
+            s.alias("s"),
             i.alias("w"),
             w.alias("word"),
-            F.lower(w).alias("term"),
-            F.lower(F.try_element_at(F.col("ws"), i + 2)).alias("right"),
-            F.when(i > 0, F.lower(F.try_element_at(F.col("ws"), i))).alias("left"),
+            F.when(i > 0, F.lower(F.try_element_at(ws, i))).alias("left"),
+            F.lower(F.try_element_at(ws, i + 2)).alias("right"),
+        )
+        return _let(F.regexp_extract_all(sentence, F.lit(_WORD), F.lit(0)), lambda ws: F.transform(ws, token(ws)))
+
+    sentences = F.split(F.coalesce(text, F.lit("")), _SENTENCE_SPLIT)
+    return F.sort_array(F.flatten(F.transform(sentences, words)))
+
+
+def _grouped(items: Column, key: Callable[[Column], Column]) -> Column:
+    """A sorted array cut into one array per key."""
+    starts = F.filter(F.transform(items, lambda x, i: F.when((i == 0) | (key(x) != key(F.get(items, i - 1))), i + 1)), F.isnotnull)
+    end = lambda at, k: F.coalesce(F.get(at, k + 1), F.size(items) + 1)
+    return _let(starts, lambda at: F.transform(at, lambda a, k: F.slice(items, a, end(at, k) - a)))
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+
+
+def _variety(words: Column) -> Column:
+    """The share of distinct words; 0 without words."""
+    return _let(F.array_compact(words), lambda ws: F.coalesce(F.try_divide(F.size(F.array_distinct(ws)), F.size(ws)), F.lit(0.0)))
+
+
+def _median(ordered: Column) -> Column:
+    n = F.size(ordered)
+    return (F.get(ordered, ((n - 1) / 2).cast("int")) + F.get(ordered, (n / 2).cast("int"))) / 2.0
+
+
+def term_scores(toks: Column) -> Column:
+    """Term -> score of a text's tokens, from casing, position, frequency, relatedness and spread."""
+    count = lambda occ, test: F.size(F.filter(occ, test))
+    stats = F.transform(
+        _grouped(toks, lambda t: t["term"]),
+        lambda occ: F.struct(
+            occ[0]["term"].alias("term"),
+            _is_stop(occ[0]["term"]).alias("is_stop"),
+            F.size(occ).cast("double").alias("tf"),
+            F.greatest(
+                count(occ, lambda t: (t["w"] > 0) & t["word"].rlike(r"^\p{Lu}")),
+                count(occ, lambda t: t["word"].rlike(r"^\p{Lu}{2,}$")),
+            ).alias("cased"),
+            _median(F.transform(occ, lambda t: t["s"])).alias("median_s"),
+            F.size(F.array_distinct(F.transform(occ, lambda t: t["s"]))).alias("sf"),
+            (_variety(F.transform(occ, lambda t: t["left"])) + _variety(F.transform(occ, lambda t: t["right"]))).alias("variety"),
         ),
     )
-    t = words.select(key, "s", F.explode(tagged).alias("t")).select(key, "s", "t.*")
-    return t.withColumns(
-        {
-            "is_stop": F.array_contains(stop, F.col("term")) | (F.length("term") < MIN_TERM_CHARS)
-            | F.col("term").rlike(r"^[\p{N}'’-]+$"),
-            "upper": (F.col("w") > 0) & F.col("word").rlike(r"^\p{Lu}"),
-            "acronym": F.col("word").rlike(r"^\p{Lu}{2,}$"),
-        }
-    )
+    n_sentences = F.array_max(F.transform(toks, lambda t: t["s"])) + 1
 
+    def scored(stats: Column) -> Column:
+        candidates = F.transform(F.filter(stats, lambda t: ~t["is_stop"]), lambda t: t["tf"])
+        mean = lambda tfs: F.try_divide(_sum(tfs), F.size(tfs))
+        deviation = lambda tfs, m: F.sqrt(F.try_divide(_sum(F.transform(tfs, lambda f: (f - m) * (f - m))), F.size(tfs)))
+        usual = _let(candidates, lambda tfs: _let(mean(tfs), lambda m: m + deviation(tfs, m)))
+        review = F.struct(
+            F.greatest(usual, F.lit(1e-9)).alias("usual"),
+            F.array_max(F.transform(stats, lambda t: t["tf"])).alias("max_tf"),
+            n_sentences.alias("sentences"),
+        )
 
-def term_scores(tok: DataFrame, key: str = "id") -> DataFrame:
-    """S(t) per review and term from casing, position, frequency, relatedness and spread."""
-    stats = tok.groupBy(key, "term").agg(
-        F.count(F.lit(1)).alias("tf"),
-        F.first("is_stop").alias("is_stop"),
-        F.count_if("upper").alias("tf_upper"),
-        F.count_if("acronym").alias("tf_acronym"),
-        F.median("s").alias("median_s"),
-        F.count_distinct("s").alias("sf"),
-        F.count("left").alias("left_n"),
-        F.count_distinct("left").alias("left_d"),
-        F.count("right").alias("right_n"),
-        F.count_distinct("right").alias("right_d"),
-        F.max("s").alias("max_s"),
-    )
-    doc = Window.partitionBy(key)
-    cand = F.when(~F.col("is_stop"), F.col("tf").cast("double"))
-    stats = stats.withColumns(
-        {
-            "mean_tf": F.avg(cand).over(doc),
-            "std_tf": F.coalesce(F.stddev_pop(cand).over(doc), F.lit(0.0)),
-            "max_tf": F.max("tf").over(doc),
-            "n_sentences": F.max("max_s").over(doc) + 1,
-        }
-    )
-    case = F.greatest("tf_upper", "tf_acronym") / (1.0 + F.log(F.col("tf")))
-    position = F.log(F.log(3.0 + F.col("median_s")))
-    freq = F.col("tf") / F.greatest(F.col("mean_tf") + F.col("std_tf"), F.lit(1e-9))
-    dl = F.when(F.col("left_n") > 0, F.col("left_d") / F.col("left_n")).otherwise(0.0)
-    dr = F.when(F.col("right_n") > 0, F.col("right_d") / F.col("right_n")).otherwise(0.0)
-    rel = 1.0 + (dl + dr) * F.col("tf") / F.col("max_tf")
-    spread = F.col("sf") / F.col("n_sentences")
-    score = rel * position / (case + freq / rel + spread / rel)
-    return stats.select(key, "term", "is_stop", score.alias("score"))
+        def score(t: Column, r: Column) -> Column:
+            rel = 1.0 + t["variety"] * t["tf"] / r["max_tf"]
+            case = t["cased"] / (1.0 + F.log(t["tf"]))
+            position = F.log(F.log(3.0 + t["median_s"]))
+            return rel * position / (case + t["tf"] / r["usual"] / rel + t["sf"] / r["sentences"] / rel)
+
+        return _let(review, lambda r: F.map_from_entries(F.transform(stats, lambda t: F.struct(t["term"], score(t, r)))))
+
+    return _let(stats, scored)
+
+
+def candidate_phrases(toks: Column, scores: Column) -> Column:
+    """Phrases of one or two words as (score, phrase), best first."""
+    pair = lambda a, b: F.struct(a.alias("t1"), b.alias("t2"))
+    starting = F.filter(toks, lambda t: ~_is_stop(t["term"]))
+    one = F.transform(starting, lambda t: pair(t["term"], F.lit(None).cast("string")))
+    two = F.transform(F.filter(starting, lambda t: t["right"].isNotNull() & ~_is_stop(t["right"])), lambda t: pair(t["term"], t["right"]))
+
+    def scored(same: Column) -> Column:
+        s1, s2 = scores[same[0]["t1"]], scores[same[0]["t2"]]
+        prod = s1 * F.coalesce(s2, F.lit(1.0))
+        total = s1 + F.coalesce(s2, F.lit(0.0))
+        score = prod / (F.size(same) * (1.0 + total))
+        return F.struct(score.alias("score"), F.concat_ws(" ", same[0]["t1"], same[0]["t2"]).alias("phrase"))
+
+    phrase = lambda p: F.concat_ws(" ", p["t1"], p["t2"])
+    return _let(F.sort_array(F.concat(one, two)), lambda pairs: F.sort_array(F.transform(_grouped(pairs, phrase), scored)))
 
 
 def keyphrases(docs: DataFrame, key: str = "id", text: str = "text", top: int = TOP,
                dedup_limit: float = DEDUP_LIMIT) -> DataFrame:
-    """The ``top`` best phrases of one or two words per review (lower score is better).
-
-    Reviews are hash-partitioned by ``key`` once, before tokenising; every
-    later grouping, window and join is on ``key`` plus other columns, so Spark
-    reuses that partitioning instead of shuffling word-level rows again.
-    """
-    tok = tokens(docs.repartition(key), key, text)
-    scores = term_scores(tok, key)
-    uni = tok.where(~F.col("is_stop")).select(key, F.col("term").alias("phrase"), F.col("term").alias("t1"),
-                                               F.lit(None).cast("string").alias("t2"))
-    right_stop = F.array_contains(F.array(*[F.lit(w) for w in STOPWORDS]), F.col("right")) | (
-        F.length("right") < MIN_TERM_CHARS) | F.col("right").rlike(r"^[\p{N}'’-]+$")
-    bi = tok.where(~F.col("is_stop") & F.col("right").isNotNull() & ~right_stop).select(
-        key, F.concat_ws(" ", "term", "right").alias("phrase"), F.col("term").alias("t1"), F.col("right").alias("t2")
-    )
-    phrases = uni.unionByName(bi).groupBy(key, "phrase", "t1", "t2").agg(F.count(F.lit(1)).alias("tf_kw"))
-    s1 = scores.select(key, F.col("term").alias("t1"), F.col("score").alias("s1"))
-    s2 = scores.select(key, F.col("term").alias("t2"), F.col("score").alias("s2"))
-    scored = phrases.join(s1, [key, "t1"]).join(s2, [key, "t2"], "left")
-    prod = F.col("s1") * F.coalesce(F.col("s2"), F.lit(1.0))
-    total = F.col("s1") + F.coalesce(F.col("s2"), F.lit(0.0))
-    scored = scored.withColumn("score", prod / (F.col("tf_kw") * (1.0 + total)))
-    ranked = scored.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("score", "phrase"))).alias("cands"))
+    """The ``top`` best phrases of one or two words per review (lower score is better)."""
     empty = F.array().cast("array<struct<score:double,phrase:string>>")
-    picked = F.aggregate(
-        "cands",
-        empty,
-        lambda acc, c: F.when(
-            (F.size(acc) < top) & F.forall(acc, lambda s: _similarity(s["phrase"], c["phrase"]) <= dedup_limit),
-            F.concat(acc, F.array(c)),
-        ).otherwise(acc),
-    )
-    out = ranked.select(key, F.posexplode(picked).alias("i", "k"))
+
+    def picked(candidates: Column) -> Column:
+        return F.aggregate(
+            candidates,
+            empty,
+            lambda acc, c: F.when(
+                (F.size(acc) < top) & F.forall(acc, lambda s: _similarity(s["phrase"], c["phrase"]) <= dedup_limit),
+                F.concat(acc, F.array(c)),
+            ).otherwise(acc),
+        )
+
+    best = _let(tokens(F.col(text)), lambda toks: _let(term_scores(toks), lambda scores: picked(candidate_phrases(toks, scores))))
+    out = docs.select(key, F.posexplode(best).alias("i", "k"))
     return out.select(key, (F.col("i") + 1).cast("int").alias("rank"), F.col("k.phrase").alias("keyphrase"),
                       F.col("k.score").alias("score"))

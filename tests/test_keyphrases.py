@@ -104,3 +104,9 @@ def test_keyphrases_match_direct_implementation(spark):
         for (_, _, s), (w, _) in zip(mine, want):
             assert s == pytest.approx(w, rel=1e-9)
     assert len(got[0]) == TOP and 2 not in got
+
+
+def test_words_are_never_shuffled(spark):
+    df = spark.range(3).selectExpr("id", "'The battery drains. Battery life is short' AS text")
+    plan = keyphrases(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
