@@ -8,10 +8,13 @@ sorted, and a stack scan over their common prefixes visits the prefix intervals
 on. In each interval the texts left of the anchors are compared: where they diverge, a repeat is
 maximal, and all its occurrences are marked, not just neighbours in the array.
 
-A context that many documents share travels once per portion of documents. An anchor string with more
-than ``MOST_CONTEXTS`` contexts would overload its task. The windows of those contexts are named as
-wholes and counted across all tasks instead, which finds the same repeats, as equal windows have
-equal anchors. Fingerprints have 64 bits.
+Contexts are named before they travel. One that occurs again repeats with all its windows, which its
+name tells; a single portion of documents sends it, and only if its string has other contexts to compare.
+So copies of a document cost a few numbers each. A string with more than ``MOST_CONTEXTS`` different
+contexts would overload its task. The windows of those contexts are compared in parts of ``PART`` windows:
+equal parts repeat as wholes, and only parts that differ around the string that all their windows share
+are divided into single windows. All that is counted by name across all tasks, and finds the same
+repeats, as equal windows have equal anchors. Fingerprints have 64 bits.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
@@ -37,13 +40,17 @@ from revlens.llm.key_exchange import (
 )
 from revlens.llm.repeated_words import WordSequence, repeated_word_windows
 from revlens.llm.text_blocks import Block, RangeHash, blocks, byte_values, mix, runs
+from revlens.session import ensure_checkpoint_dir
 
 GRAM = 128
 MOST_CONTEXTS = 1000
+PART = 16
 _CHUNK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
-CONTEXT = "bucket int, portion int, context long, before int, copies int, bytes binary"
+NAMED = "portion int, gram long, context long, copies long, low int, high int"
+CONTEXT = "bucket int, portion int, context long, before int, bytes binary"
 FOUND = "portion int, context long, low int, high int"
+PARTS = f"{FOUND}, core long, name long"
 
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -80,14 +87,6 @@ class _Contexts:
         self.anchor, self.start = anchors[heads], starts[heads]
         self.end = starts[np.append(heads[1:], len(starts))[: len(heads)] - 1] + width
         self.gram = grams[self.anchor]
-        self._width = width
-
-    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and names of the windows in the chosen contexts."""
-        first = self.start[chosen]
-        times = self.end[chosen] - first - self._width + 1
-        starts = np.arange(times.sum()) + np.repeat(first - (np.cumsum(times) - times), times)
-        return starts, self._range(starts, starts + self._width)
 
     def names(self) -> np.ndarray:
         """Fingerprints of the contexts' bytes and of the anchors' places in them."""
@@ -101,48 +100,90 @@ def _grams(width: int):
     return grams
 
 
-def _common_windows(width: int):
-    def windows(texts: pa.ChunkedArray, common: np.ndarray) -> Iterator[np.ndarray]:
-        for block in blocks(texts) if len(common) else ():
-            found = _Contexts(block, width)
-            yield found.windows(contains(common, found.gram))[1]
-
-    return windows
-
-
-def _shared_contexts(width: int, n_ranges: int):
-    def send(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
-        names, rows = [np.zeros(0, np.uint64)], []
+def _named_contexts(width: int):
+    def name(key, docs: pa.Table, shared: np.ndarray) -> pa.Table:
+        """The different contexts of shared anchor strings, with how far their windows reach around the anchor."""
+        names, places = [np.zeros(0, np.uint64)], [np.zeros((3, 0), np.int64)]
         for block in blocks(docs["text"]):
             found = _Contexts(block, width)
-            chosen = np.flatnonzero(contains(shared, found.gram))
-            name, first, copies = np.unique(found.names()[chosen], return_index=True, return_counts=True)
-            at = chosen[first]
+            chosen = contains(shared, found.gram)
+            names.append(found.names()[chosen])
+            low, high = width - (found.end - found.anchor), found.anchor - found.start
+            places.append(np.stack([found.gram.view(np.int64), low, high])[:, chosen])
+        names, first, copies = np.unique(np.concatenate(names), return_index=True, return_counts=True)
+        gram, low, high = np.concatenate(places, axis=1)[:, first]
+        portion = np.full(len(names), key[0].as_py(), np.int32)
+        columns = [portion, gram, names.view(np.int64), copies, low.astype(np.int32), high.astype(np.int32)]
+        return pa.table(columns, names=["portion", "gram", "context", "copies", "low", "high"])
+
+    return name
+
+
+def _context_texts(width: int, n_ranges: int):
+    def send(key, docs: pa.Table, wanted: np.ndarray) -> pa.Table:
+        sent, columns = np.zeros(0, np.uint64), [[], [], [], []]
+        for block in blocks(docs["text"]) if len(wanted) else ():
+            found = _Contexts(block, width)
+            names, at = np.unique(found.names(), return_index=True)
+            new = contains(wanted, names) & ~contains(sent, names)  # blocks can hold the same context
+            names, at = names[new], at[new]
+            sent = np.union1d(sent, names)
             data, start, end = block.data.tobytes(), found.start[at], found.end[at]
-            names.append(name)
-            texts = pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
-            ranges = key_ranges(mix(found.gram[at]), n_ranges)
-            rows.append(pa.table({"bucket": ranges, "before": found.anchor[at] - start, "copies": copies, "bytes": texts}))
-        names = np.concatenate(names)
-        # Blocks of one portion can hold the same context; it travels once.
-        _, first, inverse = np.unique(names, return_index=True, return_inverse=True)
-        table = pa.concat_tables(rows) if rows else pa.table({c: [] for c in ("bucket", "before", "copies", "bytes")})
-        copies = np.bincount(inverse, table["copies"].to_numpy().astype(float), len(first)).astype(np.int32)
-        table = table.take(pa.array(first))
+            texts = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+            for column, values in zip(columns, (key_ranges(mix(found.gram[at]), n_ranges), names, found.anchor[at] - start, texts)):
+                column.extend(values)
+        bucket, names, before, texts = columns
         return pa.table(
             {
-                "bucket": table["bucket"].cast(pa.int32()),
-                "portion": np.full(len(first), key[0].as_py(), np.int32),
-                "context": names[first].view(np.int64),
-                "before": table["before"].cast(pa.int32()),
-                "copies": np.minimum(copies, 2),
-                "bytes": table["bytes"].cast(pa.binary()),
+                "bucket": np.array(bucket, np.int32),
+                "portion": np.full(len(names), key[0].as_py(), np.int32),
+                "context": np.array(names, np.uint64).view(np.int64),
+                "before": np.array(before, np.int32),
+                "bytes": pa.array(texts, pa.binary()),
             }
         )
 
     return send
 
 
+def _parts(width: int, size: int):
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Divide each context's windows from ``low`` to ``high`` into parts of ``size`` starts before the anchor."""
+        for batch in batches:
+            texts = batch.column("bytes").to_pylist()
+            before, low, high = (batch.column(c).to_numpy().astype(np.int64) for c in ("before", "low", "high"))
+            hashes = RangeHash(byte_values(np.frombuffer(b"".join(texts), np.uint8)))
+            anchor = np.cumsum([0, *map(len, texts)])[:-1] + before
+            times = high // size - low // size + 1
+            row = np.repeat(np.arange(len(times)), times)
+            first = (np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times) + (low // size)[row]) * size
+            last, at = first + size - 1, anchor[row]
+            low, high = np.maximum(first, low[row]), np.minimum(last, high[row])
+            core = mix(hashes(at - first, at + width - last) + first.astype(np.uint64))
+            name = hashes(at - high, at + width - low)
+            found = batch.select(["portion", "context"]).take(pa.array(row))
+            values = [low.astype(np.int32), high.astype(np.int32), core.view(np.int64), name.view(np.int64)]
+            yield pa.RecordBatch.from_arrays(
+                [*found.columns, *map(pa.array, values)], ["portion", "context", "low", "high", "core", "name"]
+            )
+
+    return parts
+
+
+def _repeats_in_parts(contexts: DataFrame, width: int) -> DataFrame:
+    """What :func:`_scan` finds, for strings with any number of different contexts."""
+    reach = {"low": F.lit(width) - F.length("bytes") + F.col("before"), "high": F.col("before")}
+    parts = contexts.withColumns(reach).mapInArrow(_parts(width, PART), PARTS).checkpoint()
+    one = F.min(F.struct("portion", "context", "low", "high")).alias("one")
+    different = parts.groupBy("core", "name").agg(F.count("*").alias("copies"), one).checkpoint()
+    mixed = different.groupBy("core").count().where("count > 1")
+    divided = different.join(mixed, "core", "left_semi").select("one.*")
+    windows = contexts.join(divided, ["portion", "context"]).mapInArrow(_parts(width, 1), PARTS).checkpoint()
+    again = windows.groupBy("name").count().where("count > 1")
+    found = parts.join(different.where("copies > 1"), "name", "left_semi").union(windows.join(again, "name", "left_semi"))
+    return found.select("portion", "context", "low", "high")
+
+
 def common_prefix(a: bytes, b: bytes) -> int:
     n = min(len(a), len(b))
     a, b = a[:n], b[:n]
@@ -193,32 +234,12 @@ def repeated_ranges(lefts: list[bytes], rights: list[bytes], width: int) -> list
 
 def _scan(width: int):
     def scan(table: pa.Table) -> pa.Table:
-        context = table["context"].to_numpy()
-        names, first, inverse = np.unique(context, return_index=True, return_inverse=True)
-        copies = np.bincount(inverse, table["copies"].to_numpy().astype(float), len(names))
-        chosen = table.take(pa.array(first))
-        before, texts = chosen["before"].to_numpy(), chosen["bytes"].to_pylist()
-        lefts = [t[:n][::-1] for t, n in zip(texts, before.tolist())]
-        rights = [t[n:] for t, n in zip(texts, before.tolist())]
-        # A context that occurs twice repeats with all its windows.
-        found = [(i, width - len(rights[i]), len(lefts[i])) for i in np.flatnonzero(copies > 1).tolist()]
-        found += repeated_ranges(lefts, rights, width)
-        ranges = np.unique(np.array(found, dtype=np.int64).reshape(-1, 3), axis=0)
-        # Tell every portion that sent the context.
-        senders = np.argsort(inverse, kind="stable")
-        bounds = np.searchsorted(inverse[senders], np.arange(len(names) + 1))
-        times = np.diff(bounds)[ranges[:, 0]]
-        row = np.repeat(np.arange(len(ranges)), times)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
-        sender = senders[bounds[ranges[row, 0]] + step]
-        return pa.table(
-            {
-                "portion": table["portion"].to_numpy()[sender],
-                "context": names[ranges[row, 0]],
-                "low": ranges[row, 1].astype(np.int32),
-                "high": ranges[row, 2].astype(np.int32),
-            }
-        )
+        before, texts = table["before"].to_pylist(), table["bytes"].to_pylist()
+        lefts, rights = [t[:n][::-1] for t, n in zip(texts, before)], [t[n:] for t, n in zip(texts, before)]
+        ranges = np.array(repeated_ranges(lefts, rights, width), dtype=np.int64).reshape(-1, 3)
+        context, low, high = np.unique(ranges, axis=0).T
+        found = table.select(["portion", "context"]).take(pa.array(context))
+        return found.append_column("low", pa.array(low.astype(np.int32))).append_column("high", pa.array(high.astype(np.int32)))
 
     return scan
 
@@ -235,7 +256,6 @@ def _cover_words(covered: np.ndarray, block: Block, repeated: np.ndarray, n_word
 def _without_repeats(width: int, n_words: int | None):
     def remove(key, docs: pa.Table, found: pa.Table) -> pa.Table:
         repeated_words = key_set(found["words"]) if n_words else None
-        repeated_windows = key_set(found["window"])
         found = found.filter(found["context"].is_valid())
         order = np.argsort(found["context"].to_numpy().view(np.uint64), kind="stable")
         names = found["context"].to_numpy().view(np.uint64)[order]
@@ -251,11 +271,6 @@ def _without_repeats(width: int, n_words: int | None):
             covered = np.zeros(len(block.data) + 1, dtype=np.int64)
             np.add.at(covered, anchor - high[at], 1)
             np.add.at(covered, anchor - low[at] + width, -1)
-            if len(repeated_windows):
-                starts, windows = contexts.windows(np.arange(len(own)))
-                starts = starts[contains(repeated_windows, windows)]
-                np.add.at(covered, starts, 1)
-                np.add.at(covered, starts + width, -1)
             if n_words:
                 _cover_words(covered, block, repeated_words, n_words)
             removed = np.cumsum(covered[:-1]) > 0
@@ -294,15 +309,27 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 400, n_words: int |
     rows that repeat, every copy loses its strings. A cut can fall inside a character, so what is
     left need not be valid UTF-8. ``width`` must exceed ``GRAM``.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     tasks = tasks_for(documents)
     dealt = deal(documents, tasks)
     shared = shared_keys(dealt, tasks, _grams(width))
-    common = shared.where(F.col("copies") > MOST_CONTEXTS)
-    windows = shared_keys(dealt, tasks, _common_windows(width), common)
-    scanned = shared.where(F.col("copies") <= MOST_CONTEXTS)
-    contexts = with_answers(dealt, scanned, _shared_contexts(width, tasks * 8), CONTEXT)
+    holders = Window.partitionBy("context")
+    named = with_answers(dealt, shared, _named_contexts(width), NAMED).repartition(tasks, "context")
+    named = named.withColumns({"copies": F.sum("copies").over(holders), "sender": F.min("portion").over(holders)}).checkpoint()
+    different = named.where("portion = sender").select("portion", "gram", F.col("context").alias("key"))
+    strings = different.groupBy("gram").count()
+
+    def of_strings(condition: str) -> DataFrame:
+        chosen = different.join(strings.where(condition), "gram", "left_semi")
+        return chosen.select("portion", "key").repartitionById(tasks * PORTIONS_PER_TASK, "portion")
+
+    scanned = of_strings(f"count BETWEEN 2 AND {MOST_CONTEXTS}")
+    contexts = with_answers(dealt, scanned, _context_texts(width, tasks * 8), CONTEXT)
     found = contexts.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_scan(width), FOUND)
-    found = found.unionByName(windows.select("portion", F.col("key").alias("window")), allowMissingColumns=True)
+    found = found.union(named.where("copies > 1").select("portion", "context", "low", "high"))
+    if not strings.where(F.col("count") > MOST_CONTEXTS).isEmpty():
+        crowded = with_answers(dealt, of_strings(f"count > {MOST_CONTEXTS}"), _context_texts(width, tasks * 8), CONTEXT)
+        found = found.union(_repeats_in_parts(crowded.checkpoint(), width))
     if n_words:
         words = repeated_word_windows(dealt, tasks, n_words).select("portion", F.col("key").alias("words"))
         found = found.unionByName(words, allowMissingColumns=True)

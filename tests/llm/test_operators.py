@@ -125,6 +125,23 @@ def test_contexts_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch
     assert len(found) == 1200
 
 
+def test_strings_with_many_contexts_lose_exactly_what_repeats(spark, monkeypatch):
+    """Made-up texts around one passage, whole or cut, with changed letters and copies."""
+    monkeypatch.setattr(repeated_bytes, "MOST_CONTEXTS", 20)
+    rng = random.Random(11)
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, texts = say(900), []
+    for i in range(150):
+        part = passage[rng.randrange(300) : 900 - rng.randrange(300)]
+        at = rng.randrange(len(part))
+        texts.append(say(rng.randrange(80)) + (part[:at] + "#" + part[at + 1 :] if i % 3 else part) + say(rng.randrange(80)))
+    texts += texts[:9]
+    data = [t.encode() for t in texts]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.document.doc_id: bytes(r.kept_bytes) for r in repeated_bytes.remove_repeated_bytes(made).collect()}
+    assert found == {i: bytes(x for x, k in zip(d, keep) if k) for i, (d, keep) in enumerate(zip(data, _uncovered(data, 400)))}
+
+
 def test_corpus_loses_short_worded_passages(spark):
     say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage, shorter = say("p", 51), say("q", 50)
