@@ -190,6 +190,31 @@ def test_near_duplicates_are_those_of_all_pairs(spark):
     assert found == dict(enumerate(group))
 
 
+def _family(members: int) -> list[np.ndarray]:
+    """Sets of one family: each differs from the first in two shingles of its own."""
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 63, 60).astype(np.uint64)
+    return [np.unique(np.append(base[2:], rng.integers(0, 1 << 63, 2).astype(np.uint64))) for _ in range(members)]
+
+
+def test_near_copies_cost_one_comparison_each(monkeypatch):
+    compared = []
+    link = near_duplicates.link
+    monkeypatch.setattr(near_duplicates, "link", lambda a, b, percent: compared.append(1) or link(a, b, percent))
+    sets = _family(300)
+    names = [near_duplicates.signatures(s)[0][0] for s in sets]
+    found = [*near_duplicates.linked_sets(names, sets, 80)]
+    assert len({i for pair in found for i in pair}) == 300 and len(found) == len(compared) == 299
+
+
+def test_families_in_blocks_find_the_same(spark):
+    rows = [(i, i, len(s), near_duplicates.signatures(s)[0][0].view(np.int64).tolist(), s.tobytes()) for i, s in enumerate(_family(40))]
+    made = spark.createDataFrame(rows, "row long, node long, n_shingles long, signatures array<long>, shingles binary")
+    for block_shingles in (1 << 20, 500):
+        found = near_duplicates._components(made, 80, block_shingles).collect()
+        assert sorted((r.node, r.component) for r in found) == [(i, 0) for i in range(40)]
+
+
 def _meet(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sets choose a common signature, for some numbers of copies that other texts have of them."""
     names = [np.concatenate([n for n, _ in near_duplicates.signatures(s)]) for s in (a, b)]
