@@ -96,6 +96,16 @@ def test_csv_roles_and_coercion(spark):
     assert all(r.review_id.startswith("csv:") and len(r.review_id) == 36 for r in got.values())
 
 
+def test_long_csv_files_are_handed_on_in_parts(spark):
+    n = 2 * csv_files.RECORDS_AT_ONCE + 1
+    content = "review\n" + "".join(f"made-up review {i}\n" for i in range(1, n + 1))
+    df = spark.createDataFrame([(1, None, content), (2, "a", "review\n"), (3, "a", None)], "upload_id long, app_id string, content string")
+    parts = [len(b.column("records")[0]) for b in csv_files._chunks(iter(df.toArrow().to_batches()))]
+    assert parts == [csv_files.RECORDS_AT_ONCE, csv_files.RECORDS_AT_ONCE, 1]
+    got = {(r.upload_id, r.row_no): r.text for r in csv_files.ingest_csv_reviews(df, AS_OF).collect()}
+    assert got == {(1, i): f"made-up review {i}" for i in range(1, n + 1)}
+
+
 def test_csv_ids_depend_on_content_only(spark):
     content = "date,rating,text\n2026-03-01,4,Same text here\n"
     df = spark.createDataFrame([(1, TS, "app.a", "a.csv", content), (2, TS, "app.a", "b.csv", content)],
