@@ -39,6 +39,20 @@ def _gram_places(text: Column) -> Column:
     return F.array_distinct(F.transform(grams[0], lambda g: F.pmod(F.xxhash64(g), F.lit(FILTER_PARTS * PART_BITS))))
 
 
+def _file_filters(written: DataFrame) -> DataFrame:
+    """The filter of every file, in parts: ``file``, ``part`` and ``bits``.
+
+    A file's texts have far more strings than its filter has places. So places are made distinct first, under
+    a short name of the file: a task then holds each place of its files once, however many texts there are.
+    """
+    file = F.col("_metadata.file_path")
+    places = written.select(F.xxhash64(file).alias("name"), F.explode(_gram_places(F.col("text"))).alias("place")).distinct()
+    part = (F.col("place") / PART_BITS).cast("int").alias("part")
+    filters = places.groupBy("name", part).agg(F.bitmap_construct_agg(F.col("place") % PART_BITS).alias("bits"))
+    files = written.select(file.alias("file")).distinct().withColumn("name", F.xxhash64("file"))
+    return filters.join(files, "name").drop("name")
+
+
 class ReviewIndex:
     """The indexed copy under ``path``; :meth:`build` makes it unless that is done already."""
 
@@ -51,10 +65,7 @@ class ReviewIndex:
             bucket = F.pmod(F.hash("review_id"), F.lit(buckets))
             rows = reviews.withColumn(BUCKET, bucket).repartition(BUCKET).sortWithinPartitions(BUCKET, "review_id")
             written = self.spark.read.parquet(write_once(rows, f"{self.path}/reviews", partition_by=[BUCKET]))
-            places = written.select(F.col("_metadata.file_path").alias("file"), BUCKET, F.explode(_gram_places(F.col("text"))).alias("place"))
-            part = (F.col("place") / PART_BITS).cast("int").alias("part")
-            filters = places.groupBy("file", BUCKET, part).agg(F.bitmap_construct_agg(F.col("place") % PART_BITS).alias("bits"))
-            write_once(filters.withColumn("buckets", F.lit(buckets)), f"{self.path}/filters")
+            write_once(_file_filters(written).withColumn("buckets", F.lit(buckets)), f"{self.path}/filters")
         return self
 
     def _filters(self) -> DataFrame | None:

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from revlens.operators.browse import search_reviews
-from revlens.sources.index import ReviewIndex
+from revlens.sources.index import ReviewIndex, _file_filters
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +43,10 @@ def test_look_up_reads_the_partitions_of_its_ids(spark, reviews, index):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in re.search(r"PartitionFilters: \[([^]]*)", plan).group(1)
     assert index.build(reviews.limit(0)).reviews().count() == reviews.count()
+
+
+def test_filters_sort_no_repeated_strings(index):
+    """Sorting comes after the strings of a file were made distinct."""
+    plan = _file_filters(index.reviews())._jdf.queryExecution().sparkPlan().toString()
+    bitmaps = plan[plan.index("bitmap_construct_agg"):]
+    assert re.search(r"HashAggregate\(keys=\[name#\d+L, place#\d+L\], functions=\[\]", bitmaps)
