@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import store_queries
+from revlens.plans import landed_queries, store_queries
 
 
 def plan_of(df) -> str:
@@ -104,3 +104,8 @@ def test_recommendations_scan_the_store_at_most_twice(spark, sf001):
     scope = store_queries._report_scope(spark, sf001)
     assert "FileScan" not in plan_of(reports.report_summary(scope))
     assert "FileScan" not in plan_of(reports.scope_issue_table(scope, "2026-06-30"))
+
+
+@pytest.mark.parametrize("name, key", [("ingest_csv_reviews", "upload_id"), ("split_mailboxes", "mailbox_id")])
+def test_landed_files_are_dealt_out_before_parsing(spark, sf001, name, key):
+    assert f"hashpartitioning({key}#" in plan_of(getattr(landed_queries, name)(spark, sf001))
