@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from revlens.llm.repeated_bytes import drop_repeated_passages
 from revlens.plans import landed_queries, store_queries
 
 
@@ -109,3 +110,9 @@ def test_recommendations_scan_the_store_at_most_twice(spark, sf001):
 @pytest.mark.parametrize("name, key", [("ingest_csv_reviews", "upload_id"), ("split_mailboxes", "mailbox_id")])
 def test_landed_files_are_dealt_out_before_parsing(spark, sf001, name, key):
     assert f"hashpartitioning({key}#" in plan_of(getattr(landed_queries, name)(spark, sf001))
+
+
+def test_passages_are_cut_and_decoded_in_one_python_step(spark):
+    documents = spark.createDataFrame([(1, "a text made up for this test")], "doc_id long, text string")
+    plan = plan_of(drop_repeated_passages(documents))
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan
